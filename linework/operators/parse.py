@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linework.functions.numbers import strict_count_line, strict_int, strict_long, strict_pair
@@ -36,6 +36,11 @@ def parse_counts(lines: DataFrame, line_col: str = "line", keep: Sequence[str] =
     return lines.select(*keep, word.alias("word"), cnt.alias("cnt"))
 
 
+def utc_date(ts: str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
+
+
 def with_day(df: DataFrame, ts_col: str = "landed", name: str = "day") -> DataFrame:
-    """Add the calendar date of a timestamp in the session time zone (UTC by default)."""
-    return df.withColumn(name, F.to_date(F.col(ts_col)))
+    """Add the UTC calendar date of a timestamp column."""
+    return df.withColumn(name, utc_date(ts_col))

@@ -58,3 +58,47 @@ def load_accepted_pairs(spark: SparkSession, tables_dir: str, pair_table_path: s
 def load_accepted_numbers(spark: SparkSession, tables_dir: str, number_table_path: str) -> None:
     """Append the values of accepted longs and ints files to the typed number table."""
     append_new_files(accepted_number_rows(spark, tables_dir), number_table_path)
+
+
+# Reference SQL (DuckDB, tables registered as views under their own names) stating
+# what the upload queries return; the tests compare each query with it.
+
+INBOX_PLACES_SQL = """
+WITH fields AS (
+  SELECT src, "offset", line, NULLIF(regexp_extract(src, '/landing/inbox/([^/]+)/', 1), '') AS kind,
+         string_split(line, chr(9)) AS f
+  FROM inbox_lines),
+checked AS (
+  SELECT src, "offset", line, kind, NOT CASE kind
+    WHEN 'pairs' THEN coalesce(regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+                               AND regexp_full_match(f[2], '[+-]?[0-9]+') AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL,
+                               false)
+    WHEN 'longs' THEN coalesce(regexp_full_match(line, '[+-]?[0-9]+') AND TRY_CAST(line AS BIGINT) IS NOT NULL, false)
+    WHEN 'ints' THEN coalesce(regexp_full_match(line, '[+-]?[0-9]+') AND TRY_CAST(line AS INTEGER) IS NOT NULL, false)
+    ELSE false END AS bad
+  FROM fields),
+places AS (
+  SELECT src, "offset", any_value(kind) AS kind,
+         coalesce(min(line) FILTER (WHERE bad), min(line)) AS line, bool_or(bad) AS bad
+  FROM checked GROUP BY src, "offset"),
+bad_files AS (SELECT DISTINCT src FROM places WHERE bad)
+"""
+
+MALFORMED_LINES_SQL = INBOX_PLACES_SQL + 'SELECT src, "offset", kind, line FROM places WHERE bad'
+
+FILE_STATUS_SQL = INBOX_PLACES_SQL + """
+SELECT src, any_value(kind) AS kind, count(*) AS n_lines, count(*) FILTER (WHERE bad) AS n_bad,
+       min("offset") FILTER (WHERE bad) AS first_bad, count(*) FILTER (WHERE bad) = 0 AS accepted
+FROM places GROUP BY src
+"""
+
+ACCEPTED_PAIRS_SQL = INBOX_PLACES_SQL + """
+SELECT src, "offset", TRY_CAST(string_split(line, chr(9))[1] AS BIGINT) AS k,
+       TRY_CAST(string_split(line, chr(9))[2] AS BIGINT) AS v
+FROM places WHERE kind = 'pairs' AND src NOT IN (SELECT src FROM bad_files)
+"""
+
+ACCEPTED_NUMBERS_SQL = INBOX_PLACES_SQL + """
+SELECT src, "offset", kind, TRY_CAST(line AS BIGINT) AS v
+FROM places WHERE kind IN ('longs', 'ints') AND src NOT IN (SELECT src FROM bad_files)
+"""

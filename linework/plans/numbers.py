@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linework.operators.aggregate import global_max, global_min_max, max_by_group, value_counts
 from linework.operators.approx import approx_percentiles
-from linework.operators.order import exact_percentiles, sort_values, top_ranked
+from linework.operators.order import exact_percentiles, sort_values, top_k, top_ranked
 from linework.operators.parse import parse_ints, parse_longs
 from linework.sources.lines import read_line_table
 
@@ -54,6 +54,11 @@ def top_values(spark: SparkSession, tables_dir: str, k: int = 1000) -> DataFrame
     return ranked.select("rank", "v")
 
 
+def largest_values_list(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """``v``: the ``k`` largest 64-bit values, descending, duplicates counted separately."""
+    return top_k(longs(spark, tables_dir), "v", k)
+
+
 def sorted_ints(spark: SparkSession, tables_dir: str, descending: bool = False) -> DataFrame:
     """Every 32-bit value in numeric order, duplicates kept."""
     return sort_values(ints(spark, tables_dir), "v", descending=descending)
@@ -81,3 +86,36 @@ def typed_longs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def typed_ints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(src, offset, v INT)``: the typed 32-bit table."""
     return ints(spark, tables_dir, keep=("src", "offset"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their own names) stating
+# what the number queries return; the tests compare each query with it.
+
+LONGS_SQL = """
+WITH longs AS (
+  SELECT src, "offset", CASE WHEN regexp_full_match(line, '[+-]?[0-9]+') THEN TRY_CAST(line AS BIGINT) END AS v
+  FROM long_lines)
+"""
+INTS_SQL = """
+WITH ints AS (
+  SELECT src, "offset", CASE WHEN regexp_full_match(line, '[+-]?[0-9]+') THEN TRY_CAST(line AS INTEGER) END AS v
+  FROM int_lines)
+"""
+
+GLOBAL_MAX_SQL = LONGS_SQL + "SELECT max(v) AS max_v FROM longs"
+GLOBAL_MIN_MAX_SQL = LONGS_SQL + "SELECT count(*) AS n, min(v) AS min_v, max(v) AS max_v FROM longs"
+MAX_BY_FILE_SQL = LONGS_SQL + "SELECT src, count(*) AS n, max(v) AS max_v FROM longs GROUP BY src"
+VALUE_COUNTS_SQL = LONGS_SQL + "SELECT v, count(*) AS n FROM longs GROUP BY v"
+TOP_K_VALUES_SQL = LONGS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY v DESC) AS INTEGER) AS rank, v FROM longs QUALIFY rank <= 1000
+"""
+TOP_100_VALUES_SQL = LONGS_SQL + "SELECT v FROM longs ORDER BY v DESC LIMIT 100"
+ALL_LONGS_SQL = LONGS_SQL + "SELECT v FROM longs"
+TYPED_LONGS_SQL = LONGS_SQL + 'SELECT src, "offset", v FROM longs'
+ALL_INTS_SQL = INTS_SQL + "SELECT v FROM ints"
+TYPED_INTS_SQL = INTS_SQL + 'SELECT src, "offset", v FROM ints'
+INT_PERCENTILES_SQL = INTS_SQL + """
+, s AS (SELECT v, row_number() OVER (ORDER BY v) AS pos, count(*) OVER () AS n FROM ints),
+ps AS (SELECT unnest(generate_series(0, 100)) AS p)
+SELECT CAST(p AS INTEGER) AS p, v FROM ps JOIN s ON s.pos = greatest(1, (ps.p * s.n + 99) // 100)
+"""

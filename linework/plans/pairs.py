@@ -131,3 +131,45 @@ def approx_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_pair_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pair line table without the copies of files loaded twice."""
     return drop_repeated_rows(pair_table(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views under their own names) stating
+# what the pair queries return; the tests compare each query with it.
+
+PAIRS_SQL = """
+WITH fields AS (SELECT src, "offset", string_split(line, chr(9)) AS f FROM pair_lines),
+kv AS (
+  SELECT src, "offset",
+         CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS k,
+         CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS v
+  FROM fields)
+"""
+
+ALL_PAIRS_SQL = PAIRS_SQL + "SELECT k, v FROM kv"
+TYPED_PAIRS_SQL = PAIRS_SQL + 'SELECT src, "offset", k, v FROM kv'
+DISTINCT_PAIRS_SQL = PAIRS_SQL + "SELECT DISTINCT k, v FROM kv"
+GROUP_MIN_SQL = PAIRS_SQL + "SELECT k, min(v) AS min_v FROM kv GROUP BY k"
+SUM_BY_KEY_SQL = PAIRS_SQL + "SELECT k, CAST(sum(v) AS DECIMAL(38,0)) AS sum_v FROM kv GROUP BY k"
+COUNT_BY_KEY_SQL = PAIRS_SQL + "SELECT k, count(*) AS n FROM kv GROUP BY k"
+COUNT_AND_SUM_BY_KEY_SQL = PAIRS_SQL + """
+SELECT k, count(*) AS n, CAST(sum(v) AS DECIMAL(38,0)) AS sum_v FROM kv GROUP BY k
+"""
+KEY_SUMMARY_SQL = PAIRS_SQL + """
+SELECT k, count(*) AS n, min(v) AS min_v, max(v) AS max_v, CAST(sum(v) AS DECIMAL(38,0)) AS sum_v
+FROM kv GROUP BY k
+"""
+TOP_KEYS_BY_COUNT_SQL = PAIRS_SQL + """
+, c AS (SELECT k, count(*) AS n FROM kv GROUP BY k)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, k) AS INTEGER) AS rank, k AS key, n,
+       CAST(n AS DOUBLE) / (SELECT sum(n) FROM c) AS share
+FROM c QUALIFY rank <= 100
+"""
+ORDERED_VALUES_SQL = PAIRS_SQL + "SELECT k, list(v ORDER BY v) AS vs FROM kv GROUP BY k"
+SMALLEST_VALUES_SQL = PAIRS_SQL + "SELECT k, list(v ORDER BY v)[1:5] AS vs FROM kv GROUP BY k"
+LARGEST_VALUES_SQL = PAIRS_SQL + "SELECT k, list(v ORDER BY v DESC)[1:3] AS vs FROM kv GROUP BY k"
+DISTINCT_VALUES_SQL = PAIRS_SQL + "SELECT k, count(DISTINCT v) AS n_distinct FROM kv GROUP BY k"
+DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM pair_lines"
+WRITTEN_PAIRS_SQL = PAIRS_SQL + "SELECT concat(k, chr(9), v) AS line FROM kv"
+WRITTEN_VALUES_SQL = PAIRS_SQL + "SELECT CAST(v AS VARCHAR) AS line FROM kv"
+OVERWRITTEN_PAIRS_SQL = PAIRS_SQL + "SELECT concat(k, chr(9), v) AS line FROM kv WHERE k < 5"
+KEPT_PAIRS_SQL = PAIRS_SQL + "SELECT concat(k, chr(9), v) AS line FROM kv WHERE k < 3"

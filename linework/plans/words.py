@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.operators.aggregate import count_words, merge_counts, repeated_texts, vocabulary_size, word_count
+from linework.operators.aggregate import merge_counts, repeated_texts, vocabulary_size, word_count
 from linework.operators.approx import approx_distinct, approx_frequent_items
 from linework.operators.dedup import drop_repeated_rows
 from linework.operators.order import rank_all, top_ranked
@@ -22,8 +22,9 @@ from linework.sources.lines import read_line_table, read_table
 TEXT = "text_lines"
 COUNTS = "count_lines"
 
-# Most frequent first, ties by word ascending in UTF-8 byte order: a total order.
-BY_FREQUENCY = [F.col("cnt").desc(), F.col("word").asc()]
+def by_frequency() -> list:
+    """Most frequent first, ties by word ascending in UTF-8 byte order: a total order."""
+    return [F.col("cnt").desc(), F.col("word").asc()]
 
 
 def text_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,14 +61,14 @@ def word_count_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """``(rank, word, cnt)``: the ``k`` most frequent words, ties by word."""
-    ranked = top_ranked(word_count(text_table(spark, tables_dir).select("line")), BY_FREQUENCY, k)
+    ranked = top_ranked(word_count(text_table(spark, tables_dir).select("line")), by_frequency(), k)
     return ranked.select("rank", "word", "cnt")
 
 
 def word_frequency_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(rank, word, cnt)``: every word with its position from most to least frequent."""
     counts = word_count(text_table(spark, tables_dir).select("line"))
-    return rank_all(counts, BY_FREQUENCY).select("rank", "word", "cnt")
+    return rank_all(counts, by_frequency()).select("rank", "word", "cnt")
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,5 +104,75 @@ def merged_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_counts(counts).orderBy("word")
 
 
-def word_counts_of_tokens(tokens_df: DataFrame) -> DataFrame:
-    return count_words(tokens_df)
+# Reference SQL (DuckDB, tables registered as views under their own names) stating
+# what the word queries return; the tests compare each query with it.
+
+TEXT_TOKENS_SQL = """
+WITH toks AS (
+  SELECT src, "offset", landed, line,
+         CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(line, ' '), ' ') END AS ts
+  FROM text_lines),
+words AS (SELECT src, landed, unnest(ts) AS word FROM toks)
+"""
+
+WORD_COUNT_SQL = TEXT_TOKENS_SQL + "SELECT word, count(*) AS cnt FROM words GROUP BY word"
+
+TOKENIZE_SQL = TEXT_TOKENS_SQL + """
+SELECT src, "offset", CAST(unnest(generate_series(1, len(ts))) AS INTEGER) AS token_no, unnest(ts) AS word
+FROM toks
+"""
+
+DOCUMENT_WORD_COUNT_SQL = """
+WITH lines AS (SELECT unnest(string_split(text, chr(10))) AS line FROM documents),
+toks AS (
+  SELECT CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(line, ' '), ' ') END AS ts
+  FROM lines)
+SELECT word, count(*) AS cnt FROM (SELECT unnest(ts) AS word FROM toks) GROUP BY word
+"""
+
+WORD_COUNT_BY_FILE_SQL = TEXT_TOKENS_SQL + "SELECT src, word, count(*) AS cnt FROM words GROUP BY src, word"
+
+WORD_COUNT_BY_DAY_SQL = TEXT_TOKENS_SQL + """
+SELECT timezone('UTC', landed)::DATE AS day, word, count(*) AS cnt FROM words GROUP BY ALL
+"""
+
+TOP_WORDS_SQL = TEXT_TOKENS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY cnt DESC, word) AS INTEGER) AS rank, word, cnt
+FROM (SELECT word, count(*) AS cnt FROM words GROUP BY word)
+QUALIFY rank <= 100
+"""
+
+WORD_FREQUENCY_RANK_SQL = TEXT_TOKENS_SQL + """
+SELECT row_number() OVER (ORDER BY cnt DESC, word) AS rank, word, cnt
+FROM (SELECT word, count(*) AS cnt FROM words GROUP BY word)
+"""
+
+REPEATED_LINES_SQL = """
+SELECT line, count(*) AS n_places, count(DISTINCT src) AS n_files
+FROM (SELECT DISTINCT src, "offset", line FROM text_lines)
+GROUP BY line HAVING count(*) >= 2
+"""
+
+DISTINCT_WORD_COUNT_SQL = TEXT_TOKENS_SQL + """
+SELECT count(DISTINCT word) AS n_words, count(*) AS n_tokens FROM words
+"""
+
+WORD_COUNT_DISTINCT_ROWS_SQL = """
+WITH toks AS (
+  SELECT CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(line, ' '), ' ') END AS ts
+  FROM (SELECT DISTINCT * FROM text_lines))
+SELECT word, count(*) AS cnt FROM (SELECT unnest(ts) AS word FROM toks) GROUP BY word
+"""
+
+MERGE_WORD_COUNTS_SQL = """
+WITH f AS (SELECT line, string_split(line, chr(9))[-1] AS count_text FROM count_lines)
+SELECT left(line, length(line) - length(count_text) - 1) AS word, CAST(sum(TRY_CAST(count_text AS BIGINT)) AS BIGINT) AS cnt
+FROM f GROUP BY 1
+"""
+
+READ_LINES_SQL = """
+SELECT line FROM (SELECT src, "offset", min(line) AS line FROM text_lines GROUP BY src, "offset")
+"""
