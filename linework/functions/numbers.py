@@ -84,11 +84,17 @@ def pair_is_valid(line: Column | str) -> Column:
 
 
 def strict_pair(line: Column | str) -> tuple[Column, Column]:
-    """``(k, v)`` of a pair line; a line without two valid fields fails the job."""
+    """``(k, v)`` of a pair line; a line without two valid fields fails the job.
+
+    Each column is ``CASE WHEN k and v are valid THEN value ELSE raise_error``; the
+    parsed fields appear in the always-evaluated condition, so code generation
+    computes each of them once per row. Both columns carry the check, so a query that
+    keeps only one of them still fails on a malformed line.
+    """
     k, v = pair_or_null(line)
     ok = k.isNotNull() & v.isNotNull()
-    # Both columns carry the check, so a query that keeps only one still fails.
-    return fail_unless(F.when(ok, k), line, "pair"), fail_unless(F.when(ok, v), line, "pair")
+    message = F.concat(F.lit("malformed pair line: "), F.coalesce(_col(line), F.lit("<NULL>")))
+    return F.when(ok, k).otherwise(F.raise_error(message)), F.when(ok, v).otherwise(F.raise_error(message))
 
 
 def count_line_fields(line: Column | str) -> tuple[Column, Column]:

@@ -42,12 +42,13 @@ def first_values_per_key(df: DataFrame, key: str, value: str, limit: int, descen
                          name: str = "vs") -> DataFrame:
     """``(key, vs)``: the ``limit`` smallest (or largest) values of each key, in order,
     duplicates counted separately."""
-    order = F.col(value).desc() if descending else F.col(value).asc()
+    order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     w = Window.partitionBy(key).orderBy(order)
+    # NULL values sort last, so they only take places no value needs, and are dropped
+    # after the limit, where the filter reads the already computed column.
     head = (
-        df.where(F.col(value).isNotNull())
-        .select(key, value, F.row_number().over(w).alias("_lw_rn"))
-        .where(F.col("_lw_rn") <= limit)
+        df.select(key, value, F.row_number().over(w).alias("_lw_rn"))
+        .where((F.col("_lw_rn") <= limit) & F.col(value).isNotNull())
     )
     pairs = F.struct(F.col("_lw_rn").alias("rn"), F.col(value).alias("v"))
     return head.groupBy(key).agg(F.transform(F.array_sort(F.collect_list(pairs)), lambda p: p["v"]).alias(name))
