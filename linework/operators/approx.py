@@ -6,8 +6,12 @@ the shuffle, so memory stays bounded whatever the data size or skew:
 * distinct counts use HyperLogLog++ (``approx_count_distinct``);
 * frequent items use a frequent-items sketch (``approx_top_k``), whose count error is
   at most a small fraction of all items, set by the number of items it tracks;
-* percentiles and medians use Greenwald-Khanna summaries (``percentile_approx``), whose
-  rank error is at most ``n / accuracy``.
+* percentiles of values that doubles hold exactly (32-bit integers and smaller) use
+  Greenwald-Khanna summaries (``percentile_approx``), whose rank error is at most
+  ``n / accuracy``;
+* percentiles and medians of 64-bit values use KLL sketches of longs, which return
+  actual input values (a double-based summary would round values beyond 2^53). With
+  ``k = 1000`` the rank error is about 0.3% of ``n`` at 99% confidence.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from pyspark.sql import functions as F
 DISTINCT_RSD = 0.01
 # Percentile summaries keep the rank error below n / 1000.
 PERCENTILE_ACCURACY = 1000
+# KLL sketch size for 64-bit values: rank error about 0.3% of n at 99% confidence.
+KLL_K = 1000
 
 
 def approx_distinct(df: DataFrame, col: str, name: str, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -69,9 +75,14 @@ def approx_percentiles(df: DataFrame, col: str, percents: Sequence[int] = tuple(
     ).select(F.col("_lw.p").cast("int").alias(p_name), F.col("_lw.v").alias(v_name))
 
 
-def approx_median_per_key(df: DataFrame, key: str, value: str, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
-    """Per key: exact row count ``n`` and an estimated median ``median_est``."""
-    return df.groupBy(key).agg(
+def approx_median_per_key(df: DataFrame, key: str, value: str, k: int = KLL_K) -> DataFrame:
+    """Per key: exact row count ``n`` and ``median_est``, a value of the key ranked near
+    ``ceil(n / 2)``. The KLL sketch of each key is merged map-side, so a hot key is
+    summarized in every task before the shuffle."""
+    sketched = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(value, 0.5, accuracy).alias("median_est"),
+        F.kll_sketch_agg_bigint(F.col(value).cast("bigint"), k).alias("_lw_kll"),
+    )
+    return sketched.select(
+        key, "n", F.kll_sketch_get_quantile_bigint("_lw_kll", F.lit(0.5)).alias("median_est")
     )

@@ -55,11 +55,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of line records from Parquet files landing in ``path``.
+    """A stream of line records from Parquet files landing anywhere below ``path``.
 
     Files are taken oldest first; ``max_files_per_trigger`` bounds each micro-batch.
     """
-    reader = spark.readStream.schema(LINE_SCHEMA).option("latestFirst", "false")
+    reader = (
+        spark.readStream.schema(LINE_SCHEMA)
+        .option("latestFirst", "false")
+        .option("recursiveFileLookup", "true")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
