@@ -59,8 +59,15 @@ def check_lines(inbox: DataFrame) -> DataFrame:
 
 
 def malformed_lines(inbox: DataFrame) -> DataFrame:
-    """``(src, offset, kind, line)`` of every malformed place."""
-    return check_lines(inbox).where("bad").select("src", "offset", "kind", "line")
+    """``(src, offset, kind, line)`` of every malformed place.
+
+    A place is malformed when any of its rows is, so the rows are checked first and
+    only malformed ones are shuffled to collapse repeated loads into their place.
+    """
+    kind = line_kind("src")
+    rows = inbox.select("src", "offset", "line", kind.alias("kind"))
+    bad = rows.where(~line_is_valid(F.col("kind"), F.col("line")))
+    return bad.groupBy("src", "offset").agg(F.first("kind").alias("kind"), F.min("line").alias("line"))
 
 
 def file_status(inbox: DataFrame) -> DataFrame:
