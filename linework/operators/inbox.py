@@ -88,7 +88,7 @@ def accepted_places(inbox: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     ``src``; adaptive execution broadcasts that per-file table when its measured size
     is small and splits a very large file's rows across tasks otherwise.
     """
-    places = check_lines(inbox).where(F.col("kind").isin(list(kinds)))
+    places = check_lines(inbox.where(line_kind("src").isin(list(kinds))))
     good_files = places.groupBy("src").agg(F.max("bad").alias("_lw_any_bad")).where(~F.col("_lw_any_bad"))
     return places.join(good_files.select("src"), "src", "left_semi").select("src", "offset", "kind", "line")
 
