@@ -12,6 +12,7 @@ from linework.operators.approx import approx_percentiles
 from linework.operators.order import exact_percentiles, sort_values, top_k, top_ranked
 from linework.operators.parse import parse_ints, parse_longs
 from linework.sources.lines import read_line_table
+from linework.sources.tables import write_table
 
 LONGS = "long_lines"
 INTS = "int_lines"
@@ -88,6 +89,16 @@ def typed_ints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ints(spark, tables_dir, keep=("src", "offset"))
 
 
+def load_long_table(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Write the typed 64-bit table as Parquet; a malformed line leaves no table."""
+    write_table(typed_longs(spark, tables_dir), path)
+
+
+def load_int_table(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Write the typed 32-bit table as Parquet; a malformed line leaves no table."""
+    write_table(typed_ints(spark, tables_dir), path)
+
+
 # Reference SQL (DuckDB, tables registered as views under their own names) stating
 # what the number queries return; the tests compare each query with it.
 

@@ -23,6 +23,7 @@ from linework.operators.order import secondary_sort, sort_by_key, top_ranked
 from linework.operators.parse import parse_pairs
 from linework.operators.values import largest_values_per_key, ordered_group_values, smallest_values_per_key
 from linework.sources.lines import read_line_table
+from linework.sources.tables import write_table
 
 PAIRS = "pair_lines"
 
@@ -133,6 +134,19 @@ def distinct_pair_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drop_repeated_rows(pair_table(spark, tables_dir))
 
 
+def load_pair_table(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Write the typed pair table ``(src, offset, k, v)`` as Parquet.
+
+    The write commits only when every line parsed, so a malformed line leaves no table.
+    """
+    write_table(typed_pairs(spark, tables_dir), path)
+
+
+def write_distinct_pair_lines(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Write the pair line table without the copies of files loaded twice."""
+    write_table(distinct_pair_lines(spark, tables_dir), path)
+
+
 # Reference SQL (DuckDB, tables registered as views under their own names) stating
 # what the pair queries return; the tests compare each query with it.
 

@@ -135,3 +135,43 @@ def test_streaming_top_words_and_distinct_pairs(spark, scratch):
     run(stream.start_distinct_pairs(read_line_stream(spark, pair_landing, 1), out, ckpt, trigger=RUN_ONCE))
     run(stream.start_distinct_pairs(read_line_stream(spark, pair_landing, 1), out, ckpt, trigger=RUN_ONCE))
     assert sorted(tuple(r) for r in stream.read_distinct_pairs(spark, out).collect()) == [(1, 2), (3, 4)]
+
+
+# Typed table loads ----------------------------------------------------------------------
+
+def made_up_line_table(spark, folder, name, lines):
+    import datetime as dt
+
+    t = dt.datetime(2026, 3, 5, 8, 0, 0)
+    rows = [(f"/landing/x/{name}.txt", i * 10, line, t, None) for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, LINE_SCHEMA).write.parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def test_typed_loads_write_all_rows_or_nothing(spark, scratch):
+    from linework.plans import numbers
+
+    tables_dir = os.path.join(scratch, "tables")
+    made_up_line_table(spark, tables_dir, "pair_lines", ["1\t2", "1\t2", "-3\t+4\tx"])
+    made_up_line_table(spark, tables_dir, "long_lines", ["7", "-0"])
+    made_up_line_table(spark, tables_dir, "int_lines", ["7", "2147483648"])
+    pairs.load_pair_table(spark, tables_dir, os.path.join(scratch, "p"))
+    assert sorted(tuple(r) for r in spark.read.parquet(os.path.join(scratch, "p")).collect()) == [
+        ("/landing/x/pair_lines.txt", 0, 1, 2), ("/landing/x/pair_lines.txt", 10, 1, 2),
+        ("/landing/x/pair_lines.txt", 20, -3, 4)]
+    numbers.load_long_table(spark, tables_dir, os.path.join(scratch, "l"))
+    assert sorted(r["v"] for r in spark.read.parquet(os.path.join(scratch, "l")).collect()) == [0, 7]
+    target = os.path.join(scratch, "i")
+    try:
+        numbers.load_int_table(spark, tables_dir, target)
+    except Exception as e:
+        assert "malformed int line" in str(e)
+    else:
+        raise AssertionError("a malformed line must fail the load")
+    assert not [f for f in (os.listdir(target) if os.path.exists(target) else []) if f.endswith(".parquet")]
+
+
+def test_cleaned_table_keeps_one_copy(spark, odd_tables, scratch):
+    out = os.path.join(scratch, "clean")
+    pairs.write_distinct_pair_lines(spark, odd_tables, out)
+    cleaned = spark.read.parquet(out)
+    assert cleaned.count() == cleaned.distinct().count() == pairs.pair_table(spark, odd_tables).distinct().count()
