@@ -3,7 +3,8 @@
 Each is one aggregation whose per-group buffer has a fixed size, merged map-side before
 the shuffle, so memory stays bounded whatever the data size or skew:
 
-* distinct counts use HyperLogLog++ (``approx_count_distinct``);
+* distinct counts use HyperLogLog++ (``approx_count_distinct``), and per key the
+  DataSketches HLL sketch, which is exact and small for keys with few values;
 * frequent items use a frequent-items sketch (``approx_top_k``), whose count error is
   at most a small fraction of all items, set by the number of items it tracks;
 * percentiles of values that doubles hold exactly (32-bit integers and smaller) use
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 # Relative standard error of the distinct-count sketches: 1% keeps estimates well
 # within a 5% bound (five standard errors).
 DISTINCT_RSD = 0.01
+# Per-key HLL sketch size: 2^14 registers, relative standard error about 0.8%.
+HLL_LG_K = 14
 # Percentile summaries keep the rank error below n / 1000.
 PERCENTILE_ACCURACY = 1000
 # KLL sketch size for 64-bit values: rank error about 0.3% of n at 99% confidence.
@@ -36,9 +39,15 @@ def approx_distinct(df: DataFrame, col: str, name: str, rsd: float = DISTINCT_RS
 
 
 def approx_distinct_per_key(df: DataFrame, key: str, value: str, name: str = "n_distinct_est",
-                            rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per key: estimated number of distinct ``value``."""
-    return df.groupBy(key).agg(F.approx_count_distinct(value, rsd).cast("bigint").alias(name))
+                            lg_k: int = HLL_LG_K) -> DataFrame:
+    """Per key: estimated number of distinct ``value``.
+
+    Uses DataSketches HLL sketches, which keep small keys as short exact lists and
+    grow to ``2^lg_k`` registers only for keys with many values, so millions of small
+    keys cost little memory while a hot key gets the full accuracy.
+    """
+    sketch = F.hll_sketch_agg(value, lg_k)
+    return df.groupBy(key).agg(F.hll_sketch_estimate(sketch).cast("bigint").alias(name))
 
 
 def approx_frequent_items(df: DataFrame, col: str, min_share: float = 0.003, max_items: int = 1000,
