@@ -7,9 +7,11 @@ restarts where it stopped: no row is lost or counted twice.
 Output tables:
 
 * Running aggregates run in ``update`` mode. After each micro-batch the changed rows
-  are written to ``<output>/batch_id=<n>``; the current table is the latest row of
-  each key (``read_change_log``). A batch replayed after a restart finds its folder
-  already committed and is skipped, so the log stays exactly-once.
+  are written, with their ``batch_id``, to a new folder ``<output>/batch-<n>-<tag>``;
+  the current table is the latest row of each key (``read_change_log``). Only folders
+  whose write committed are read, and a batch replayed after a restart finds its
+  committed folder and is skipped, so the log stays exactly-once. Nothing is ever
+  overwritten or deleted.
 * The running top words keep one small snapshot per batch: the new top list is the
   top of the previous list together with the words changed in the batch, since counts
   only grow.
@@ -22,6 +24,7 @@ RocksDB state store provider (``spark.sql.streaming.stateStore.providerClass``).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +36,6 @@ from linework.operators.aggregate import exact_sum
 from linework.operators.inbox import line_is_valid, line_kind
 from linework.operators.order import top_ranked
 from linework.operators.parse import parse_counts, parse_longs, parse_pairs
-from linework.sources.tables import table_exists
 
 BATCH = "batch_id"
 DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
@@ -44,25 +46,34 @@ def by_frequency() -> list:
     return [F.col("cnt").desc(), F.col("word").asc()]
 
 
-def _batch_folder(path: str, batch_id: int) -> str:
-    return f"{path.rstrip('/')}/{BATCH}={batch_id}"
+def _fs_and_path(spark: SparkSession, path: str):
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
 
 
-def _committed(spark: SparkSession, folder: str) -> bool:
-    return table_exists(spark, f"{folder}/_SUCCESS")
+def _committed_folders(spark: SparkSession, path: str, batch_id: int | None = None) -> dict[int, str]:
+    """Committed batch folders below ``path``: batch id to folder (one per batch)."""
+    pattern = f"{path.rstrip('/')}/batch-{'*' if batch_id is None else f'{batch_id:012d}'}-*/_SUCCESS"
+    fs, glob = _fs_and_path(spark, pattern)
+    found: dict[int, str] = {}
+    for status in fs.globStatus(glob) or []:
+        folder = status.getPath().getParent()
+        number = int(folder.getName().split("-")[1])
+        found.setdefault(number, folder.toString())
+    return found
 
 
 def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own folder, once.
+    """Write one micro-batch's rows, with their ``batch_id``, to a new folder, once.
 
-    A committed folder (with its success marker) means the batch was written before a
-    restart and is left alone. A folder without the marker is an unfinished attempt
-    of the same batch and is replaced.
+    A batch that already has a committed folder (written before a restart) is left
+    alone. An unfinished earlier attempt is never read, so it needs no cleanup.
     """
-    folder = _batch_folder(path, batch_id)
-    if _committed(batch.sparkSession, folder):
+    spark = batch.sparkSession
+    if _committed_folders(spark, path, batch_id):
         return
-    batch.write.mode("overwrite").parquet(folder)
+    folder = f"{path.rstrip('/')}/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+    batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(folder)
 
 
 class ChangeLogWriter:
@@ -75,12 +86,21 @@ class ChangeLogWriter:
         write_batch(batch, self.path, batch_id)
 
 
+def read_log(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """All committed rows of a change log (optionally of batches before ``before``)."""
+    folders = _committed_folders(spark, path)
+    chosen = [f for n, f in sorted(folders.items()) if before is None or n < before]
+    return spark.read.parquet(*chosen) if chosen else None
+
+
 def read_change_log(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The current table of a change log: the latest row of each key.
 
     With no keys the log holds one row per batch and the latest one is returned.
     """
-    log = spark.read.parquet(path)
+    log = read_log(spark, path)
+    if log is None:
+        raise FileNotFoundError(f"no committed batch in {path}")
     values = [c for c in log.columns if c not in (*keys, BATCH)]
     if not keys:
         last = log.select(F.max(BATCH)).scalar()
@@ -212,11 +232,10 @@ class TopWordsWriter:
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         previous = None
-        if table_exists(spark, self.path):
-            log = spark.read.parquet(self.path).where(F.col(BATCH) < batch_id)
+        log = read_log(spark, self.path, before=batch_id)
+        if log is not None:
             last = log.select(F.max(BATCH)).collect()[0][0]
-            if last is not None:
-                previous = log.where(F.col(BATCH) == last).select("word", "cnt")
+            previous = log.where(F.col(BATCH) == last).select("word", "cnt")
         candidates = changed.select("word", "cnt")
         if previous is not None:
             candidates = candidates.unionByName(previous).groupBy("word").agg(F.max("cnt").alias("cnt"))
