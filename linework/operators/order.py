@@ -80,6 +80,18 @@ def top_ranked(df: DataFrame, order: Sequence[Column], k: int, rank_name: str =
     return head.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def _range_offsets(ranged: DataFrame, part: str, weight: str) -> DataFrame:
+    """Per range partition: the total weight of the partitions before it, and the grand
+    total. One row per partition, so it is small whatever the data size."""
+    sizes = ranged.groupBy(part).agg(F.sum(weight).alias("_lw_size"))
+    before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return sizes.select(
+        part,
+        (F.sum("_lw_size").over(before) - F.col("_lw_size")).alias("_lw_offset"),
+        F.sum("_lw_size").over(Window.partitionBy()).alias("_lw_total"),
+    )
+
+
 def with_position(df: DataFrame, order: Sequence[Column], weight: Column | None = None,
                   end_name: str = "pos", total_name: str | None = None) -> DataFrame:
     """Attach global positions in the total order ``order``.
@@ -89,31 +101,38 @@ def with_position(df: DataFrame, order: Sequence[Column], weight: Column | None
     non-negative count per row) the row covers positions ``(end - weight, end]`` and
     ``end_name`` is that running total. ``total_name`` adds the grand total.
 
-    The range layout is checkpointed once, so the per-range totals and the positions
-    within ranges are computed from the same cut of the data.
+    The rows are range partitioned and sorted within each range, and that layout is
+    checkpointed once, so the per-range totals and the positions within ranges come
+    from the same cut of the data. Without weights the position within a range is read
+    off ``monotonically_increasing_id`` (partition number in the high bits, row number
+    in the low 33 bits), so no further shuffle is needed; with weights a running sum
+    over each range is taken.
     """
     checkpoint_dir(df.sparkSession)
-    part, local, offset, size = "_lw_part", "_lw_local", "_lw_offset", "_lw_size"
-    w = F.lit(1).cast("bigint") if weight is None else weight.cast("bigint")
-    ranged = (
-        df.withColumn("_lw_w", w)
-        .repartitionByRange(*order)
-        .withColumn(part, F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    within = Window.partitionBy(part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sizes = ranged.groupBy(part).agg(F.sum("_lw_w").alias(size))
-    running = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = sizes.select(
-        part,
-        (F.sum(size).over(running) - F.col(size)).alias(offset),
-        F.sum(size).over(Window.partitionBy()).alias("_lw_total"),
-    )
-    positioned = ranged.withColumn(local, F.sum("_lw_w").over(within)).join(F.broadcast(offsets), part)
-    out = positioned.withColumn(end_name, F.col(offset) + F.col(local))
+    part = "_lw_part"
+    if weight is None:
+        ranged = (
+            df.repartitionByRange(*order)
+            .sortWithinPartitions(*order)
+            .withColumn(part, F.spark_partition_id())
+            .withColumn("_lw_local", (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))) + 1)
+            .withColumn("_lw_w", F.lit(1).cast("bigint"))
+            .checkpoint(eager=True)
+        )
+    else:
+        ranged = (
+            df.withColumn("_lw_w", weight.cast("bigint"))
+            .repartitionByRange(*order)
+            .withColumn(part, F.spark_partition_id())
+            .checkpoint(eager=True)
+        )
+        within = Window.partitionBy(part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranged = ranged.withColumn("_lw_local", F.sum("_lw_w").over(within))
+    offsets = _range_offsets(ranged, part, "_lw_w")
+    out = ranged.join(F.broadcast(offsets), part).withColumn(end_name, F.col("_lw_offset") + F.col("_lw_local"))
     if total_name:
         out = out.withColumn(total_name, F.col("_lw_total"))
-    return out.drop(part, local, offset, "_lw_w", "_lw_total")
+    return out.drop(part, "_lw_local", "_lw_offset", "_lw_w", "_lw_total")
 
 
 def rank_all(df: DataFrame, order: Sequence[Column], rank_name: str = "rank") -> DataFrame:
