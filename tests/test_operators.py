@@ -277,3 +277,26 @@ def test_repeated_texts_count_places_once(spark):
     df = spark.createDataFrame(rows)
     got = sorted(tuple(r) for r in aggregate.repeated_texts(df).collect())
     assert got == [("", 2, 1), ("x", 3, 2)]
+
+
+def test_results_do_not_depend_on_input_partitioning(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rnd = random.Random(5)
+        words_ = ["a", "b", "", "ab", "B", "é"]
+        lines = [" ".join(rnd.choice(words_) for _ in range(rnd.randint(0, 6))) for _ in range(400)]
+        pairs = [(rnd.choice([7, 7, 7, rnd.randint(-9, 9)]), rnd.randint(-(2**40), 2**40)) for _ in range(1500)]
+        results = []
+        for parts in (1, 7):
+            text = lines_df(spark, lines, parts)
+            kv = pairs_df(spark, pairs, parts)
+            results.append((
+                sorted(ordered(aggregate.word_count(text), "word", "cnt")),
+                ordered(order.secondary_sort(kv, ["k", "v"], distinct=False), "k", "v"),
+                sorted(ordered(values.smallest_values_per_key(kv, "k", "v", 5), "k", "vs")),
+                sorted((r["rank"], r["word"]) for r in order.rank_all(
+                    aggregate.word_count(text), [F.col("cnt").desc(), F.col("word").asc()]).collect()),
+            ))
+        assert results[0] == results[1]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
