@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from linework.plans import inbox, incremental, numbers, pairs, words
+from linework.plans import inbox, incremental, landing, numbers, pairs, words
 from tests.reference import assert_same_rows
 
 CASES = [
@@ -54,6 +54,8 @@ CASES = [
     (inbox.accepted_number_rows, inbox.ACCEPTED_NUMBERS_SQL),
     (incremental.incremental_word_count, words.WORD_COUNT_SQL),
     (incremental.incremental_group_min, pairs.GROUP_MIN_SQL),
+    (landing.repeated_pair_loads, landing.REPEATED_PAIR_LOADS_SQL),
+    (landing.late_pair_files, landing.LATE_PAIR_FILES_SQL),
 ]
 
 
