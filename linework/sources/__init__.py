@@ -1,6 +1,13 @@
 """Readers and writers: text folders, line tables, tab-separated output, typed tables."""
 
-from linework.sources.lines import LINE_SCHEMA, read_line_stream, read_line_table, read_lines, read_table
+from linework.sources.lines import (
+    LINE_SCHEMA,
+    read_line_stream,
+    read_line_table,
+    read_lines,
+    read_table,
+    read_text_stream,
+)
 from linework.sources.tables import append_new_files, read_table_or_none, table_exists, write_table
 from linework.sources.text_sink import (
     guard_overwrite,
@@ -21,6 +28,7 @@ __all__ = [
     "read_lines",
     "read_table",
     "read_table_or_none",
+    "read_text_stream",
     "table_exists",
     "write_error_if_exists",
     "write_keys",

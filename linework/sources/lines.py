@@ -67,3 +67,16 @@ def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def read_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of ``(src, line)`` from text files landing anywhere below ``path``.
+
+    Lines are read as by ``read_lines``; ``src`` is the path of each line's file.
+    Use it with the streaming jobs that need only the line text.
+    """
+    reader = spark.readStream.option("latestFirst", "false").option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    df = reader.text(path)
+    return df.select(F.col("_metadata.file_path").alias("src"), F.col("value").alias("line"))

@@ -175,3 +175,18 @@ def test_cleaned_table_keeps_one_copy(spark, odd_tables, scratch):
     pairs.write_distinct_pair_lines(spark, odd_tables, out)
     cleaned = spark.read.parquet(out)
     assert cleaned.count() == cleaned.distinct().count() == pairs.pair_table(spark, odd_tables).distinct().count()
+
+
+def test_streams_read_landing_text_files(spark, scratch):
+    from linework.sources.lines import read_text_stream
+
+    landing = os.path.join(scratch, "text")
+    os.makedirs(os.path.join(landing, "2026-03-01"))
+    os.makedirs(os.path.join(landing, "2026-03-02"))
+    with open(os.path.join(landing, "2026-03-01", "a.txt"), "w") as f:
+        f.write("a b\n\nb\n")
+    with open(os.path.join(landing, "2026-03-02", "b.txt"), "w") as f:
+        f.write("b  c\n")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    run(stream.start_word_count(read_text_stream(spark, landing, 1), out, ckpt, trigger=RUN_ONCE))
+    assert dict(normalized(stream.read_word_count(spark, out).collect())) == {"a": 1, "b": 3, "": 2, "c": 1}
