@@ -237,7 +237,7 @@ def brute_groups(pairs):
     return {k: sorted(vs) for k, vs in groups.items()}
 
 
-def test_group_aggregates_on_the_reference_example(spark):
+def test_group_aggregates_on_a_small_example(spark):
     df = pairs_df(spark, F1)
     assert sorted(ordered(aggregate.group_min(df, "k", "v"), "k", "min_v")) == [(1, 1), (2, 1), (3, 1)]
     assert dict(ordered(aggregate.sum_by_key(df, "k", "v"), "k", "sum_v")) == {1: 1, 2: 3, 3: 6}
