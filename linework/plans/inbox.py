@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linework.operators.inbox import accepted_numbers, accepted_pairs, file_status, malformed_lines
 from linework.sources.lines import read_line_table
-from linework.sources.tables import append_new_files, write_table
+from linework.sources.tables import append_new_files, read_loaded, write_table
 
 INBOX = "inbox_lines"
 
@@ -60,6 +60,11 @@ def load_accepted_numbers(spark: SparkSession, tables_dir: str, number_table_pat
     append_new_files(accepted_number_rows(spark, tables_dir), number_table_path)
 
 
+def read_typed_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows loaded so far into a typed table filled by the ``load_accepted_*`` functions."""
+    return read_loaded(spark, path)
+
+
 # Reference SQL (DuckDB, tables registered as views under their own names) stating
 # what the upload queries return; the tests compare each query with it.
 

@@ -8,7 +8,16 @@ from linework.sources.lines import (
     read_table,
     read_text_stream,
 )
-from linework.sources.tables import append_new_files, read_table_or_none, table_exists, write_table
+from linework.sources.tables import (
+    append_new_files,
+    append_part,
+    committed_parts,
+    read_loaded,
+    read_parts,
+    read_table_or_none,
+    table_exists,
+    write_table,
+)
 from linework.sources.text_sink import (
     guard_overwrite,
     write_error_if_exists,
@@ -22,10 +31,14 @@ from linework.sources.text_sink import (
 __all__ = [
     "LINE_SCHEMA",
     "append_new_files",
+    "append_part",
+    "committed_parts",
     "guard_overwrite",
     "read_line_stream",
     "read_line_table",
     "read_lines",
+    "read_loaded",
+    "read_parts",
     "read_table",
     "read_table_or_none",
     "read_text_stream",

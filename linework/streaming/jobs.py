@@ -36,8 +36,10 @@ from linework.operators.aggregate import exact_sum
 from linework.operators.inbox import line_is_valid, line_kind
 from linework.operators.order import top_ranked
 from linework.operators.parse import parse_counts, parse_longs, parse_pairs
+from linework.sources.tables import append_part, committed_parts
 
 BATCH = "batch_id"
+BATCH_PREFIX = "batch"
 DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
 
 
@@ -46,20 +48,13 @@ def by_frequency() -> list:
     return [F.col("cnt").desc(), F.col("word").asc()]
 
 
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
-
-
-def _committed_folders(spark: SparkSession, path: str, batch_id: int | None = None) -> dict[int, str]:
+def _committed_batches(spark: SparkSession, path: str, batch_id: int | None = None) -> dict[int, str]:
     """Committed batch folders below ``path``: batch id to folder (one per batch)."""
-    pattern = f"{path.rstrip('/')}/batch-{'*' if batch_id is None else f'{batch_id:012d}'}-*/_SUCCESS"
-    fs, glob = _fs_and_path(spark, pattern)
+    name = "*" if batch_id is None else f"{batch_id:012d}-*"
     found: dict[int, str] = {}
-    for status in fs.globStatus(glob) or []:
-        folder = status.getPath().getParent()
-        number = int(folder.getName().split("-")[1])
-        found.setdefault(number, folder.toString())
+    for folder in committed_parts(spark, path, BATCH_PREFIX, name):
+        number = int(folder.rstrip("/").rsplit("/", 1)[-1].split("-")[1])
+        found.setdefault(number, folder)
     return found
 
 
@@ -69,11 +64,10 @@ def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
     A batch that already has a committed folder (written before a restart) is left
     alone. An unfinished earlier attempt is never read, so it needs no cleanup.
     """
-    spark = batch.sparkSession
-    if _committed_folders(spark, path, batch_id):
+    if _committed_batches(batch.sparkSession, path, batch_id):
         return
-    folder = f"{path.rstrip('/')}/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-    batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(folder)
+    rows = batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+    append_part(rows, path, BATCH_PREFIX, f"{batch_id:012d}-{uuid.uuid4().hex[:12]}")
 
 
 class ChangeLogWriter:
@@ -88,7 +82,7 @@ class ChangeLogWriter:
 
 def read_log(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """All committed rows of a change log (optionally of batches before ``before``)."""
-    folders = _committed_folders(spark, path)
+    folders = _committed_batches(spark, path)
     chosen = [f for n, f in sorted(folders.items()) if before is None or n < before]
     return spark.read.parquet(*chosen) if chosen else None
 

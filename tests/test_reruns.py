@@ -46,13 +46,13 @@ def test_loading_accepted_files_twice_adds_no_row_twice(spark, tables, scratch):
     target = os.path.join(scratch, "pairs")
     inbox.load_accepted_pairs(spark, tables, target)
     inbox.load_accepted_pairs(spark, tables, target)
-    loaded = spark.read.parquet(target)
+    loaded = inbox.read_typed_table(spark, target)
     assert loaded.count() == loaded.select("src", "offset").distinct().count()
     assert normalized(loaded.collect()) == normalized(inbox.accepted_pair_rows(spark, tables).collect())
     numbers_target = os.path.join(scratch, "numbers")
     inbox.load_accepted_numbers(spark, tables, numbers_target)
     inbox.load_accepted_numbers(spark, tables, numbers_target)
-    assert spark.read.parquet(numbers_target).count() == inbox.accepted_number_rows(spark, tables).count()
+    assert inbox.read_typed_table(spark, numbers_target).count() == inbox.accepted_number_rows(spark, tables).count()
 
 
 def test_quarantine_and_status_tables_are_written(spark, tables, scratch):
