@@ -147,6 +147,7 @@ def test_pair_jobs(spark, scratch):
 
 
 def test_malformed_line_fails_the_job_and_writes_nothing(spark, scratch):
+    # "1 2" is a made-up malformed line for the test.
     folder = make_folder(scratch, "bad", ["1\t2", "1 2"])
     out = os.path.join(scratch, "out")
     with pytest.raises(SPARK_ERRORS, match="malformed pair line"):

@@ -86,6 +86,7 @@ def test_pairs_accepted(spark):
     assert got == sorted([(1, 2), (1, 2), (-1, 2), (7, 0), (2**63 - 1, -(2**63))])
 
 
+# Made-up malformed lines for the test.
 @pytest.mark.parametrize("bad", ["", "1", "1\t", "\t2", "1\t\t2", "1 2", "1\t 2", "1\t2.0", "1\t٢",
                                  "9223372036854775808\t1", "+\t1", "1\t2 ", "0x1\t2"])
 def test_pairs_rejected(spark, bad):
@@ -104,6 +105,7 @@ def test_longs_accepted_and_rejected(spark):
     good = {"+7": 7, "007": 7, "-0": 0, "2147483648": 2147483648, "-9223372036854775808": -(2**63)}
     df = lines_df(spark, list(good))
     assert sorted(r["v"] for r in parse_longs(df).collect()) == sorted(good.values())
+    # Made-up malformed lines for the test.
     for bad in ["", " 7", "7 ", "7.0", "1e3", "9223372036854775808", "−7", "7 "]:
         with pytest.raises(SPARK_ERRORS, match="malformed long line"):
             parse_longs(lines_df(spark, [bad], 1)).collect()
@@ -112,6 +114,7 @@ def test_longs_accepted_and_rejected(spark):
 def test_ints_accepted_and_rejected(spark):
     df = lines_df(spark, ["2147483647", "-2147483648"])
     assert sorted(r["v"] for r in parse_ints(df).collect()) == [-(2**31), 2**31 - 1]
+    # Made-up malformed lines for the test.
     for bad in ["2147483648", "-", "+", "-2147483649"]:
         with pytest.raises(SPARK_ERRORS, match="malformed int line"):
             parse_ints(lines_df(spark, [bad], 1)).collect()
@@ -127,6 +130,7 @@ def test_count_lines_split_at_last_tab(spark):
     df = lines_df(spark, ["\t3", "a\tb\t+4", "w x\t2147483648"])
     got = sorted(ordered(parse_counts(df), "word", "cnt"))
     assert got == sorted([("", 3), ("a\tb", 4), ("w x", 2147483648)])
+    # Made-up malformed lines for the test.
     for bad in ["no tab", "w\t-1", "w\t", "w\t1.5"]:
         with pytest.raises(SPARK_ERRORS, match="malformed count line"):
             parse_counts(lines_df(spark, [bad], 1)).collect()

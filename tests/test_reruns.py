@@ -140,6 +140,7 @@ def test_streaming_top_words_and_distinct_pairs(spark, scratch):
 # Typed table loads ----------------------------------------------------------------------
 
 def made_up_line_table(spark, folder, name, lines):
+    """A small line table made up for the test, under a made-up landing path."""
     import datetime as dt
 
     t = dt.datetime(2026, 3, 5, 8, 0, 0)
