@@ -304,3 +304,19 @@ def test_results_do_not_depend_on_input_partitioning(spark):
         assert results[0] == results[1]
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_landing_day_is_the_utc_date_in_any_session_time_zone(spark):
+    import datetime as dt
+
+    from linework.operators.parse import with_day
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = spark.createDataFrame([(dt.datetime(2026, 3, 3, 23, 30, tzinfo=dt.timezone.utc),)], "landed timestamp")
+        assert with_day(df).collect()[0]["day"] == dt.date(2026, 3, 3)
+        df2 = spark.sql("SELECT TIMESTAMP '2026-03-03 23:30:00 UTC' AS landed")
+        assert with_day(df2).collect()[0]["day"] == dt.date(2026, 3, 3)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
