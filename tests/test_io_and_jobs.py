@@ -180,3 +180,19 @@ def test_command_line_needs_two_paths(capsys):
     assert jobs.main(["word-count", "only-one"]) == 2
     assert "usage" in capsys.readouterr().err
     assert jobs.main([]) == 2
+
+
+def test_query_command_line(spark, tables, scratch, capsys):
+    from linework.__main__ import QUERIES, main
+
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out.splitlines()
+    assert len(listed) == len(QUERIES) and all(line.strip() for line in listed)
+    assert main(["no-such-query", tables, scratch]) == 2
+    assert main(["key-summary", tables]) == 2
+    out = os.path.join(scratch, "summary")
+    assert main(["key-summary", tables, out], spark=spark) == 0
+    written = spark.read.parquet(out)
+    assert written.columns == ["k", "n", "min_v", "max_v", "sum_v"]
+    assert written.count() > 0
+    assert main(["top-words", tables, "--show", "3"], spark=spark) == 0
