@@ -47,14 +47,20 @@ def check_lines(inbox: DataFrame) -> DataFrame:
     Rows repeated by a second load collapse into their place. Should two different
     lines share a place, the place is malformed when any of them is, and keeps the
     smallest malformed line (or the smallest line when all are valid).
+
+    Only fixed-width values and small per-place sets are aggregated, so Spark keeps a
+    hash aggregate; ``kind`` depends on ``src`` alone and is derived after grouping.
     """
-    kind = line_kind("src")
-    rows = inbox.select("src", "offset", "line", kind.alias("kind"))
-    rows = rows.withColumn("bad", ~line_is_valid(F.col("kind"), F.col("line")))
-    return rows.groupBy("src", "offset").agg(
-        F.first("kind").alias("kind"),
-        F.coalesce(F.min(F.when(F.col("bad"), F.col("line"))), F.min("line")).alias("line"),
+    bad = ~line_is_valid(line_kind("src"), F.col("line"))
+    rows = inbox.select("src", "offset", "line", bad.alias("bad"))
+    places = rows.groupBy("src", "offset").agg(
         F.max("bad").alias("bad"),
+        F.array_min(F.collect_set(F.when(F.col("bad"), F.col("line")))).alias("_lw_bad_line"),
+        F.array_min(F.collect_set("line")).alias("_lw_line"),
+    )
+    return places.select(
+        "src", "offset", line_kind("src").alias("kind"),
+        F.coalesce("_lw_bad_line", "_lw_line").alias("line"), "bad",
     )
 
 
@@ -64,21 +70,23 @@ def malformed_lines(inbox: DataFrame) -> DataFrame:
     A place is malformed when any of its rows is, so the rows are checked first and
     only malformed ones are shuffled to collapse repeated loads into their place.
     """
-    kind = line_kind("src")
-    rows = inbox.select("src", "offset", "line", kind.alias("kind"))
-    bad = rows.where(~line_is_valid(F.col("kind"), F.col("line")))
-    return bad.groupBy("src", "offset").agg(F.first("kind").alias("kind"), F.min("line").alias("line"))
+    bad = inbox.select("src", "offset", "line").where(~line_is_valid(line_kind("src"), F.col("line")))
+    places = bad.groupBy("src", "offset").agg(F.array_min(F.collect_set("line")).alias("line"))
+    return places.select("src", "offset", line_kind("src").alias("kind"), "line")
 
 
 def file_status(inbox: DataFrame) -> DataFrame:
     """Per file: kind, places, malformed places, first malformed offset, accepted."""
     places = check_lines(inbox)
-    return places.groupBy("src").agg(
-        F.first("kind").alias("kind"),
+    per_file = places.groupBy("src").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(F.col("bad"), 1)).alias("n_bad"),
         F.min(F.when(F.col("bad"), F.col("offset"))).alias("first_bad"),
-    ).withColumn("accepted", F.col("n_bad") == 0)
+    )
+    return per_file.select(
+        "src", line_kind("src").alias("kind"), "n_lines", "n_bad", "first_bad",
+        (F.col("n_bad") == 0).alias("accepted"),
+    )
 
 
 def accepted_places(inbox: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
