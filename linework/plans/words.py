@@ -17,7 +17,7 @@ from linework.operators.dedup import drop_repeated_rows
 from linework.operators.order import rank_all, top_ranked
 from linework.operators.parse import parse_counts, with_day
 from linework.operators.tokenize import split_lines, tokenize
-from linework.sources.lines import read_line_table, read_table
+from linework.sources.lines import read_line_table, read_table, spread_narrow_scan
 
 TEXT = "text_lines"
 COUNTS = "count_lines"
@@ -44,7 +44,7 @@ def tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(word, cnt)`` over the text of stored documents, split into lines first."""
-    docs = read_table(spark, tables_dir, "documents").select("text")
+    docs = spread_narrow_scan(read_table(spark, tables_dir, "documents").select("text"))
     return word_count(split_lines(docs, "text"), "line")
 
 
