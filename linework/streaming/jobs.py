@@ -15,6 +15,8 @@ Output tables:
 * The running top words keep one small snapshot per batch: the new top list is the
   top of the previous list together with the words changed in the batch, since counts
   only grow.
+* ``compact_change_log`` writes the current table as a snapshot folder; readers then
+  read that snapshot and the batches after it, so reading stays cheap on long runs.
 * Append-only results (first-seen pairs, quarantined lines) use Spark's file sink,
   whose own log makes each row appear once.
 
@@ -40,6 +42,7 @@ from linework.sources.tables import append_part, committed_parts
 
 BATCH = "batch_id"
 BATCH_PREFIX = "batch"
+SNAPSHOT_PREFIX = "snapshot"
 DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
 
 
@@ -80,13 +83,40 @@ class ChangeLogWriter:
         write_batch(batch, self.path, batch_id)
 
 
+def _committed_snapshots(spark: SparkSession, path: str) -> dict[int, str]:
+    found: dict[int, str] = {}
+    for folder in committed_parts(spark, path, SNAPSHOT_PREFIX):
+        number = int(folder.rstrip("/").rsplit("/", 1)[-1].split("-")[1])
+        found.setdefault(number, folder)
+    return found
+
+
 def read_log(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """All committed rows of a change log (optionally of batches before ``before``)."""
-    folders = _committed_batches(spark, path)
-    chosen = [f for n, f in sorted(folders.items()) if before is None or n < before]
+    """Committed rows of a change log (optionally of batches before ``before``).
+
+    When the log was compacted, the latest usable snapshot stands for every batch up
+    to its own, and only later batches are read next to it.
+    """
+    def usable(n: int) -> bool:
+        return before is None or n < before
+
+    snapshots = {n: f for n, f in _committed_snapshots(spark, path).items() if usable(n)}
+    start = max(snapshots) if snapshots else -1
+    chosen = [snapshots[start]] if snapshots else []
+    chosen += [f for n, f in sorted(_committed_batches(spark, path).items()) if n > start and usable(n)]
     return spark.read.parquet(*chosen) if chosen else None
 
 
+def _latest_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The latest row of each key, with the ``batch_id`` it came from."""
+    values = [c for c in log.columns if c not in (*keys, BATCH)]
+    if not keys:
+        last = log.select(F.max(BATCH)).scalar()
+        return log.where(F.col(BATCH) == last)
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values, BATCH), F.col(BATCH)).alias("_lw_last"))
+    return latest.select(*keys, *[F.col(f"_lw_last.{c}").alias(c) for c in (*values, BATCH)])
+
+
 def read_change_log(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The current table of a change log: the latest row of each key.
 
@@ -95,12 +125,25 @@ def read_change_log(spark: SparkSession, path: str, keys: Sequence[str]) -> Data
     log = read_log(spark, path)
     if log is None:
         raise FileNotFoundError(f"no committed batch in {path}")
-    values = [c for c in log.columns if c not in (*keys, BATCH)]
-    if not keys:
-        last = log.select(F.max(BATCH)).scalar()
-        return log.where(F.col(BATCH) == last).select(*values)
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_lw_last"))
-    return latest.select(*keys, *[F.col(f"_lw_last.{c}").alias(c) for c in values])
+    return _latest_rows(log, keys).drop(BATCH)
+
+
+def compact_change_log(spark: SparkSession, path: str, keys: Sequence[str]) -> str | None:
+    """Write the current table of a change log as a snapshot, so readers skip older batches.
+
+    The snapshot is a new committed folder named after the last batch it covers; older
+    folders are left in place (they are no longer read and can be removed by whoever
+    owns the storage). Returns the snapshot folder, or None when there is nothing new.
+    Safe to run while the stream runs: batches committed later are read next to it.
+    """
+    log = read_log(spark, path)
+    if log is None:
+        return None
+    last = log.select(F.max(BATCH)).collect()[0][0]
+    if last in _committed_snapshots(spark, path):
+        return None
+    current = _latest_rows(log.where(F.col(BATCH) <= last), keys)
+    return append_part(current, path, SNAPSHOT_PREFIX, f"{last:012d}-{uuid.uuid4().hex[:12]}")
 
 
 def _start_update(agg: DataFrame, output_path: str, checkpoint_path: str, trigger: dict | None,

@@ -191,3 +191,17 @@ def test_streams_read_landing_text_files(spark, scratch):
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     run(stream.start_word_count(read_text_stream(spark, landing, 1), out, ckpt, trigger=RUN_ONCE))
     assert dict(normalized(stream.read_word_count(spark, out).collect())) == {"a": 1, "b": 3, "": 2, "c": 1}
+
+
+def test_compacted_change_log_reads_the_same(spark, scratch):
+    out = os.path.join(scratch, "log")
+    writer = stream.ChangeLogWriter(out)
+    writer(spark.createDataFrame([("a", 1), ("b", 1)], "word string, cnt bigint"), 0)
+    writer(spark.createDataFrame([("a", 3)], "word string, cnt bigint"), 1)
+    before = dict(normalized(stream.read_change_log(spark, out, ["word"]).collect()))
+    assert stream.compact_change_log(spark, out, ["word"]) is not None
+    assert stream.compact_change_log(spark, out, ["word"]) is None
+    assert dict(normalized(stream.read_change_log(spark, out, ["word"]).collect())) == before == {"a": 3, "b": 1}
+    writer(spark.createDataFrame([("b", 5), ("c", 1)], "word string, cnt bigint"), 2)
+    assert dict(normalized(stream.read_change_log(spark, out, ["word"]).collect())) == {"a": 3, "b": 5, "c": 1}
+    assert dict(normalized(stream.read_log(spark, out, before=2).drop("batch_id").collect())) == {"a": 3, "b": 1}
