@@ -70,6 +70,11 @@ def top_k(df: DataFrame, col: str, k: int) -> DataFrame:
     return df.select(col).orderBy(_desc(col)).limit(k)
 
 
+def by_frequency(count_col: str = "cnt", item_col: str = "word") -> list[Column]:
+    """Most frequent first, ties by item ascending (UTF-8 byte order for strings): a total order."""
+    return [F.col(count_col).desc(), F.col(item_col).asc()]
+
+
 def top_ranked(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with their 1-based INT position ``rank_name``.
 

@@ -9,12 +9,11 @@ lazy DataFrame. Tokens are split at single spaces as described in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linework.operators.aggregate import merge_counts, repeated_texts, vocabulary_size, word_count
 from linework.operators.approx import approx_distinct, approx_frequent_items
 from linework.operators.dedup import drop_repeated_rows
-from linework.operators.order import rank_all, top_ranked
+from linework.operators.order import by_frequency, rank_all, top_ranked
 from linework.operators.parse import parse_counts, with_day
 from linework.operators.tokenize import split_lines, tokenize
 from linework.sources.lines import read_line_table, read_table, spread_narrow_scan
@@ -22,11 +21,6 @@ from linework.sources.lines import read_line_table, read_table, spread_narrow_sc
 TEXT = "text_lines"
 COUNTS = "count_lines"
 
-def by_frequency() -> list:
-    """Most frequent first, ties by word ascending in UTF-8 byte order: a total order."""
-    return [F.col("cnt").desc(), F.col("word").asc()]
-
-
 def text_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_line_table(spark, tables_dir, TEXT)
 

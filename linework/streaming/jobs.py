@@ -1,6 +1,7 @@
 """Streaming versions of the aggregates, kept up to date while new files land.
 
-Input is a stream of line records (see ``linework.sources.lines.read_line_stream``).
+Input is a stream of line records (``linework.sources.lines.read_line_stream``) or of
+lines of landing text files (``read_text_stream``).
 Progress and aggregation state live in the checkpoint folder, so a stopped query
 restarts where it stopped: no row is lost or counted twice.
 
@@ -36,7 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 from linework.functions.tokens import space_tokens
 from linework.operators.aggregate import exact_sum
 from linework.operators.inbox import line_is_valid, line_kind
-from linework.operators.order import top_ranked
+from linework.operators.order import by_frequency, top_ranked
 from linework.operators.parse import parse_counts, parse_longs, parse_pairs
 from linework.sources.tables import append_part, committed_parts
 
@@ -46,11 +47,6 @@ SNAPSHOT_PREFIX = "snapshot"
 DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
 
 
-def by_frequency() -> list:
-    """Most frequent first, ties by word ascending in UTF-8 byte order: a total order."""
-    return [F.col("cnt").desc(), F.col("word").asc()]
-
-
 def _committed_batches(spark: SparkSession, path: str, batch_id: int | None = None) -> dict[int, str]:
     """Committed batch folders below ``path``: batch id to folder (one per batch)."""
     name = "*" if batch_id is None else f"{batch_id:012d}-*"
