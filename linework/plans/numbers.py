@@ -66,6 +66,7 @@ def sorted_ints(spark: SparkSession, tables_dir: str, descending: bool = False)
 
 
 def sorted_ints_desc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every 32-bit value in descending numeric order, duplicates kept."""
     return sorted_ints(spark, tables_dir, descending=True)
 
 
