@@ -1,32 +1,34 @@
 """Stored aggregate tables kept up to date one landing day at a time.
 
-A store folder holds one snapshot folder per applied day and a ledger table of the
-applied days. Applying a day reads the latest snapshot, merges that day's aggregate
-into it with a full outer join on the key, writes a new snapshot next to the old one
-and only then records the day in the ledger. A day already in the ledger is skipped,
-so rerunning changes nothing, and a run that stops half-way leaves the ledger pointing
-at the last complete snapshot.
-
-The day list is the distinct landing dates of the input, one small row per day; each
-day's rows are read with a timestamp range filter that the Parquet scan can use.
+A store folder holds one snapshot folder per applied day and a ledger of the applied
+days. A run reads its input once: the rows of every day not yet applied are aggregated
+per day and key in one pass and written as a small staged table in the store. Each of
+those days is then applied in date order: its slice of the staged table is merged into
+the latest snapshot with a full outer join on the key, the result is written as a new
+snapshot, and only then is the day recorded in the ledger. A day already in the ledger
+is skipped, so rerunning changes nothing, and a run that stops half-way leaves the
+ledger pointing at the last complete snapshot. Snapshots and ledger entries are new
+committed folders; nothing in the store is overwritten. The staged table, made by the
+run under a fresh name, is removed once its days are applied.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.operators.aggregate import word_count
 from linework.operators.parse import parse_pairs, utc_date
 from linework.session import work_path
 from linework.sources.lines import read_line_table
-from linework.sources.tables import read_table_or_none
+from linework.sources.tables import append_part, read_parts
 
 LEDGER = "_applied_days"
+DAY = "_lw_day"
 
 
 def _ledger_path(store: str) -> str:
@@ -35,61 +37,62 @@ def _ledger_path(store: str) -> str:
 
 def applied_days(spark: SparkSession, store: str) -> DataFrame | None:
     """``(day, snapshot)`` of every applied day, or None for a new store."""
-    return read_table_or_none(spark, _ledger_path(store))
+    return read_parts(spark, _ledger_path(store), "day")
 
 
-def current_table(spark: SparkSession, store: str) -> DataFrame | None:
-    """The latest complete snapshot of the store, or None before the first day."""
-    ledger = applied_days(spark, store)
+def _latest_snapshot(ledger: DataFrame | None) -> str | None:
     if ledger is None:
         return None
     last = ledger.orderBy(F.col("day").desc()).select("snapshot").limit(1).collect()
-    return spark.read.parquet(last[0]["snapshot"]) if last else None
+    return last[0]["snapshot"] if last else None
 
 
-def _landing_days(lines: DataFrame, ts_col: str) -> list[dt.date]:
-    days = lines.select(utc_date(ts_col).alias("day")).distinct().orderBy("day").collect()
-    return [r["day"] for r in days if r["day"] is not None]
+def current_table(spark: SparkSession, store: str) -> DataFrame | None:
+    """The latest complete snapshot of the store, or None before the first day."""
+    snapshot = _latest_snapshot(applied_days(spark, store))
+    return spark.read.parquet(snapshot) if snapshot else None
 
 
-def _day_filter(ts_col: str, day: dt.date) -> Column:
-    """Rows of one UTC day, as a range on the timestamp that the scan can use."""
-    start = (day - dt.date(1970, 1, 1)).days * 86400
-    lo = F.timestamp_seconds(F.lit(start))
-    hi = F.timestamp_seconds(F.lit(start + 86400))
-    return (F.col(ts_col) >= lo) & (F.col(ts_col) < hi)
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete the staged table this run created under a fresh unique name."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
 
 
 def apply_days(
     spark: SparkSession,
     lines: DataFrame,
     store: str,
-    batch_aggregate: Callable[[DataFrame], DataFrame],
+    batch_aggregate: Callable[[DataFrame, Sequence[str]], DataFrame],
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     ts_col: str = "landed",
 ) -> DataFrame:
-    """Apply every landing day of ``lines`` not yet in the store, in date order.
+    """Apply every UTC landing day of ``lines`` not yet in the store, in date order.
 
-    ``batch_aggregate`` turns one day's rows into its aggregate table; ``merge``
-    combines the stored table with it. Returns the current table.
+    ``batch_aggregate(rows, keys)`` aggregates rows grouped by ``keys`` and its own key;
+    it is called once, with the day as the extra key. ``merge`` combines the stored
+    table with one day's aggregate. Returns the current table.
     """
     ledger = applied_days(spark, store)
-    done = set() if ledger is None else {r["day"] for r in ledger.select("day").collect()}
-    for day in _landing_days(lines, ts_col):
-        if day in done:
-            continue
-        batch = batch_aggregate(lines.where(_day_filter(ts_col, day)))
-        previous = current_table(spark, store)
-        merged = batch if previous is None else merge(previous, batch)
-        snapshot = f"{store.rstrip('/')}/snapshot-{day.isoformat()}-{uuid.uuid4().hex}"
-        merged.write.mode("errorifexists").parquet(snapshot)
-        entry = spark.createDataFrame([(day, snapshot)], "day DATE, snapshot STRING")
-        entry.write.mode("append").parquet(_ledger_path(store))
-        done.add(day)
-    current = current_table(spark, store)
-    if current is None:
-        return batch_aggregate(lines.limit(0))
-    return current
+    done = [] if ledger is None else sorted({r["day"] for r in ledger.select("day").collect()})
+    snapshot = _latest_snapshot(ledger)
+    rows = lines.withColumn(DAY, utc_date(ts_col)).where(F.col(DAY).isNotNull())
+    if done:
+        rows = rows.where(~F.col(DAY).isin(done))
+    staged_path = f"{store.rstrip('/')}/staged-{uuid.uuid4().hex}"
+    batch_aggregate(rows, [DAY]).write.mode("errorifexists").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    pending: list[dt.date] = [r[DAY] for r in staged.select(DAY).distinct().orderBy(DAY).collect()]
+    for day in pending:
+        batch = staged.where(F.col(DAY) == F.lit(day)).drop(DAY)
+        merged = batch if snapshot is None else merge(spark.read.parquet(snapshot), batch)
+        snapshot = append_part(merged, store, "snapshot", f"{day.isoformat()}-{uuid.uuid4().hex}")
+        entry = spark.createDataFrame([(day, snapshot)], "day DATE, snapshot STRING").coalesce(1)
+        append_part(entry, _ledger_path(store), "day", f"{day.isoformat()}-{uuid.uuid4().hex}")
+    _remove_own_folder(spark, staged_path)
+    if snapshot is None:
+        return batch_aggregate(lines.withColumn(DAY, utc_date(ts_col)).limit(0), [DAY]).drop(DAY)
+    return spark.read.parquet(snapshot)
 
 
 def add_counts(previous: DataFrame, batch: DataFrame, key: str = "word", value: str = "cnt") -> DataFrame:
@@ -112,15 +115,21 @@ def incremental_word_count(spark: SparkSession, tables_dir: str, store: str | No
     """
     store = store or work_path(spark, "word-count-store")
     lines = read_line_table(spark, tables_dir, "text_lines").select("landed", "line")
-    return apply_days(spark, lines, store, lambda day: word_count(day.select("line")), add_counts)
+
+    def day_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return word_count(rows.select(*keys, "line"), "line", keys=list(keys))
+
+    return apply_days(spark, lines, store, day_counts, add_counts)
+
+
+def pair_minimums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``(keys..., k, min_v)`` of strictly parsed pair lines."""
+    parsed = parse_pairs(rows.select(*keys, "line"), keep=list(keys))
+    return parsed.groupBy(*keys, "k").agg(F.min("v").alias("min_v"))
 
 
 def incremental_group_min(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Per-key minimum of the pair table kept in a store, merged one landing day at a time."""
     store = store or work_path(spark, "group-min-store")
     lines = read_line_table(spark, tables_dir, "pair_lines").select("landed", "line")
-
-    def day_min(day: DataFrame) -> DataFrame:
-        return parse_pairs(day.select("line")).groupBy("k").agg(F.min("v").alias("min_v"))
-
-    return apply_days(spark, lines, store, day_min, keep_min)
+    return apply_days(spark, lines, store, pair_minimums, keep_min)

@@ -32,14 +32,12 @@ def test_incremental_group_min_applies_only_new_days(spark, tables, scratch):
     lines = read_line_table(spark, tables, "pair_lines").select("landed", "line")
     first_day = lines.select(F.min(F.to_date("landed"))).collect()[0][0]
     early = lines.where(F.to_date("landed") <= F.lit(first_day))
-
-    def day_min(day):
-        return pairs.parse_pairs(day.select("line")).groupBy("k").agg(F.min("v").alias("min_v"))
-
-    incremental.apply_days(spark, early, store, day_min, incremental.keep_min)
+    incremental.apply_days(spark, early, store, incremental.pair_minimums, incremental.keep_min)
     assert incremental.applied_days(spark, store).count() == 1
-    final = incremental.apply_days(spark, lines, store, day_min, incremental.keep_min)
+    final = incremental.apply_days(spark, lines, store, incremental.pair_minimums, incremental.keep_min)
     assert normalized(final.collect()) == normalized(pairs.min_per_key(spark, tables).collect())
+    days = incremental.applied_days(spark, store)
+    assert days.count() == days.select("day").distinct().count()
 
 
 def test_loading_accepted_files_twice_adds_no_row_twice(spark, tables, scratch):
