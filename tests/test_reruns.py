@@ -203,3 +203,22 @@ def test_compacted_change_log_reads_the_same(spark, scratch):
     writer(spark.createDataFrame([("b", 5), ("c", 1)], "word string, cnt bigint"), 2)
     assert dict(normalized(stream.read_change_log(spark, out, ["word"]).collect())) == {"a": 3, "b": 5, "c": 1}
     assert dict(normalized(stream.read_log(spark, out, before=2).drop("batch_id").collect())) == {"a": 3, "b": 1}
+
+
+def test_malformed_line_stops_the_stream(spark, scratch):
+    import datetime as dt
+
+    t = dt.datetime(2026, 3, 2)
+    landing = os.path.join(scratch, "pairs")
+    os.makedirs(landing)
+    # "1 2" is a made-up malformed pair line for the test.
+    land(spark, [("/p/a", 0, "1\t2", t, None), ("/p/a", 4, "1 2", t, None)], landing, "a")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    query = stream.start_group_min(read_line_stream(spark, landing, 1), out, ckpt, trigger=RUN_ONCE)
+    try:
+        query.awaitTermination()
+    except Exception as e:
+        assert "malformed pair line" in str(e)
+    else:
+        assert query.exception() is not None
+        assert "malformed pair line" in str(query.exception())
