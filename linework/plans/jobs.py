@@ -11,7 +11,7 @@ maximum replace it, but refuse when it holds their input.
 
 Command line::
 
-    python -m linework.plans.jobs <job> <input> <output> [--single-file]
+    python -m linework.plans.jobs <job> <input> <output> [--single-file] [--compression CODEC]
 
 where ``<job>`` is one of ``word-count``, ``key-sort``, ``two-column-sort``,
 ``two-column-sort-all``, ``group-min``, ``global-max``, ``int-sort``,
@@ -39,71 +39,85 @@ def _refuse_overlap(inputs: Sequence[str], output: str) -> None:
             raise ValueError(f"output folder {output} overlaps input folder {p}")
 
 
-def word_count_job(spark: SparkSession, input_path: str, output_path: str, single_file: bool = False) -> DataFrame:
+def word_count_job(spark: SparkSession, input_path: str, output_path: str, single_file: bool = False,
+                   compression: str | None = None) -> DataFrame:
     """Count each space-separated word; write ``word TAB cnt`` ascending by word."""
     counts = word_count(read_lines(spark, input_path)).orderBy("word")
-    write_pairs(counts, output_path, "word", "cnt", mode=ERROR_IF_EXISTS, single_file=single_file)
+    write_pairs(counts, output_path, "word", "cnt", mode=ERROR_IF_EXISTS, single_file=single_file,
+                compression=compression)
     return counts
 
 
-def key_sort_job(spark: SparkSession, input_path: str, output_path: str, single_file: bool = False) -> DataFrame:
+def key_sort_job(spark: SparkSession, input_path: str, output_path: str, single_file: bool = False,
+                 compression: str | None = None) -> DataFrame:
     """Write every pair as ``k TAB v`` ascending by ``k``, replacing the previous output."""
     _refuse_overlap([input_path], output_path)
     out = sort_by_key(parse_pairs(read_lines(spark, input_path)), "k")
-    write_pairs(out, output_path, "k", "v", mode=OVERWRITE, single_file=single_file)
+    write_pairs(out, output_path, "k", "v", mode=OVERWRITE, single_file=single_file,
+                compression=compression)
     return out
 
 
 def two_column_sort_job(spark: SparkSession, input_path: str, output_path: str, single_file: bool = False,
-                        distinct: bool = True) -> DataFrame:
+                        distinct: bool = True, compression: str | None = None) -> DataFrame:
     """Write the pairs ascending by ``k`` then ``v``; repeated pairs once unless ``distinct=False``."""
     _refuse_overlap([input_path], output_path)
     out = secondary_sort(parse_pairs(read_lines(spark, input_path)), ["k", "v"], distinct=distinct)
-    write_pairs(out, output_path, "k", "v", mode=OVERWRITE, single_file=single_file)
+    write_pairs(out, output_path, "k", "v", mode=OVERWRITE, single_file=single_file,
+                compression=compression)
     return out
 
 
 def two_column_sort_all_job(spark: SparkSession, input_path: str, output_path: str,
-                            single_file: bool = False) -> DataFrame:
+                            single_file: bool = False, compression: str | None = None) -> DataFrame:
     """Write every pair ascending by ``k`` then ``v``, repeated pairs kept."""
-    return two_column_sort_job(spark, input_path, output_path, single_file=single_file, distinct=False)
+    return two_column_sort_job(spark, input_path, output_path, single_file=single_file, distinct=False,
+                               compression=compression)
 
 
-def group_min_job(spark: SparkSession, input_path: str, output_path: str, single_file: bool = False) -> DataFrame:
+def group_min_job(spark: SparkSession, input_path: str, output_path: str, single_file: bool = False,
+                  compression: str | None = None) -> DataFrame:
     """Write ``k TAB min_v`` for each key, ascending by key."""
     _refuse_overlap([input_path], output_path)
     out = group_min(parse_pairs(read_lines(spark, input_path)), "k", "v").orderBy("k")
-    write_pairs(out, output_path, "k", "min_v", mode=OVERWRITE, single_file=single_file)
+    write_pairs(out, output_path, "k", "min_v", mode=OVERWRITE, single_file=single_file,
+                compression=compression)
     return out
 
 
-def global_max_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def global_max_job(spark: SparkSession, input_path: str, output_path: str,
+                   compression: str | None = None) -> DataFrame:
     """Write the largest 64-bit value as one line; without input lines, no line."""
     _refuse_overlap([input_path], output_path)
     out = global_max(parse_longs(read_lines(spark, input_path)), "v")
-    write_keys(out.where("max_v IS NOT NULL"), output_path, "max_v", mode=OVERWRITE, single_file=True)
+    write_keys(out.where("max_v IS NOT NULL"), output_path, "max_v", mode=OVERWRITE, single_file=True,
+               compression=compression)
     return out
 
 
 def int_sort_job(spark: SparkSession, input_path: str, output_path: str, descending: bool = False,
-                 single_file: bool = False) -> DataFrame:
+                 single_file: bool = False, compression: str | None = None) -> DataFrame:
     """Write every 32-bit value, one per line, in numeric order, duplicates kept."""
     out = sort_values(parse_ints(read_lines(spark, input_path)), "v", descending=descending)
-    write_keys(out, output_path, "v", mode=ERROR_IF_EXISTS, single_file=single_file)
+    write_keys(out, output_path, "v", mode=ERROR_IF_EXISTS, single_file=single_file,
+               compression=compression)
     return out
 
 
-def int_sort_desc_job(spark: SparkSession, input_path: str, output_path: str, single_file: bool = False) -> DataFrame:
+def int_sort_desc_job(spark: SparkSession, input_path: str, output_path: str, single_file: bool = False,
+                      compression: str | None = None) -> DataFrame:
     """As ``int_sort_job``, in descending order."""
-    return int_sort_job(spark, input_path, output_path, descending=True, single_file=single_file)
+    return int_sort_job(spark, input_path, output_path, descending=True, single_file=single_file,
+                        compression=compression)
 
 
 def merge_word_counts_job(spark: SparkSession, input_paths: Sequence[str], output_path: str,
-                          single_file: bool = False) -> DataFrame:
+                          single_file: bool = False, compression: str | None = None) -> DataFrame:
     """Merge partial ``word TAB count`` files into one total per word, ascending by word."""
     _refuse_overlap(list(input_paths), output_path)
     out = merge_counts(parse_counts(read_lines(spark, list(input_paths)))).orderBy("word")
-    write_pairs(out, output_path, "word", "cnt", mode=ERROR_IF_EXISTS, single_file=single_file)
+    write_pairs(out, output_path, "word", "cnt", mode=ERROR_IF_EXISTS, single_file=single_file,
+                compression=compression)
     return out
 
 
@@ -128,8 +142,9 @@ JOBS = {
     "int-sort-desc": int_sort_desc_job,
 }
 
-USAGE = "usage: python -m linework.plans.jobs <job> <input> <output> [--single-file]\n  jobs: " + ", ".join(
-    [*JOBS, "merge-word-counts (<input>... <output>)"]
+USAGE = (
+    "usage: python -m linework.plans.jobs <job> <input> <output> [--single-file] [--compression CODEC]\n"
+    "  jobs: " + ", ".join([*JOBS, "merge-word-counts (<input>... <output>)"])
 )
 
 
@@ -137,6 +152,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = list(sys.argv[1:] if argv is None else argv)
     single_file = "--single-file" in args
     args = [a for a in args if a != "--single-file"]
+    compression = None
+    if "--compression" in args:
+        i = args.index("--compression")
+        if i + 1 >= len(args):
+            print(USAGE, file=sys.stderr)
+            return 2
+        compression = args[i + 1]
+        args = args[:i] + args[i + 2 :]
     if len(args) < 3 or (args[0] not in JOBS and args[0] != "merge-word-counts"):
         print(USAGE, file=sys.stderr)
         return 2
@@ -145,11 +168,11 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     spark = build_session(f"linework {name}")
     if name == "merge-word-counts":
-        merge_word_counts_job(spark, paths[:-1], paths[-1], single_file=single_file)
+        merge_word_counts_job(spark, paths[:-1], paths[-1], single_file=single_file, compression=compression)
     elif name == "global-max":
-        global_max_job(spark, paths[0], paths[1])
+        global_max_job(spark, paths[0], paths[1], compression=compression)
     else:
-        JOBS[name](spark, paths[0], paths[1], single_file=single_file)
+        JOBS[name](spark, paths[0], paths[1], single_file=single_file, compression=compression)
     return 0
 
 

@@ -57,8 +57,12 @@ def format_fields(cols: Sequence[Column | str]) -> Column:
 
 
 def write_lines(df: DataFrame, path: str, cols: Sequence[Column | str], mode: str = ERROR_IF_EXISTS,
-                single_file: bool = False) -> None:
-    """Write ``cols`` of every row as tab-separated text lines, in the row order of ``df``."""
+                single_file: bool = False, compression: str | None = None) -> None:
+    """Write ``cols`` of every row as tab-separated text lines, in the row order of ``df``.
+
+    ``compression`` names a codec of Spark's text writer (``gzip``, ``bzip2``, ``zstd``,
+    ...); the reader decompresses such files by their extension.
+    """
     if mode not in (ERROR_IF_EXISTS, OVERWRITE):
         raise ValueError(f"unsupported mode {mode!r}")
     if mode == OVERWRITE:
@@ -68,19 +72,22 @@ def write_lines(df: DataFrame, path: str, cols: Sequence[Column | str], mode: st
         # Cut the lineage after the parallel sort; the copy into one file keeps the order.
         checkpoint_dir(df.sparkSession)
         out = out.checkpoint(eager=True).coalesce(1)
-    out.write.mode(mode).option("lineSep", "\n").text(path)
+    writer = out.write.mode(mode).option("lineSep", "\n")
+    if compression:
+        writer = writer.option("compression", compression)
+    writer.text(path)
 
 
 def write_pairs(df: DataFrame, path: str, key: str, value: str, mode: str = ERROR_IF_EXISTS,
-                single_file: bool = False) -> None:
+                single_file: bool = False, compression: str | None = None) -> None:
     """Write ``key TAB value`` lines."""
-    write_lines(df, path, [key, value], mode=mode, single_file=single_file)
+    write_lines(df, path, [key, value], mode=mode, single_file=single_file, compression=compression)
 
 
 def write_keys(df: DataFrame, path: str, key: str, mode: str = ERROR_IF_EXISTS,
-               single_file: bool = False) -> None:
+               single_file: bool = False, compression: str | None = None) -> None:
     """Write the key alone on each line, with no trailing tab."""
-    write_lines(df, path, [key], mode=mode, single_file=single_file)
+    write_lines(df, path, [key], mode=mode, single_file=single_file, compression=compression)
 
 
 def write_overwrite(df: DataFrame, path: str, cols: Sequence[Column | str], single_file: bool = False) -> None:

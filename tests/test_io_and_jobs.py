@@ -196,3 +196,21 @@ def test_query_command_line(spark, tables, scratch, capsys):
     assert written.columns == ["k", "n", "min_v", "max_v", "sum_v"]
     assert written.count() > 0
     assert main(["top-words", tables, "--show", "3"], spark=spark) == 0
+
+
+def test_compressed_output_reads_back(spark, scratch):
+    out = os.path.join(scratch, "gz")
+    df = spark.createDataFrame([(i, i * i) for i in range(100)], "k bigint, v bigint").orderBy("k")
+    text_sink.write_pairs(df, out, "k", "v", compression="gzip")
+    assert glob.glob(os.path.join(out, "part-*.gz"))
+    back = sorted(r["line"] for r in read_lines(spark, out).collect())
+    assert back == sorted(f"{i}\t{i * i}" for i in range(100))
+
+
+def test_job_command_line_with_compression(spark, scratch):
+    folder = make_folder(scratch, "ints_cli", ["3", "1", "2"])
+    out = os.path.join(scratch, "sorted_cli")
+    assert jobs.main(["int-sort", folder, out, "--compression"]) == 2
+    jobs.int_sort_job(spark, folder, out, compression="gzip")
+    assert glob.glob(os.path.join(out, "part-*.gz"))
+    assert sorted(int(r["line"]) for r in read_lines(spark, out).collect()) == [1, 2, 3]
