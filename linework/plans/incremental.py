@@ -4,7 +4,7 @@ A store folder holds one snapshot folder per applied day and a ledger of the app
 days. A run reads its input once: the rows of every day not yet applied are aggregated
 per day and key in one pass and written as a small staged table in the store. Each of
 those days is then applied in date order: its slice of the staged table is merged into
-the latest snapshot with a full outer join on the key, the result is written as a new
+the latest snapshot by one aggregation over both on the key, the result is written as a new
 snapshot, and only then is the day recorded in the ledger. A day already in the ledger
 is skipped, so rerunning changes nothing, and a run that stops half-way leaves the
 ledger pointing at the last complete snapshot. Snapshots and ledger entries are new
@@ -96,16 +96,15 @@ def apply_days(
 
 
 def add_counts(previous: DataFrame, batch: DataFrame, key: str = "word", value: str = "cnt") -> DataFrame:
-    """Full outer merge that adds the counts of equal keys."""
-    joined = previous.alias("p").join(batch.alias("b"), key, "full_outer")
-    total = F.coalesce(F.col(f"p.{value}"), F.lit(0)) + F.coalesce(F.col(f"b.{value}"), F.lit(0))
-    return joined.select(key, total.cast("bigint").alias(value))
+    """Merge that adds the counts of equal keys: one aggregation over both tables."""
+    both = previous.select(key, value).unionByName(batch.select(key, value))
+    return both.groupBy(key).agg(F.sum(value).cast("bigint").alias(value))
 
 
 def keep_min(previous: DataFrame, batch: DataFrame, key: str = "k", value: str = "min_v") -> DataFrame:
-    """Full outer merge that keeps the smaller value of equal keys."""
-    joined = previous.alias("p").join(batch.alias("b"), key, "full_outer")
-    return joined.select(key, F.least(F.col(f"p.{value}"), F.col(f"b.{value}")).alias(value))
+    """Merge that keeps the smaller value of equal keys: one aggregation over both tables."""
+    both = previous.select(key, value).unionByName(batch.select(key, value))
+    return both.groupBy(key).agg(F.min(value).alias(value))
 
 
 def incremental_word_count(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:

@@ -22,7 +22,9 @@ Output tables:
   whose own log makes each row appear once.
 
 State of keyed aggregates grows with the number of keys; on a cluster, use the
-RocksDB state store provider (``spark.sql.streaming.stateStore.providerClass``).
+RocksDB state store provider (``spark.sql.streaming.stateStore.providerClass``). The
+``state_partitions`` argument of the ``start_*`` functions sets how many partitions the
+state is split into; it is fixed when a query first starts.
 """
 
 from __future__ import annotations
@@ -142,8 +144,31 @@ def compact_change_log(spark: SparkSession, path: str, keys: Sequence[str]) -> s
     return append_part(current, path, SNAPSHOT_PREFIX, f"{last:012d}-{uuid.uuid4().hex[:12]}")
 
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def _start(writer, spark: SparkSession, state_partitions: int | None, path: str | None = None) -> StreamingQuery:
+    """Start a query; ``state_partitions`` sets how many partitions its state has.
+
+    A streaming query fixes its number of state partitions when it first starts (later
+    restarts keep it), from the session's shuffle partitions at ``start()``. The setting
+    is changed only around ``start()`` and restored right after.
+    """
+    def begin() -> StreamingQuery:
+        return writer.start(path) if path else writer.start()
+
+    if state_partitions is None:
+        return begin()
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions))
+    try:
+        return begin()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, before)
+
+
 def _start_update(agg: DataFrame, output_path: str, checkpoint_path: str, trigger: dict | None,
-                  name: str | None) -> StreamingQuery:
+                  name: str | None, state_partitions: int | None = None) -> StreamingQuery:
     writer = (
         agg.writeStream.outputMode("update")
         .foreachBatch(ChangeLogWriter(output_path))
@@ -152,11 +177,11 @@ def _start_update(agg: DataFrame, output_path: str, checkpoint_path: str, trigge
     )
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    return _start(writer, agg.sparkSession, state_partitions)
 
 
 def _start_append(rows: DataFrame, output_path: str, checkpoint_path: str, trigger: dict | None,
-                  name: str | None) -> StreamingQuery:
+                  name: str | None, state_partitions: int | None = None) -> StreamingQuery:
     writer = (
         rows.writeStream.outputMode("append")
         .format("parquet")
@@ -165,7 +190,7 @@ def _start_append(rows: DataFrame, output_path: str, checkpoint_path: str, trigg
     )
     if name:
         writer = writer.queryName(name)
-    return writer.start(output_path)
+    return _start(writer, rows.sparkSession, state_partitions, output_path)
 
 
 def stream_tokens(lines: DataFrame) -> DataFrame:
@@ -173,10 +198,10 @@ def stream_tokens(lines: DataFrame) -> DataFrame:
 
 
 def start_word_count(lines: DataFrame, output_path: str, checkpoint_path: str, trigger: dict | None = None,
-                     name: str | None = None) -> StreamingQuery:
+                     name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Running ``(word, cnt)`` over every delivered row; read with ``read_word_count``."""
     counts = stream_tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-    return _start_update(counts, output_path, checkpoint_path, trigger, name)
+    return _start_update(counts, output_path, checkpoint_path, trigger, name, state_partitions)
 
 
 def read_word_count(spark: SparkSession, output_path: str) -> DataFrame:
@@ -184,10 +209,10 @@ def read_word_count(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def start_group_min(lines: DataFrame, output_path: str, checkpoint_path: str, trigger: dict | None = None,
-                    name: str | None = None) -> StreamingQuery:
+                    name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Running ``(k, min_v)``; a malformed pair line stops the stream with an error."""
     mins = parse_pairs(lines).groupBy("k").agg(F.min("v").alias("min_v"))
-    return _start_update(mins, output_path, checkpoint_path, trigger, name)
+    return _start_update(mins, output_path, checkpoint_path, trigger, name, state_partitions)
 
 
 def read_group_min(spark: SparkSession, output_path: str) -> DataFrame:
@@ -195,10 +220,10 @@ def read_group_min(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def start_global_max(lines: DataFrame, output_path: str, checkpoint_path: str, trigger: dict | None = None,
-                     name: str | None = None) -> StreamingQuery:
+                     name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Running ``max_v`` of all 64-bit values."""
     top = parse_longs(lines).agg(F.max("v").alias("max_v"))
-    return _start_update(top, output_path, checkpoint_path, trigger, name)
+    return _start_update(top, output_path, checkpoint_path, trigger, name, state_partitions)
 
 
 def read_global_max(spark: SparkSession, output_path: str) -> DataFrame:
@@ -206,10 +231,10 @@ def read_global_max(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def start_sum_by_key(lines: DataFrame, output_path: str, checkpoint_path: str, trigger: dict | None = None,
-                     name: str | None = None) -> StreamingQuery:
+                     name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Running ``(k, n, sum_v)`` with exact DECIMAL(38,0) sums."""
     sums = parse_pairs(lines).groupBy("k").agg(F.count(F.lit(1)).alias("n"), exact_sum("v").alias("sum_v"))
-    return _start_update(sums, output_path, checkpoint_path, trigger, name)
+    return _start_update(sums, output_path, checkpoint_path, trigger, name, state_partitions)
 
 
 def read_sum_by_key(spark: SparkSession, output_path: str) -> DataFrame:
@@ -217,10 +242,11 @@ def read_sum_by_key(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def start_merge_word_counts(lines: DataFrame, output_path: str, checkpoint_path: str,
-                            trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+                            trigger: dict | None = None, name: str | None = None,
+                            state_partitions: int | None = None) -> StreamingQuery:
     """Running totals ``(word, cnt)`` of partial ``word TAB count`` lines."""
     totals = parse_counts(lines).groupBy("word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
-    return _start_update(totals, output_path, checkpoint_path, trigger, name)
+    return _start_update(totals, output_path, checkpoint_path, trigger, name, state_partitions)
 
 
 def read_merge_word_counts(spark: SparkSession, output_path: str) -> DataFrame:
@@ -228,10 +254,10 @@ def read_merge_word_counts(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def start_distinct_pairs(lines: DataFrame, output_path: str, checkpoint_path: str, trigger: dict | None = None,
-                         name: str | None = None) -> StreamingQuery:
+                         name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Append each ``(k, v)`` the first time it is seen; the seen pairs live in the state."""
     first_seen = parse_pairs(lines).dropDuplicates(["k", "v"])
-    return _start_append(first_seen, output_path, checkpoint_path, trigger, name)
+    return _start_append(first_seen, output_path, checkpoint_path, trigger, name, state_partitions)
 
 
 def read_distinct_pairs(spark: SparkSession, output_path: str) -> DataFrame:
@@ -239,7 +265,8 @@ def read_distinct_pairs(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def start_inbox_validation(lines: DataFrame, output_path: str, checkpoint_path: str,
-                           trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+                           trigger: dict | None = None, name: str | None = None,
+                           state_partitions: int | None = None) -> StreamingQuery:
     """Append each malformed uploaded line to a quarantine table, once per place."""
     kind = line_kind("src")
     bad = (
@@ -248,7 +275,7 @@ def start_inbox_validation(lines: DataFrame, output_path: str, checkpoint_path:
         .dropDuplicates(["src", "offset"])
         .select("src", "offset", "kind", "line")
     )
-    return _start_append(bad, output_path, checkpoint_path, trigger, name)
+    return _start_append(bad, output_path, checkpoint_path, trigger, name, state_partitions)
 
 
 def read_quarantine(spark: SparkSession, output_path: str) -> DataFrame:
@@ -277,7 +304,8 @@ class TopWordsWriter:
 
 
 def start_top_words(lines: DataFrame, output_path: str, checkpoint_path: str, k: int = 100,
-                    trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+                    trigger: dict | None = None, name: str | None = None,
+                    state_partitions: int | None = None) -> StreamingQuery:
     """Running ``(rank, word, cnt)`` of the ``k`` most frequent words."""
     counts = stream_tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
     writer = (
@@ -288,7 +316,7 @@ def start_top_words(lines: DataFrame, output_path: str, checkpoint_path: str, k:
     )
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    return _start(writer, counts.sparkSession, state_partitions)
 
 
 def read_top_words(spark: SparkSession, output_path: str) -> DataFrame:
