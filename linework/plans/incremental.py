@@ -66,12 +66,16 @@ def apply_days(
     batch_aggregate: Callable[[DataFrame, Sequence[str]], DataFrame],
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     ts_col: str = "landed",
+    catch_up: bool = False,
 ) -> DataFrame:
     """Apply every UTC landing day of ``lines`` not yet in the store, in date order.
 
     ``batch_aggregate(rows, keys)`` aggregates rows grouped by ``keys`` and its own key;
     it is called once, with the day as the extra key. ``merge`` combines the stored
-    table with one day's aggregate. Returns the current table.
+    table with one day's aggregate and must be associative and commutative (sums,
+    minimums). With ``catch_up`` all pending days are merged in one upsert and written
+    as one snapshot that every one of those days records, so a run that catches up on
+    many days rewrites the stored table once. Returns the current table.
     """
     ledger = applied_days(spark, store)
     done = [] if ledger is None else sorted({r["day"] for r in ledger.select("day").collect()})
@@ -83,12 +87,16 @@ def apply_days(
     batch_aggregate(rows, [DAY]).write.mode("errorifexists").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     pending: list[dt.date] = [r[DAY] for r in staged.select(DAY).distinct().orderBy(DAY).collect()]
-    for day in pending:
-        batch = staged.where(F.col(DAY) == F.lit(day)).drop(DAY)
+    groups = [pending] if catch_up and pending else [[day] for day in pending]
+    for days in groups:
+        batch = staged.where(F.col(DAY).isin(days)).drop(DAY)
+        if len(days) > 1:
+            # Several days at once: merging into an empty table combines their rows per key.
+            batch = merge(batch.limit(0), batch)
         merged = batch if snapshot is None else merge(spark.read.parquet(snapshot), batch)
-        snapshot = append_part(merged, store, "snapshot", f"{day.isoformat()}-{uuid.uuid4().hex}")
-        entry = spark.createDataFrame([(day, snapshot)], "day DATE, snapshot STRING").coalesce(1)
-        append_part(entry, _ledger_path(store), "day", f"{day.isoformat()}-{uuid.uuid4().hex}")
+        snapshot = append_part(merged, store, "snapshot", f"{days[-1].isoformat()}-{uuid.uuid4().hex}")
+        entries = spark.createDataFrame([(day, snapshot) for day in days], "day DATE, snapshot STRING")
+        append_part(entries.coalesce(1), _ledger_path(store), "day", f"{days[-1].isoformat()}-{uuid.uuid4().hex}")
     _remove_own_folder(spark, staged_path)
     if snapshot is None:
         return batch_aggregate(lines.withColumn(DAY, utc_date(ts_col)).limit(0), [DAY]).drop(DAY)
@@ -107,10 +115,12 @@ def keep_min(previous: DataFrame, batch: DataFrame, key: str = "k", value: str =
     return both.groupBy(key).agg(F.min(value).alias(value))
 
 
-def incremental_word_count(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+def incremental_word_count(spark: SparkSession, tables_dir: str, store: str | None = None,
+                           catch_up: bool = False) -> DataFrame:
     """Word counts of the text table kept in a store, merged in one landing day at a time.
 
-    Without ``store`` a fresh store folder is taken below the session's checkpoint folder.
+    Without ``store`` a fresh store folder is taken below the session's checkpoint folder;
+    ``catch_up`` merges all pending days in one upsert.
     """
     store = store or work_path(spark, "word-count-store")
     lines = read_line_table(spark, tables_dir, "text_lines").select("landed", "line")
@@ -118,7 +128,7 @@ def incremental_word_count(spark: SparkSession, tables_dir: str, store: str | No
     def day_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         return word_count(rows.select(*keys, "line"), "line", keys=list(keys))
 
-    return apply_days(spark, lines, store, day_counts, add_counts)
+    return apply_days(spark, lines, store, day_counts, add_counts, catch_up=catch_up)
 
 
 def pair_minimums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -127,8 +137,10 @@ def pair_minimums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return parsed.groupBy(*keys, "k").agg(F.min("v").alias("min_v"))
 
 
-def incremental_group_min(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Per-key minimum of the pair table kept in a store, merged one landing day at a time."""
+def incremental_group_min(spark: SparkSession, tables_dir: str, store: str | None = None,
+                          catch_up: bool = False) -> DataFrame:
+    """Per-key minimum of the pair table kept in a store, merged one landing day at a time;
+    ``catch_up`` merges all pending days in one upsert."""
     store = store or work_path(spark, "group-min-store")
     lines = read_line_table(spark, tables_dir, "pair_lines").select("landed", "line")
-    return apply_days(spark, lines, store, pair_minimums, keep_min)
+    return apply_days(spark, lines, store, pair_minimums, keep_min, catch_up=catch_up)

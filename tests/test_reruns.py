@@ -222,3 +222,25 @@ def test_malformed_line_stops_the_stream(spark, scratch):
     else:
         assert query.exception() is not None
         assert "malformed pair line" in str(query.exception())
+
+
+def test_catch_up_applies_pending_days_in_one_upsert(spark, tables, scratch):
+    store = os.path.join(scratch, "store")
+    lines = read_line_table(spark, tables, "text_lines").select("landed", "line")
+    first_day = lines.select(F.min(F.to_date("landed"))).collect()[0][0]
+
+    def counts(rows, keys):
+        from linework.operators.aggregate import word_count
+
+        return word_count(rows.select(*keys, "line"), "line", keys=list(keys))
+
+    incremental.apply_days(spark, lines.where(F.to_date("landed") <= F.lit(first_day)), store, counts,
+                           incremental.add_counts)
+    final = incremental.apply_days(spark, lines, store, counts, incremental.add_counts, catch_up=True)
+    assert normalized(final.collect()) == normalized(words.word_counts(spark, tables).collect())
+    ledger = incremental.applied_days(spark, store)
+    assert ledger.count() == ledger.select("day").distinct().count() > 2
+    assert ledger.select("snapshot").distinct().count() == 2
+    again = incremental.apply_days(spark, lines, store, counts, incremental.add_counts, catch_up=True)
+    assert normalized(again.collect()) == normalized(final.collect())
+    assert incremental.applied_days(spark, store).count() == ledger.count()
