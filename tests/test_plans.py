@@ -76,3 +76,21 @@ def test_positions_broadcast_only_the_per_partition_offsets(spark, tables):
 def test_distinct_values_count_pairs_before_keys(spark, tables):
     plan = plan_of(pairs.distinct_values(spark, tables))
     assert plan.count("Exchange hashpartitioning") >= 2
+
+
+@pytest.mark.parametrize("query", [pairs.summary_per_key, pairs.min_per_key, pairs.smallest_values,
+                                   numbers.top_values, numbers.max_per_file, words.top_words],
+                         ids=lambda q: q.__name__)
+def test_value_queries_read_only_the_line_column(spark, tables, query):
+    schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan_of(query(spark, tables)))
+    wanted = "struct<src:string,line:string>" if query is numbers.max_per_file else "struct<line:string>"
+    assert schemas and all(s == wanted for s in schemas)
+
+
+def test_landing_queries_read_only_what_they_need(spark, tables):
+    from linework.plans import landing
+
+    assert "ReadSchema: struct<src:string,offset:bigint>" in plan_of(landing.repeated_pair_loads(spark, tables))
+    late = plan_of(landing.late_pair_files(spark, tables))
+    assert "ReadSchema: struct<src:string,landed:timestamp,written:timestamp>" in late
+    assert "PushedFilters: [IsNotNull(written)" in late
