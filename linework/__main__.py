@@ -43,6 +43,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "key-summary": pairs.summary_per_key,
     "top-keys-by-count": pairs.top_keys_by_count,
     "ordered-values-per-key": pairs.ordered_values,
+    "value-runs-per-key": pairs.value_runs_per_key,
     "smallest-values-per-key": pairs.smallest_values,
     "largest-values-per-key": pairs.largest_values,
     "distinct-values-per-key": pairs.distinct_values,

@@ -21,7 +21,7 @@ from linework.operators.approx import approx_distinct, approx_distinct_per_key,
 from linework.operators.dedup import drop_repeated_rows
 from linework.operators.order import secondary_sort, sort_by_key, top_ranked
 from linework.operators.parse import parse_pairs
-from linework.operators.values import largest_values_per_key, ordered_group_values, smallest_values_per_key
+from linework.operators.values import largest_values_per_key, ordered_group_values, smallest_values_per_key, value_runs
 from linework.sources.lines import read_line_table
 from linework.sources.tables import write_table
 
@@ -99,6 +99,12 @@ def ordered_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ordered_group_values(pairs(spark, tables_dir), "k", "v")
 
 
+def value_runs_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(k, v, n)``: how often each value occurs with each key, the row form of the ordered
+    values of a key, for keys too large for one array (order by ``k, v`` to read them in order)."""
+    return value_runs(pairs(spark, tables_dir), "k", "v")
+
+
 def smallest_values(spark: SparkSession, tables_dir: str, limit: int = 5) -> DataFrame:
     """``(k, vs)``: the ``limit`` smallest values of each key, ascending."""
     return smallest_values_per_key(pairs(spark, tables_dir), "k", "v", limit)
@@ -178,6 +184,7 @@ SELECT CAST(row_number() OVER (ORDER BY n DESC, k) AS INTEGER) AS rank, k AS key
        CAST(n AS DOUBLE) / (SELECT sum(n) FROM c) AS share
 FROM c QUALIFY rank <= 100
 """
+VALUE_RUNS_SQL = PAIRS_SQL + "SELECT k, v, count(*) AS n FROM kv GROUP BY k, v"
 ORDERED_VALUES_SQL = PAIRS_SQL + "SELECT k, list(v ORDER BY v) AS vs FROM kv GROUP BY k"
 SMALLEST_VALUES_SQL = PAIRS_SQL + "SELECT k, list(v ORDER BY v)[1:5] AS vs FROM kv GROUP BY k"
 LARGEST_VALUES_SQL = PAIRS_SQL + "SELECT k, list(v ORDER BY v DESC)[1:3] AS vs FROM kv GROUP BY k"

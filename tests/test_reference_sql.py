@@ -31,6 +31,7 @@ CASES = [
     (pairs.summary_per_key, pairs.KEY_SUMMARY_SQL),
     (pairs.top_keys_by_count, pairs.TOP_KEYS_BY_COUNT_SQL),
     (pairs.ordered_values, pairs.ORDERED_VALUES_SQL),
+    (pairs.value_runs_per_key, pairs.VALUE_RUNS_SQL),
     (pairs.smallest_values, pairs.SMALLEST_VALUES_SQL),
     (pairs.largest_values, pairs.LARGEST_VALUES_SQL),
     (pairs.distinct_values, pairs.DISTINCT_VALUES_SQL),
