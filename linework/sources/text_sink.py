@@ -12,6 +12,7 @@ file the DataFrame reads, since Spark deletes the target before reading its inpu
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -24,11 +25,14 @@ OVERWRITE = "overwrite"
 
 
 def _normalize(path: str) -> str:
+    """Comparable form of a path: local paths made absolute, ``file:`` prefixes dropped."""
     p = path
     for prefix in ("file://", "file:"):
         if p.startswith(prefix):
             p = p[len(prefix) :]
             break
+    if "://" not in p:
+        p = os.path.abspath(p)
     return p.rstrip("/") + "/"
 
 
@@ -39,7 +43,10 @@ def paths_overlap(target: str, other: str) -> bool:
 
 
 def guard_overwrite(df: DataFrame, path: str) -> None:
-    """Refuse to overwrite a folder that holds the DataFrame's own input files."""
+    """Refuse to overwrite a folder that holds the DataFrame's own input files.
+
+    Uses the file names Spark lists for the DataFrame (metadata only, no rows).
+    """
     for f in df.inputFiles():
         if paths_overlap(path, f):
             raise ValueError(f"refusing to overwrite {path}: it holds input file {f}")

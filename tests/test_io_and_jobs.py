@@ -214,3 +214,12 @@ def test_job_command_line_with_compression(spark, scratch):
     jobs.int_sort_job(spark, folder, out, compression="gzip")
     assert glob.glob(os.path.join(out, "part-*.gz"))
     assert sorted(int(r["line"]) for r in read_lines(spark, out).collect()) == [1, 2, 3]
+
+
+def test_overlap_check_sees_relative_and_prefixed_paths(scratch, monkeypatch):
+    monkeypatch.chdir(scratch)
+    assert text_sink.paths_overlap("out", os.path.join(scratch, "out", "part-0"))
+    assert text_sink.paths_overlap("file:" + os.path.join(scratch, "in"), "in/sub")
+    assert not text_sink.paths_overlap("out", "outside")
+    assert not text_sink.paths_overlap("hdfs://nn/a/out", "hdfs://nn/a/in")
+    assert text_sink.paths_overlap("hdfs://nn/a", "hdfs://nn/a/in/f")
