@@ -320,3 +320,13 @@ def test_landing_day_is_the_utc_date_in_any_session_time_zone(spark):
         assert with_day(df2).collect()[0]["day"] == dt.date(2026, 3, 3)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_only_narrow_scans_are_spread(spark):
+    from linework.sources.lines import spread_narrow_scan
+
+    slots = spark.sparkContext.defaultParallelism
+    narrow = spark.range(10).coalesce(1)
+    assert spread_narrow_scan(narrow).rdd.getNumPartitions() == slots
+    wide = spark.range(100).repartition(slots * 2)
+    assert spread_narrow_scan(wide) is wide
