@@ -21,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Relative standard error of the distinct-count sketches: 1% keeps estimates well
 # within a 5% bound (five standard errors).
@@ -72,13 +73,21 @@ def approx_frequent_items(df: DataFrame, col: str, min_share: float = 0.003, max
 
 def approx_percentiles(df: DataFrame, col: str, percents: Sequence[int] = tuple(range(101)),
                        accuracy: int = PERCENTILE_ACCURACY, p_name: str = "p", v_name: str = "v_est") -> DataFrame:
-    """For each percent ``p``, a value whose rank is within ``n / accuracy`` of ``p%``.
+    """For each percent ``p``, an input value whose rank is close to ``p%`` of the rows.
 
-    No rows when there are no values.
+    32-bit and smaller integers use a Greenwald-Khanna summary (rank error at most
+    ``n / accuracy``); 64-bit values use a KLL sketch of longs, which returns real input
+    values. No rows when there are no values.
     """
     ps = [int(p) for p in percents]
     fractions = F.array(*[F.lit(p / 100.0) for p in ps])
-    est = df.agg(F.percentile_approx(col, fractions, accuracy).alias("_lw_vs"))
+    if isinstance(df.schema[col].dataType, T.LongType):
+        sketch = df.agg(F.kll_sketch_agg_bigint(col, KLL_K).alias("_lw_kll"), F.count(col).alias("_lw_n"))
+        est = sketch.select(
+            F.when(F.col("_lw_n") > 0, F.kll_sketch_get_quantile_bigint("_lw_kll", fractions)).alias("_lw_vs")
+        )
+    else:
+        est = df.agg(F.percentile_approx(col, fractions, accuracy).alias("_lw_vs"))
     return est.where(F.col("_lw_vs").isNotNull()).select(
         F.explode(F.arrays_zip(F.array(*[F.lit(p) for p in ps]).alias("p"), F.col("_lw_vs").alias("v"))).alias("_lw")
     ).select(F.col("_lw.p").cast("int").alias(p_name), F.col("_lw.v").alias(v_name))

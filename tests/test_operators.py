@@ -330,3 +330,21 @@ def test_only_narrow_scans_are_spread(spark):
     assert spread_narrow_scan(narrow).rdd.getNumPartitions() == slots
     wide = spark.range(100).repartition(slots * 2)
     assert spread_narrow_scan(wide) is wide
+
+
+def test_approx_percentiles_of_64_bit_values_are_input_values(spark):
+    rnd = random.Random(9)
+    vals = [rnd.choice([2**62 + rnd.randint(0, 1000), -(2**63) + rnd.randint(0, 5), 2**63 - 1]) for _ in range(3000)]
+    df = spark.createDataFrame([(v,) for v in vals], "v bigint").repartition(3)
+    s = sorted(vals)
+    n = len(s)
+    got = {r["p"]: r["v_est"] for r in approx_percentiles(df, "v").collect()}
+    assert sorted(got) == list(range(101))
+    for p, v in got.items():
+        assert v in vals
+        target = max(1, math.ceil(p * n / 100))
+        first = s.index(v) + 1
+        last = n - s[::-1].index(v)
+        assert first - 0.01 * n <= target <= last + 0.01 * n
+    empty = spark.createDataFrame([], "v bigint")
+    assert approx_percentiles(empty, "v").count() == 0
