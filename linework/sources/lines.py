@@ -58,14 +58,23 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     return df
 
 
+def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Path of table ``name``: ``<tables_dir>/<name>.parquet`` when present, else the
+    folder ``<tables_dir>/<name>``."""
+    from linework.sources.tables import table_exists
+
+    with_suffix = os.path.join(tables_dir, f"{name}.parquet")
+    return with_suffix if table_exists(spark, with_suffix) else os.path.join(tables_dir, name)
+
+
 def read_line_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The line table ``name`` stored as Parquet in ``tables_dir``."""
-    return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    return spark.read.parquet(table_path(spark, tables_dir, name))
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Any table stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    """Any Parquet table ``name`` in ``tables_dir``."""
+    return spark.read.parquet(table_path(spark, tables_dir, name))
 
 
 def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

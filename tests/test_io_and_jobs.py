@@ -223,3 +223,11 @@ def test_overlap_check_sees_relative_and_prefixed_paths(scratch, monkeypatch):
     assert not text_sink.paths_overlap("out", "outside")
     assert not text_sink.paths_overlap("hdfs://nn/a/out", "hdfs://nn/a/in")
     assert text_sink.paths_overlap("hdfs://nn/a", "hdfs://nn/a/in/f")
+
+
+def test_tables_may_be_plain_folders(spark, tables, scratch):
+    from linework.plans import pairs
+
+    folder = os.path.join(scratch, "tables")
+    spark.read.parquet(os.path.join(tables, "pair_lines.parquet")).write.parquet(os.path.join(folder, "pair_lines"))
+    assert pairs.count_per_key(spark, folder).count() == pairs.count_per_key(spark, tables).count()
