@@ -348,3 +348,12 @@ def test_approx_percentiles_of_64_bit_values_are_input_values(spark):
         assert first - 0.01 * n <= target <= last + 0.01 * n
     empty = spark.createDataFrame([], "v bigint")
     assert approx_percentiles(empty, "v").count() == 0
+
+
+def test_work_folders_live_below_the_session_checkpoint_folder(spark):
+    from linework.session import checkpoint_dir, work_path
+
+    base = checkpoint_dir(spark)
+    assert base == spark.sparkContext.getCheckpointDir()
+    first, second = work_path(spark, "store"), work_path(spark, "store")
+    assert first.startswith(base.rstrip("/") + "/store-") and first != second

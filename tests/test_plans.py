@@ -94,3 +94,9 @@ def test_landing_queries_read_only_what_they_need(spark, tables):
     late = plan_of(landing.late_pair_files(spark, tables))
     assert "ReadSchema: struct<src:string,landed:timestamp,written:timestamp>" in late
     assert "PushedFilters: [IsNotNull(written)" in late
+
+
+def test_plain_top_k_is_a_bounded_top_per_task(spark, tables):
+    plan = plan_of(numbers.largest_values_list(spark, tables))
+    assert "TakeOrderedAndProject(limit=100" in plan
+    assert "Exchange rangepartitioning" not in plan
