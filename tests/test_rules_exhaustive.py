@@ -73,3 +73,23 @@ def test_pair_and_count_fields_match_the_rule(spark):
             assert (r["w"], r["c"]) == (head, tail)
         else:
             assert (r["w"], r["c"]) == (None, None)
+
+
+def test_exact_sum_matches_python_integers(spark):
+    from linework.operators.aggregate import exact_sum
+
+    rnd = random.Random(31)
+    edges = [0, 1, -1, 2**21 - 1, 2**21, -(2**21), 2**42 - 1, 2**42, -(2**42), 2**63 - 1, -(2**63)]
+    rows = []
+    for key in range(40):
+        n = rnd.randint(1, 60)
+        rows += [(key, rnd.choice(edges + [rnd.randint(-(2**63), 2**63 - 1)])) for _ in range(n)]
+    rows += [(99, None)]
+    df = spark.createDataFrame(rows, "k int, v bigint").repartition(5)
+    got = {r["k"]: r["s"] for r in df.groupBy("k").agg(exact_sum("v").alias("s")).collect()}
+    want = {}
+    for k, v in rows:
+        if v is not None:
+            want[k] = want.get(k, 0) + v
+    assert {k: int(v) for k, v in got.items() if v is not None} == want
+    assert got[99] is None
