@@ -79,7 +79,7 @@ def describe() -> list[str]:
     lines = []
     for name, fn in QUERIES.items():
         doc = (fn.__doc__ or "").strip().splitlines()
-        lines.append(f"{name:32s} {doc[0] if doc else ''}")
+        lines.append(f"{name:32s} {doc[0].replace('``', '') if doc else ''}")
     return lines
 
 
