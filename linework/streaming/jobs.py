@@ -292,10 +292,10 @@ class TopWordsWriter:
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         previous = None
-        log = read_log(spark, self.path, before=batch_id)
-        if log is not None:
-            last = log.select(F.max(BATCH)).collect()[0][0]
-            previous = log.where(F.col(BATCH) == last).select("word", "cnt")
+        # Only the latest committed list before this batch is needed.
+        earlier = {n: f for n, f in _committed_batches(spark, self.path).items() if n < batch_id}
+        if earlier:
+            previous = spark.read.parquet(earlier[max(earlier)]).select("word", "cnt")
         candidates = changed.select("word", "cnt")
         if previous is not None:
             candidates = candidates.unionByName(previous).groupBy("word").agg(F.max("cnt").alias("cnt"))
