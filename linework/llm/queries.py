@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.llm import decontaminate, html_text, mixing, token_codes, toxicity, url_filter, vector_search
+from linework.llm import decontaminate, html_text, mixing, ngram_join, token_codes, toxicity, url_filter, vector_search
 from linework.llm.common import read
 from linework.session import work_path
 
@@ -87,3 +87,8 @@ def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """``doc_id, n_shingles, component_id``: documents that share three quarters of their five-word shingles."""
+    return ngram_join.groups(read(spark, tables, "documents")).select("doc_id", "n_shingles", "component_id")
