@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.llm import decontaminate, html_text, mixing, ngram_join, token_codes, toxicity, url_filter, vector_search
+from linework.llm import decontaminate, html_text, language_model, mixing, ngram_join, token_codes, toxicity, url_filter, vector_search
 from linework.llm.common import read
 from linework.session import work_path
 
@@ -92,3 +92,14 @@ def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """``doc_id, n_shingles, component_id``: documents that share three quarters of their five-word shingles."""
     return ngram_join.groups(read(spark, tables, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def text_probabilities(spark: SparkSession, tables: str) -> DataFrame:
+    """Log10 probability of every document, by a model of all but a held-out seventh of them:
+    ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``."""
+    docs = read(spark, tables, "documents")
+    kept_out = held_out(F.col("doc_id"), 7, 2)
+    model, counts = language_model.learn(docs.where(~kept_out))
+    return language_model.score(docs, model, counts).select(
+        "doc_id", kept_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score"
+    )
