@@ -93,3 +93,12 @@ def overlap(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
         options.get("id_col", "doc_id"), "n_words", F.size(places).cast("bigint").alias("n_hit"),
         F.array_sort(F.array_distinct(F.filter("found.item_id", lambda i: i.isNotNull()))).alias("item_ids"),
     )
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
+    """``docs`` without the rows that hold a passage of an item, all columns kept. Takes the options of ``find_items``."""
+    id_col, text_col = options.get("id_col", "doc_id"), options.get("text_col", "text")
+    key = F.xxhash64(id_col, text_col)
+    keyed = docs.select(key.alias("key"), F.col(text_col).alias("text"))
+    hit = find_items(keyed, items, **{**options, "id_col": "key", "text_col": "text"}).where(F.size("found") > 0).select(F.col("key").alias("hit key")).distinct()
+    return docs.join(sent_if_small(stored(hit, "contaminated")), key == F.col("hit key"), "left_anti")

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.llm import decontaminate, html_text, language_model, mixing, ngram_join, token_codes, toxicity, url_filter, vector_search
+from linework.llm import decontaminate, html_text, language_id, language_model, mixing, ngram_join, token_codes, toxicity, url_filter, vector_search
 from linework.llm.common import read
 from linework.session import work_path
 
@@ -103,3 +103,22 @@ def text_probabilities(spark: SparkSession, tables: str) -> DataFrame:
     return language_model.score(docs, model, counts).select(
         "doc_id", kept_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score"
     )
+
+
+def languages(spark: SparkSession, tables: str, examples: int = 20_000) -> DataFrame:
+    """``doc_id, page_id, lang, probability`` of every document and every page.
+
+    Texts are judged by profiles of at most ``examples`` labelled documents, chosen by a
+    hash of their id. A document's source serves as its host; a page adds its declared
+    language and its address. The other table's id is null.
+    """
+    docs, pages = read(spark, tables, "documents"), read(spark, tables, "pages")
+    chosen = docs.where("lang is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples).distinct()
+    profiles = language_id.learn(docs.join(F.broadcast(chosen), "doc_id"))  # ``examples`` ids at most
+    none = F.lit(None).cast("string")
+    declared = F.regexp_extract("html", r"(?i)<html[^>]*\blang\s*=\s*[\"']?([a-z]+)", 1)
+    pages = html_text.extract(pages.select("page_id", "url", "html", declared.alias("declared")), keep=("page_id", "url", "declared"))
+    rows = docs.select("doc_id", F.lit(None).cast("bigint").alias("page_id"), "text", none.alias("declared"), F.col("source").alias("host")).unionByName(
+        pages.select(F.lit(None).cast("bigint").alias("doc_id"), "page_id", "text", "declared", url_filter.host(F.col("url")).alias("host"))
+    )
+    return language_id.identify(rows, profiles, ("doc_id", "page_id"))
