@@ -7,8 +7,8 @@ tasks in blocks, and sizes keep the product small:
 * Two sets can only be similar enough if they share one of their first n-grams in a
   common order. Only those enter the product. The order puts n-grams that many documents
   share last, so frequent passages rarely count as first.
-* Sizes too far apart, or too few shared first n-grams for what may still follow, rule
-  a pair out before its texts are compared.
+* Sizes too far apart, or too few first n-grams for what two sets of such sizes must
+  share there, rule a pair out before it is formed.
 * Equal sets are one row. In each column all rows are first paired with a single one;
   those pairs are compared and joined to groups. After a few such turns only rows of
   different groups are left to pair. A group of a million near copies thus costs some
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linework.llm.common import arrow_schema, per_batch, record_batch, sent_if_small, stored, texts
@@ -160,24 +160,26 @@ def _links(rows: DataFrame, sets: DataFrame, frequent: np.ndarray, counts: np.nd
                 yield record_batch(dict(zip(target.names, held.T, strict=True)), target)
 
     dealt = per_batch(rows.select("text"), firsts, entries).repartition("gram").sortWithinPartitions("gram", "name")
-    columns = stored(dealt.mapInArrow(shared, entries).distinct(), "columns")
+    # ``reach`` counts a set's columns from its most frequent one. Sets that are similar enough share
+    # ``least_shared`` columns here, so the rarest of these has at least that reach in both.
+    held_by = F.count(F.lit(1)).over(Window.partitionBy("gram"))
+    reach = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("held_by"), "gram"))
+    columns = stored(dealt.mapInArrow(shared, entries).distinct().withColumn("held_by", held_by).withColumn("reach", reach).drop("held_by"), "columns")
+
+    def may_match(x: str, y: str) -> Column:
+        """Whether a column can be the rarest one that two similar sets share."""
+        a, b = F.col(f"{x}size"), F.col(f"{y}size")
+        least_shared = F.ceil(percent * (a + b) / (100 + percent) - 1e-6) - F.ceil(percent * F.greatest(a, b) / 100 - 1e-6) + 1
+        return (F.least(a, b) * 100 >= F.greatest(a, b) * percent) & (F.least(f"{x}reach", f"{y}reach") >= least_shared)
 
-    def possible(pairs: DataFrame) -> DataFrame:
-        """Pairs ``a, size_a, b, size_b`` (a row for each shared first n-gram) that may share enough."""
-        counted = pairs.groupBy("a", "size_a", "b", "size_b").agg(F.count(F.lit(1)).alias("n"))
-        after = lambda size: F.ceil(size * percent / 100) - 1
-        most = F.col("n") + F.greatest(after(F.col("size_a")), after(F.col("size_b")))
-        return counted.where(most * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b"))).select("a", "b")
-
-    near = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
     column = Window.partitionBy("gram")
     tried = links = None
     for turn in range(PIVOT_TURNS):
         # Pair every row of a column with one row of its largest group; after the first turn that row differs between columns.
         left = columns.withColumns({"group": F.col("name"), "members": F.lit(1)}) if links is None else _between_groups(columns, links)
         choice = F.pmod("gram", F.lit(PIVOTS if turn else 1))
-        pivot = F.max(F.struct("members", F.xxhash64("name", choice, F.lit(turn)).alias("draw"), "name", "size", "group")).over(column)
-        paired = left.select(pivot.alias("p"), "name", "size", "group").where((F.col("p.group") != F.col("group")) & near(F.col("p.size"), F.col("size")))
+        pivot = F.max(F.struct("members", F.xxhash64("name", choice, F.lit(turn)).alias("draw"), "name", "size", "reach", "group")).over(column)
+        paired = left.select(pivot.alias("p"), "name", "size", "reach", "group").where((F.col("p.group") != F.col("group")) & may_match("p.", ""))
         pairs = paired.select(F.least("p.name", "name").alias("a"), F.greatest("p.name", "name").alias("b")).distinct()
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
         found = _similar(rows, sets, pairs, n, percent)
@@ -186,10 +188,8 @@ def _links(rows: DataFrame, sets: DataFrame, frequent: np.ndarray, counts: np.nd
     left = stored(_between_groups(columns, links), "columns")
     x, y = left.alias("x"), left.alias("y")
     apart = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.name") < F.col("y.name")) & (F.col("x.group") != F.col("y.group"))
-    rest = x.join(y, apart & near(F.col("x.size"), F.col("y.size"))).select(
-        F.col("x.name").alias("a"), F.col("x.size").alias("size_a"), F.col("y.name").alias("b"), F.col("y.size").alias("size_b")
-    )
-    rest = stored(possible(rest).join(tried, ["a", "b"], "left_anti"), "pairs")
+    rest = x.join(y, apart & may_match("x.", "y.")).select(F.col("x.name").alias("a"), F.col("y.name").alias("b")).distinct()
+    rest = stored(rest.join(tried, ["a", "b"], "left_anti"), "pairs")
     return links.union(_similar(rows, sets, rest, n, percent))
 
 
@@ -199,7 +199,7 @@ def _between_groups(columns: DataFrame, links: DataFrame) -> DataFrame:
     members = labels.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
     labels = stored(labels.join(members, "component"), "labels")
     grouped = columns.join(labels, columns["name"] == labels["node"], "left").select(
-        "gram", "name", "size", F.coalesce("component", "name").alias("group"), F.coalesce("members", F.lit(1)).alias("members")
+        "gram", "name", "size", "reach", F.coalesce("component", "name").alias("group"), F.coalesce("members", F.lit(1)).alias("members")
     )
     ends = grouped.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high"))
     return grouped.join(ends.where("low <> high").select("gram"), "gram", "left_semi")
