@@ -104,6 +104,8 @@ def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
 
 def main_text(html: str, sigma: float = 1.5) -> str:
     """The article's blocks joined by empty lines; empty if there is none."""
+    if re.match(r"</?[a-zA-Z!]", html[(cut := html.rfind("<")) :]) and ">" not in html[cut:]:
+        html = html[:cut]  # the page broke off inside a tag
     parser = Lines()
     parser.feed(html)
     parser.close()
