@@ -22,34 +22,9 @@ def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-# Exact sums split each 64-bit value into three 21-bit parts, v = a*2^42 + b*2^21 + c with
-# b, c in [0, 2^21) and a in [-2^21, 2^21), and add each part as a 64-bit integer. The
-# part sums stay exact up to 2^42 rows per group and are combined once per group as
-# DECIMAL(38,0); adding DECIMAL(38,0) row by row costs about twice as much.
-PART_BITS = 21
-PART_MASK = (1 << PART_BITS) - 1
-
-
 def exact_sum(col: str | Column) -> Column:
-    """Sum of integers that never wraps, as DECIMAL(38,0); NULL without values.
-
-    A part sum that would overflow (more than 2^42 rows in one group) fails the query
-    instead of returning a wrong total.
-    """
-    v = (F.col(col) if isinstance(col, str) else col).cast("bigint")
-    parts = [
-        F.shiftright(v, 2 * PART_BITS),
-        F.shiftright(v, PART_BITS).bitwiseAND(F.lit(PART_MASK)),
-        v.bitwiseAND(F.lit(PART_MASK)),
-    ]
-    high, middle, low = [F.try_sum(p).cast(EXACT_SUM) for p in parts]
-    total = high * F.lit(1 << (2 * PART_BITS)).cast(EXACT_SUM) + middle * F.lit(1 << PART_BITS).cast(EXACT_SUM) + low
-    overflow = high.isNull() | middle.isNull() | low.isNull()
-    return (
-        F.when(F.count(v) == 0, F.lit(None).cast(EXACT_SUM))
-        .when(overflow, F.raise_error(F.lit("exact sum: more than 2^42 rows in one group")).cast(EXACT_SUM))
-        .otherwise(total.cast(EXACT_SUM))
-    )
+    """Sum of 64-bit integers that never wraps, as DECIMAL(38,0); NULL without values."""
+    return F.sum((F.col(col) if isinstance(col, str) else col).cast(EXACT_SUM)).cast(EXACT_SUM)
 
 
 def count_words(tokens: DataFrame, keys: Sequence[str] = (), word_col: str = "word") -> DataFrame:

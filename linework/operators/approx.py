@@ -17,6 +17,7 @@ the shuffle, so memory stays bounded whatever the data size or skew:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -51,18 +52,21 @@ def approx_distinct_per_key(df: DataFrame, key: str, value: str, name: str = "n_
     return df.groupBy(key).agg(F.hll_sketch_estimate(sketch).cast("bigint").alias(name))
 
 
-def approx_frequent_items(df: DataFrame, col: str, min_share: float = 0.003, max_items: int = 1000,
+def approx_frequent_items(df: DataFrame, col: str, min_share: float = 0.003,
                           tracked: int = 20000, item_name: str = "word", count_name: str = "cnt_est") -> DataFrame:
     """Items whose estimated count is at least ``min_share`` of all rows, with estimates.
 
     One pass: the frequent-items sketch tracks ``tracked`` items and estimates each
     count within about ``3.5 / tracked`` of the total. With the defaults an item of
     share 0.5% or more is always reported, one below 0.1% never is, and every estimate
-    is within 0.1% of the total. ``max_items`` bounds the report; it must exceed
-    ``1 / min_share``.
+    is within 0.1% of the total. ``min_share`` must exceed the error of an estimate.
     """
+    if min_share * tracked <= 3.5:
+        raise ValueError(f"{tracked} tracked items can't tell a share of {min_share}")
+    # So many items can reach the share, each estimate being too high by the error at most.
+    max_items = min(tracked, math.ceil(1 / (min_share - 3.5 / tracked)))
     sketch = df.agg(
-        F.expr(f"approx_top_k(`{col}`, {int(max_items)}, {int(tracked)})").alias("_lw_top"),
+        F.expr(f"approx_top_k(`{col}`, {max_items}, {int(tracked)})").alias("_lw_top"),
         F.count(F.lit(1)).alias("_lw_n"),
     )
     items = sketch.select("_lw_n", F.explode("_lw_top").alias("_lw_it"))

@@ -92,13 +92,15 @@ def file_status(inbox: DataFrame) -> DataFrame:
 def accepted_places(inbox: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     """Places of accepted files of the given kinds: ``src, offset, kind, line``.
 
-    The accepted files are found by an aggregation per file and joined back on
-    ``src``; adaptive execution broadcasts that per-file table when its measured size
+    A file is accepted when none of its rows is malformed, so the files are found before
+    rows meet in their places, and joined back on ``src``; adaptive execution broadcasts that per-file table when its measured size
     is small and splits a very large file's rows across tasks otherwise.
     """
-    places = check_lines(inbox.where(line_kind("src").isin(list(kinds))))
-    good_files = places.groupBy("src").agg(F.max("bad").alias("_lw_any_bad")).where(~F.col("_lw_any_bad"))
-    return places.join(good_files.select("src"), "src", "left_semi").select("src", "offset", "kind", "line")
+    rows = inbox.where(line_kind("src").isin(list(kinds))).select("src", "offset", "line")
+    bad = ~line_is_valid(line_kind("src"), F.col("line"))
+    good_files = rows.groupBy("src").agg(F.max(bad).alias("_lw_any_bad")).where(~F.col("_lw_any_bad"))
+    good_rows = rows.join(good_files.select("src"), "src", "left_semi")
+    return check_lines(good_rows).select("src", "offset", "kind", "line")
 
 
 def accepted_pairs(inbox: DataFrame) -> DataFrame:

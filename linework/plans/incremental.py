@@ -1,15 +1,14 @@
-"""Stored aggregate tables kept up to date one landing day at a time.
-
-A store folder holds one snapshot folder per applied day and a ledger of the applied
-days. A run reads its input once: the rows of every day not yet applied are aggregated
-per day and key in one pass and written as a small staged table in the store. Each of
-those days is then applied in date order: its slice of the staged table is merged into
-the latest snapshot by one aggregation over both on the key, the result is written as a new
-snapshot, and only then is the day recorded in the ledger. A day already in the ledger
-is skipped, so rerunning changes nothing, and a run that stops half-way leaves the
-ledger pointing at the last complete snapshot. Snapshots and ledger entries are new
-committed folders; nothing in the store is overwritten. The staged table, made by the
-run under a fresh name, is removed once its days are applied.
+"""Stored aggregate tables kept up to date as landing days arrive.
+
+A store folder holds snapshots of the table and a ledger of the applied days. A run
+reads its input once: the rows of every day not yet applied are aggregated per day and
+key, merged into the latest snapshot by one aggregation over both, and written as one
+new snapshot. Only then are the days recorded in the ledger, each with that snapshot and
+its number, which rises from run to run. The snapshot with the highest number is the
+current table, so days may be applied in any order. A day already in the ledger is
+skipped, so rerunning changes nothing, and a run that stops half-way leaves the ledger
+pointing at the last complete snapshot. Nothing in the store is overwritten or removed;
+snapshots that the ledger no longer ends with can go whenever no reader uses them.
 """
 
 from __future__ import annotations
@@ -36,29 +35,22 @@ def _ledger_path(store: str) -> str:
 
 
 def applied_days(spark: SparkSession, store: str) -> DataFrame | None:
-    """``(day, snapshot)`` of every applied day, or None for a new store."""
+    """``(day, snapshot, number)`` of every applied day, or None for a new store."""
     return read_parts(spark, _ledger_path(store), "day")
 
 
-def _latest_snapshot(ledger: DataFrame | None) -> str | None:
-    if ledger is None:
-        return None
-    last = ledger.orderBy(F.col("day").desc()).select("snapshot").limit(1).collect()
-    return last[0]["snapshot"] if last else None
+def _latest(ledger: DataFrame | None) -> tuple[str | None, int]:
+    """The snapshot written last and its number."""
+    last = ledger.orderBy(F.desc("number")).select("snapshot", "number").first() if ledger is not None else None
+    return (last["snapshot"], last["number"]) if last else (None, 0)
 
 
 def current_table(spark: SparkSession, store: str) -> DataFrame | None:
     """The latest complete snapshot of the store, or None before the first day."""
-    snapshot = _latest_snapshot(applied_days(spark, store))
+    snapshot = _latest(applied_days(spark, store))[0]
     return spark.read.parquet(snapshot) if snapshot else None
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete the staged table this run created under a fresh unique name."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
-
-
 def apply_days(
     spark: SparkSession,
     lines: DataFrame,
@@ -66,41 +58,30 @@ def apply_days(
     batch_aggregate: Callable[[DataFrame, Sequence[str]], DataFrame],
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     ts_col: str = "landed",
-    catch_up: bool = False,
 ) -> DataFrame:
-    """Apply every UTC landing day of ``lines`` not yet in the store, in date order.
+    """Apply every UTC landing day of ``lines`` not yet in the store. Returns the current table.
 
     ``batch_aggregate(rows, keys)`` aggregates rows grouped by ``keys`` and its own key;
-    it is called once, with the day as the extra key. ``merge`` combines the stored
-    table with one day's aggregate and must be associative and commutative (sums,
-    minimums). With ``catch_up`` all pending days are merged in one upsert and written
-    as one snapshot that every one of those days records, so a run that catches up on
-    many days rewrites the stored table once. Returns the current table.
+    it is called with the day as the extra key. ``merge`` combines two tables and must be
+    associative and commutative (sums, minimums). All pending days together rewrite the
+    stored table once.
     """
     ledger = applied_days(spark, store)
-    done = [] if ledger is None else sorted({r["day"] for r in ledger.select("day").collect()})
-    snapshot = _latest_snapshot(ledger)
+    snapshot, number = _latest(ledger)
     rows = lines.withColumn(DAY, utc_date(ts_col)).where(F.col(DAY).isNotNull())
-    if done:
-        rows = rows.where(~F.col(DAY).isin(done))
-    staged_path = f"{store.rstrip('/')}/staged-{uuid.uuid4().hex}"
-    batch_aggregate(rows, [DAY]).write.mode("errorifexists").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+    if ledger is not None:
+        # A row per day: never more than the days since the first landing.
+        rows = rows.join(F.broadcast(ledger.select(F.col("day").alias(DAY)).distinct()), DAY, "left_anti")
+    name = uuid.uuid4().hex
+    staged = spark.read.parquet(append_part(batch_aggregate(rows, [DAY]), store, "staged", name))
     pending: list[dt.date] = [r[DAY] for r in staged.select(DAY).distinct().orderBy(DAY).collect()]
-    groups = [pending] if catch_up and pending else [[day] for day in pending]
-    for days in groups:
-        batch = staged.where(F.col(DAY).isin(days)).drop(DAY)
-        if len(days) > 1:
-            # Several days at once: merging into an empty table combines their rows per key.
-            batch = merge(batch.limit(0), batch)
-        merged = batch if snapshot is None else merge(spark.read.parquet(snapshot), batch)
-        snapshot = append_part(merged, store, "snapshot", f"{days[-1].isoformat()}-{uuid.uuid4().hex}")
-        entries = spark.createDataFrame([(day, snapshot) for day in days], "day DATE, snapshot STRING")
-        append_part(entries.coalesce(1), _ledger_path(store), "day", f"{days[-1].isoformat()}-{uuid.uuid4().hex}")
-    _remove_own_folder(spark, staged_path)
-    if snapshot is None:
-        return batch_aggregate(lines.withColumn(DAY, utc_date(ts_col)).limit(0), [DAY]).drop(DAY)
-    return spark.read.parquet(snapshot)
+    if pending:
+        batch = staged.drop(DAY)
+        merged = merge(batch.limit(0) if snapshot is None else spark.read.parquet(snapshot), batch)
+        snapshot = append_part(merged, store, "snapshot", f"{number + 1:012d}-{name}")
+        entries = spark.createDataFrame([(day, snapshot, number + 1) for day in pending], "day DATE, snapshot STRING, number BIGINT")
+        append_part(entries.coalesce(1), _ledger_path(store), "day", f"{number + 1:012d}-{name}")
+    return staged.drop(DAY) if snapshot is None else spark.read.parquet(snapshot)
 
 
 def add_counts(previous: DataFrame, batch: DataFrame, key: str = "word", value: str = "cnt") -> DataFrame:
@@ -115,12 +96,10 @@ def keep_min(previous: DataFrame, batch: DataFrame, key: str = "k", value: str =
     return both.groupBy(key).agg(F.min(value).alias(value))
 
 
-def incremental_word_count(spark: SparkSession, tables_dir: str, store: str | None = None,
-                           catch_up: bool = False) -> DataFrame:
-    """Word counts of the text table kept in a store, merged in one landing day at a time.
+def incremental_word_count(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Word counts of the text table kept in a store, brought up to date with all new landing days.
 
-    Without ``store`` a fresh store folder is taken below the session's checkpoint folder;
-    ``catch_up`` merges all pending days in one upsert.
+    Without ``store`` a fresh store folder is taken below the session's checkpoint folder.
     """
     store = store or work_path(spark, "word-count-store")
     lines = read_line_table(spark, tables_dir, "text_lines").select("landed", "line")
@@ -128,7 +107,7 @@ def incremental_word_count(spark: SparkSession, tables_dir: str, store: str | No
     def day_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         return word_count(rows.select(*keys, "line"), "line", keys=list(keys))
 
-    return apply_days(spark, lines, store, day_counts, add_counts, catch_up=catch_up)
+    return apply_days(spark, lines, store, day_counts, add_counts)
 
 
 def pair_minimums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -137,10 +116,8 @@ def pair_minimums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return parsed.groupBy(*keys, "k").agg(F.min("v").alias("min_v"))
 
 
-def incremental_group_min(spark: SparkSession, tables_dir: str, store: str | None = None,
-                          catch_up: bool = False) -> DataFrame:
-    """Per-key minimum of the pair table kept in a store, merged one landing day at a time;
-    ``catch_up`` merges all pending days in one upsert."""
+def incremental_group_min(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Per-key minimum of the pair table kept in a store, brought up to date with all new landing days."""
     store = store or work_path(spark, "group-min-store")
     lines = read_line_table(spark, tables_dir, "pair_lines").select("landed", "line")
-    return apply_days(spark, lines, store, pair_minimums, keep_min, catch_up=catch_up)
+    return apply_days(spark, lines, store, pair_minimums, keep_min)

@@ -30,12 +30,12 @@ from linework.operators.aggregate import global_max, group_min, merge_counts, wo
 from linework.operators.order import secondary_sort, sort_by_key, sort_values
 from linework.operators.parse import parse_counts, parse_ints, parse_longs, parse_pairs
 from linework.sources.lines import read_lines
-from linework.sources.text_sink import ERROR_IF_EXISTS, OVERWRITE, paths_overlap, write_keys, write_pairs
+from linework.sources.text_sink import ERROR_IF_EXISTS, OVERWRITE, paths_overlap, qualified, write_keys, write_pairs
 
 
-def _refuse_overlap(inputs: Sequence[str], output: str) -> None:
+def _refuse_overlap(spark: SparkSession, inputs: Sequence[str], output: str) -> None:
     for p in inputs:
-        if paths_overlap(output, p):
+        if paths_overlap(qualified(spark, output), qualified(spark, p)):
             raise ValueError(f"output folder {output} overlaps input folder {p}")
 
 
@@ -51,7 +51,7 @@ def word_count_job(spark: SparkSession, input_path: str, output_path: str, singl
 def key_sort_job(spark: SparkSession, input_path: str, output_path: str, single_file: bool = False,
                  compression: str | None = None) -> DataFrame:
     """Write every pair as ``k TAB v`` ascending by ``k``, replacing the previous output."""
-    _refuse_overlap([input_path], output_path)
+    _refuse_overlap(spark, [input_path], output_path)
     out = sort_by_key(parse_pairs(read_lines(spark, input_path)), "k")
     write_pairs(out, output_path, "k", "v", mode=OVERWRITE, single_file=single_file,
                 compression=compression)
@@ -61,7 +61,7 @@ def key_sort_job(spark: SparkSession, input_path: str, output_path: str, single_
 def two_column_sort_job(spark: SparkSession, input_path: str, output_path: str, single_file: bool = False,
                         distinct: bool = True, compression: str | None = None) -> DataFrame:
     """Write the pairs ascending by ``k`` then ``v``; repeated pairs once unless ``distinct=False``."""
-    _refuse_overlap([input_path], output_path)
+    _refuse_overlap(spark, [input_path], output_path)
     out = secondary_sort(parse_pairs(read_lines(spark, input_path)), ["k", "v"], distinct=distinct)
     write_pairs(out, output_path, "k", "v", mode=OVERWRITE, single_file=single_file,
                 compression=compression)
@@ -78,7 +78,7 @@ def two_column_sort_all_job(spark: SparkSession, input_path: str, output_path: s
 def group_min_job(spark: SparkSession, input_path: str, output_path: str, single_file: bool = False,
                   compression: str | None = None) -> DataFrame:
     """Write ``k TAB min_v`` for each key, ascending by key."""
-    _refuse_overlap([input_path], output_path)
+    _refuse_overlap(spark, [input_path], output_path)
     out = group_min(parse_pairs(read_lines(spark, input_path)), "k", "v").orderBy("k")
     write_pairs(out, output_path, "k", "min_v", mode=OVERWRITE, single_file=single_file,
                 compression=compression)
@@ -88,7 +88,7 @@ def group_min_job(spark: SparkSession, input_path: str, output_path: str, single
 def global_max_job(spark: SparkSession, input_path: str, output_path: str,
                    compression: str | None = None) -> DataFrame:
     """Write the largest 64-bit value as one line; without input lines, no line."""
-    _refuse_overlap([input_path], output_path)
+    _refuse_overlap(spark, [input_path], output_path)
     out = global_max(parse_longs(read_lines(spark, input_path)), "v")
     write_keys(out.where("max_v IS NOT NULL"), output_path, "max_v", mode=OVERWRITE, single_file=True,
                compression=compression)
@@ -114,7 +114,7 @@ def int_sort_desc_job(spark: SparkSession, input_path: str, output_path: str, si
 def merge_word_counts_job(spark: SparkSession, input_paths: Sequence[str], output_path: str,
                           single_file: bool = False, compression: str | None = None) -> DataFrame:
     """Merge partial ``word TAB count`` files into one total per word, ascending by word."""
-    _refuse_overlap(list(input_paths), output_path)
+    _refuse_overlap(spark, list(input_paths), output_path)
     out = merge_counts(parse_counts(read_lines(spark, list(input_paths)))).orderBy("word")
     write_pairs(out, output_path, "word", "cnt", mode=ERROR_IF_EXISTS, single_file=single_file,
                 compression=compression)

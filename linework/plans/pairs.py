@@ -192,5 +192,3 @@ DISTINCT_VALUES_SQL = PAIRS_SQL + "SELECT k, count(DISTINCT v) AS n_distinct FRO
 DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM pair_lines"
 WRITTEN_PAIRS_SQL = PAIRS_SQL + "SELECT concat(k, chr(9), v) AS line FROM kv"
 WRITTEN_VALUES_SQL = PAIRS_SQL + "SELECT CAST(v AS VARCHAR) AS line FROM kv"
-OVERWRITTEN_PAIRS_SQL = PAIRS_SQL + "SELECT concat(k, chr(9), v) AS line FROM kv WHERE k < 5"
-KEPT_PAIRS_SQL = PAIRS_SQL + "SELECT concat(k, chr(9), v) AS line FROM kv WHERE k < 3"

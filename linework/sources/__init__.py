@@ -14,7 +14,6 @@ from linework.sources.tables import (
     committed_parts,
     read_loaded,
     read_parts,
-    read_table_or_none,
     table_exists,
     write_table,
 )
@@ -40,7 +39,6 @@ __all__ = [
     "read_loaded",
     "read_parts",
     "read_table",
-    "read_table_or_none",
     "read_text_stream",
     "table_exists",
     "write_error_if_exists",

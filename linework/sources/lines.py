@@ -44,20 +44,6 @@ def read_lines(spark: SparkSession, paths: str | Iterable[str], with_source: boo
     return df.select(F.col("value").alias("line"))
 
 
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session has task slots.
-
-    Meant for tables of large rows (whole documents), where each row fans out into many
-    lines and tokens: a small such table stored as one Parquet row group is otherwise
-    split and counted by a single task. A large input already yields at least as many
-    partitions as slots and is returned unchanged, so no shuffle is added at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     """Path of table ``name``: ``<tables_dir>/<name>.parquet`` when present, else the
     folder ``<tables_dir>/<name>``."""

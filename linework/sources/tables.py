@@ -11,7 +11,6 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -21,15 +20,6 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm_path))
 
 
-def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    if not table_exists(spark, path):
-        return None
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as a Parquet table."""
     writer = df.write.mode(mode)

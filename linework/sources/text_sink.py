@@ -12,10 +12,9 @@ file the DataFrame reads, since Spark deletes the target before reading its inpu
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.session import checkpoint_dir
@@ -24,32 +23,31 @@ ERROR_IF_EXISTS = "errorifexists"
 OVERWRITE = "overwrite"
 
 
-def _normalize(path: str) -> str:
-    """Comparable form of a path: local paths made absolute, ``file:`` prefixes dropped."""
-    p = path
-    for prefix in ("file://", "file:"):
-        if p.startswith(prefix):
-            p = p[len(prefix) :]
-            break
-    if "://" not in p:
-        p = os.path.abspath(p)
-    return p.rstrip("/") + "/"
+def qualified(spark: SparkSession, path: str, encoded: bool = False) -> str:
+    """``path`` with its file system and in full, as Hadoop names it; ``encoded`` for names that Spark lists."""
+    jvm = spark._jvm
+    place = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path)) if encoded else jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toString().rstrip("/")
 
 
 def paths_overlap(target: str, other: str) -> bool:
-    """True when ``other`` is ``target`` or lies below it, or the reverse."""
-    a, b = _normalize(target), _normalize(other)
+    """True when ``other`` is ``target`` or lies below it, or the reverse; both are qualified paths."""
+    a, b = target + "/", other + "/"
     return a.startswith(b) or b.startswith(a)
 
 
 def guard_overwrite(df: DataFrame, path: str) -> None:
     """Refuse to overwrite a folder that holds the DataFrame's own input files.
 
-    Uses the file names Spark lists for the DataFrame (metadata only, no rows).
+    Uses the file names Spark lists for the DataFrame (metadata only, no rows), once for
+    each folder.
     """
-    for f in df.inputFiles():
-        if paths_overlap(path, f):
-            raise ValueError(f"refusing to overwrite {path}: it holds input file {f}")
+    spark = df.sparkSession
+    target = qualified(spark, path)
+    for name in {f.rsplit("/", 1)[0]: f for f in df.inputFiles()}.values():
+        file = qualified(spark, name, encoded=True)
+        if paths_overlap(target, file):
+            raise ValueError(f"refusing to overwrite {path}: it holds input file {file}")
 
 
 def _field(c: Column | str) -> Column:

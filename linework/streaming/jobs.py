@@ -37,11 +37,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linework.functions.tokens import space_tokens
-from linework.operators.aggregate import exact_sum
+from linework.operators.aggregate import exact_sum, key_summary
 from linework.operators.inbox import line_is_valid, line_kind
 from linework.operators.order import by_frequency, top_ranked
 from linework.operators.parse import parse_counts, parse_longs, parse_pairs
-from linework.sources.tables import append_part, committed_parts
+from linework.sources.tables import append_part, committed_parts, read_parts
+from linework.sources.text_sink import qualified
 
 BATCH = "batch_id"
 BATCH_PREFIX = "batch"
@@ -62,10 +63,12 @@ def _committed_batches(spark: SparkSession, path: str, batch_id: int | None = No
 def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows, with their ``batch_id``, to a new folder, once.
 
-    A batch that already has a committed folder (written before a restart) is left
-    alone. An unfinished earlier attempt is never read, so it needs no cleanup.
+    A batch that already has a committed folder (written before a restart) runs again
+    without being written. An unfinished earlier attempt is never read, so it needs no cleanup.
     """
     if _committed_batches(batch.sparkSession, path, batch_id):
+        # Spark needs the batch to run, as that also commits its state.
+        batch.write.format("noop").mode("overwrite").save()
         return
     rows = batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
     append_part(rows, path, BATCH_PREFIX, f"{batch_id:012d}-{uuid.uuid4().hex[:12]}")
@@ -144,6 +147,20 @@ def compact_change_log(spark: SparkSession, path: str, keys: Sequence[str]) -> s
     return append_part(current, path, SNAPSHOT_PREFIX, f"{last:012d}-{uuid.uuid4().hex[:12]}")
 
 
+def claim_output(spark: SparkSession, path: str, checkpoint: str) -> None:
+    """Record which checkpoint writes to ``path``; refuse another one.
+
+    Batches are numbered by their checkpoint, so a second one would take its new batches
+    for written ones.
+    """
+    owner = qualified(spark, checkpoint)
+    found = read_parts(spark, path, "owner")
+    if found is None:
+        append_part(spark.createDataFrame([(owner,)], "checkpoint STRING"), path, "owner")
+    elif (known := found.first()["checkpoint"]) != owner:
+        raise ValueError(f"{path} is written by the stream with checkpoint {known}; start that one, or choose a new output folder")
+
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -169,6 +186,7 @@ def _start(writer, spark: SparkSession, state_partitions: int | None, path: str
 
 def _start_update(agg: DataFrame, output_path: str, checkpoint_path: str, trigger: dict | None,
                   name: str | None, state_partitions: int | None = None) -> StreamingQuery:
+    claim_output(agg.sparkSession, output_path, checkpoint_path)
     writer = (
         agg.writeStream.outputMode("update")
         .foreachBatch(ChangeLogWriter(output_path))
@@ -241,6 +259,16 @@ def read_sum_by_key(spark: SparkSession, output_path: str) -> DataFrame:
     return read_change_log(spark, output_path, ["k"])
 
 
+def start_key_summary(lines: DataFrame, output_path: str, checkpoint_path: str, trigger: dict | None = None,
+                      name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """Running ``(k, n, min_v, max_v, sum_v)``; a malformed pair line stops the stream with an error."""
+    return _start_update(key_summary(parse_pairs(lines), "k", "v"), output_path, checkpoint_path, trigger, name, state_partitions)
+
+
+def read_key_summary(spark: SparkSession, output_path: str) -> DataFrame:
+    return read_change_log(spark, output_path, ["k"])
+
+
 def start_merge_word_counts(lines: DataFrame, output_path: str, checkpoint_path: str,
                             trigger: dict | None = None, name: str | None = None,
                             state_partitions: int | None = None) -> StreamingQuery:
@@ -292,10 +320,10 @@ class TopWordsWriter:
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         previous = None
-        # Only the latest committed list before this batch is needed.
-        earlier = {n: f for n, f in _committed_batches(spark, self.path).items() if n < batch_id}
-        if earlier:
-            previous = spark.read.parquet(earlier[max(earlier)]).select("word", "cnt")
+        if earlier := _committed_batches(spark, self.path, batch_id - 1):
+            previous = spark.read.parquet(earlier[batch_id - 1]).select("word", "cnt")
+        elif batch_id:
+            raise FileNotFoundError(f"the top words of batch {batch_id - 1} are missing in {self.path}")
         candidates = changed.select("word", "cnt")
         if previous is not None:
             candidates = candidates.unionByName(previous).groupBy("word").agg(F.max("cnt").alias("cnt"))
@@ -308,6 +336,7 @@ def start_top_words(lines: DataFrame, output_path: str, checkpoint_path: str, k:
                     state_partitions: int | None = None) -> StreamingQuery:
     """Running ``(rank, word, cnt)`` of the ``k`` most frequent words."""
     counts = stream_tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+    claim_output(counts.sparkSession, output_path, checkpoint_path)
     writer = (
         counts.writeStream.outputMode("update")
         .foreachBatch(TopWordsWriter(output_path, k))

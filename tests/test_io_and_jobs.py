@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
+from linework.operators.parse import parse_pairs
 from linework.plans import jobs
 from linework.sources import text_sink
 from linework.sources.lines import read_lines
@@ -216,13 +217,26 @@ def test_job_command_line_with_compression(spark, scratch):
     assert sorted(int(r["line"]) for r in read_lines(spark, out).collect()) == [1, 2, 3]
 
 
-def test_overlap_check_sees_relative_and_prefixed_paths(scratch, monkeypatch):
-    monkeypatch.chdir(scratch)
-    assert text_sink.paths_overlap("out", os.path.join(scratch, "out", "part-0"))
-    assert text_sink.paths_overlap("file:" + os.path.join(scratch, "in"), "in/sub")
-    assert not text_sink.paths_overlap("out", "outside")
-    assert not text_sink.paths_overlap("hdfs://nn/a/out", "hdfs://nn/a/in")
-    assert text_sink.paths_overlap("hdfs://nn/a", "hdfs://nn/a/in/f")
+def test_overlap_check_sees_relative_and_prefixed_paths(spark, scratch):
+    full = lambda p: text_sink.qualified(spark, p)
+    assert full(scratch) == full("file:" + scratch) == full("file://" + scratch + "/")
+    assert text_sink.paths_overlap(full(scratch), full(os.path.join(scratch, "out", "part-0")))
+    assert not text_sink.paths_overlap(full(scratch + "/out"), full(scratch + "/outside"))
+
+
+@pytest.mark.parametrize("name", ["my data", "donn\u00e9es", "100%"])
+def test_overwrite_refuses_its_own_input_under_any_name(spark, scratch, name):
+    folder = make_folder(scratch, name, ["1\t2", "3\t4"])
+    with pytest.raises(ValueError, match="refusing to overwrite"):
+        text_sink.write_overwrite(parse_pairs(read_lines(spark, folder)), folder, ["k", "v"])
+    assert read_lines(spark, folder).count() == 2
+
+
+def test_overwrite_refuses_an_input_named_by_a_pattern(spark, scratch):
+    folder = make_folder(scratch, "in put", ["1\t2", "3\t4"])
+    with pytest.raises(ValueError, match="refusing to overwrite"):
+        jobs.key_sort_job(spark, os.path.join(scratch, "in pu*"), folder)
+    assert read_lines(spark, folder).count() == 2
 
 
 def test_tables_may_be_plain_folders(spark, tables, scratch):

@@ -322,16 +322,6 @@ def test_landing_day_is_the_utc_date_in_any_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
-def test_only_narrow_scans_are_spread(spark):
-    from linework.sources.lines import spread_narrow_scan
-
-    slots = spark.sparkContext.defaultParallelism
-    narrow = spark.range(10).coalesce(1)
-    assert spread_narrow_scan(narrow).rdd.getNumPartitions() == slots
-    wide = spark.range(100).repartition(slots * 2)
-    assert spread_narrow_scan(wide) is wide
-
-
 def test_approx_percentiles_of_64_bit_values_are_input_values(spark):
     rnd = random.Random(9)
     vals = [rnd.choice([2**62 + rnd.randint(0, 1000), -(2**63) + rnd.randint(0, 5), 2**63 - 1]) for _ in range(3000)]

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from linework.operators.parse import parse_pairs
 from linework.plans import inbox, incremental, pairs, words
 from linework.sources.lines import LINE_SCHEMA, read_line_stream, read_line_table
 from linework.streaming import jobs as stream
@@ -224,23 +227,63 @@ def test_malformed_line_stops_the_stream(spark, scratch):
         assert "malformed pair line" in str(query.exception())
 
 
-def test_catch_up_applies_pending_days_in_one_upsert(spark, tables, scratch):
-    store = os.path.join(scratch, "store")
-    lines = read_line_table(spark, tables, "text_lines").select("landed", "line")
-    first_day = lines.select(F.min(F.to_date("landed"))).collect()[0][0]
-
-    def counts(rows, keys):
-        from linework.operators.aggregate import word_count
-
-        return word_count(rows.select(*keys, "line"), "line", keys=list(keys))
+def test_days_may_be_applied_in_any_order(spark, scratch):
+    day = lambda n, line: (dt.datetime(2026, 3, n, 12), line)
+    lines = lambda *rows: spark.createDataFrame(rows, "landed TIMESTAMP, line STRING")
+    first, late = lines(day(1, "1\t5"), day(5, "1\t3"), day(5, "7\t7")), lines(day(3, "1\t2"), day(3, "9\t9"))
+    for name, aggregate, merge, key, expected in (
+        ("min", incremental.pair_minimums, incremental.keep_min, "min_v", {1: 2, 7: 7, 9: 9}),
+        ("sum", lambda rows, keys: parse_pairs(rows, keep=list(keys)).groupBy(*keys, "k").agg(F.count("v").alias("cnt")),
+         lambda a, b: incremental.add_counts(a, b, "k"), "cnt", {1: 3, 7: 1, 9: 1}),
+    ):
+        store = os.path.join(scratch, name)
+        incremental.apply_days(spark, first, store, aggregate, merge)
+        for table in (
+            incremental.apply_days(spark, late, store, aggregate, merge),
+            incremental.current_table(spark, store),
+            incremental.apply_days(spark, first.union(late), store, aggregate, merge),
+        ):
+            assert {r["k"]: r[key] for r in table.collect()} == expected
+        ledger = incremental.applied_days(spark, store)
+        assert ledger.count() == 3 and ledger.select("snapshot").distinct().count() == 2
+
+
+def test_stream_stopped_before_its_commit_restarts_at_once(spark, scratch):
+    t = dt.datetime(2026, 3, 2)
+    landing = os.path.join(scratch, "text")
+    os.makedirs(landing)
+    land(spark, [("/t/a", 0, "a b a", t, None)], landing, "a")
+    land(spark, [("/t/b", 0, "b c a", t, None)], landing, "b")
+    for name, start, read in (("log", stream.start_word_count, stream.read_word_count), ("top", stream.start_top_words, stream.read_top_words)):
+        out, ckpt = os.path.join(scratch, name), os.path.join(scratch, f"{name}-ckpt")
+        run = lambda: start(read_line_stream(spark, landing, 1), out, ckpt, trigger=RUN_ONCE, state_partitions=2).awaitTermination()
+        run()
+        last = max((f for f in os.listdir(f"{ckpt}/commits") if f.isdigit()), key=int)
+        for f in (last, f".{last}.crc"):  # as if the stream had stopped after its write
+            os.remove(f"{ckpt}/commits/{f}")
+        run()
+        assert {r["word"]: r["cnt"] for r in read(spark, out).collect()} == {"a": 3, "b": 2, "c": 1}
+        with pytest.raises(ValueError, match="is written by the stream with checkpoint"):
+            start(read_line_stream(spark, landing, 1), out, ckpt + "-new", trigger=RUN_ONCE)
+
+
+def test_streamed_pair_and_number_results_on_worked_rows(spark, scratch):
+    t = dt.datetime(2026, 3, 2)
 
-    incremental.apply_days(spark, lines.where(F.to_date("landed") <= F.lit(first_day)), store, counts,
-                           incremental.add_counts)
-    final = incremental.apply_days(spark, lines, store, counts, incremental.add_counts, catch_up=True)
-    assert normalized(final.collect()) == normalized(words.word_counts(spark, tables).collect())
-    ledger = incremental.applied_days(spark, store)
-    assert ledger.count() == ledger.select("day").distinct().count() > 2
-    assert ledger.select("snapshot").distinct().count() == 2
-    again = incremental.apply_days(spark, lines, store, counts, incremental.add_counts, catch_up=True)
-    assert normalized(again.collect()) == normalized(final.collect())
-    assert incremental.applied_days(spark, store).count() == ledger.count()
+    def result(name, files, start, read):
+        landing = os.path.join(scratch, name)
+        os.makedirs(landing)
+        for i, lines in enumerate(files):
+            land(spark, [(f"/landing/inbox/{name}/{i}", 10 * n, line, t, None) for n, line in enumerate(lines)], landing, str(i))
+        start(read_line_stream(spark, landing, 1), f"{landing}-out", f"{landing}-ckpt", trigger=RUN_ONCE, state_partitions=2).awaitTermination()
+        return sorted(map(tuple, read(spark, f"{landing}-out").collect()))
+
+    pairs_in = [["1\t5", "2\t-1"], ["1\t3\tnote", f"2\t{2**63 - 1}", "2\t7"]]
+    assert result("mins", pairs_in, stream.start_group_min, stream.read_group_min) == [(1, 3), (2, -1)]
+    assert result("sums", pairs_in, stream.start_sum_by_key, stream.read_sum_by_key) == [(1, 2, 8), (2, 3, 2**63 + 5)]
+    summary = result("summary", pairs_in, stream.start_key_summary, stream.read_key_summary)
+    assert summary == [(1, 2, 3, 5, 8), (2, 3, -1, 2**63 - 1, 2**63 + 5)]
+    assert result("maxima", [["4", "-9"], ["+7"]], stream.start_global_max, stream.read_global_max) == [(7,)]
+    assert result("merged", [["a\t2", "b c\t1"], ["a\t40"]], stream.start_merge_word_counts, stream.read_merge_word_counts) == [("a", 42), ("b c", 1)]
+    # "3.5" is a made-up malformed number for the test.
+    assert result("ints", [["4", "3.5"], ["5"]], stream.start_inbox_validation, stream.read_quarantine) == [("/landing/inbox/ints/0", 10, "ints", "3.5")]
