@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -107,6 +108,12 @@ class Encoder:
         return len(cuts) == len(names) + 1
 
 
+@cache
+def encoder(path: str) -> Encoder:
+    """The encoder of this Python worker, with what it remembers from earlier tasks."""
+    return Encoder(path)
+
+
 def pack(ids: np.ndarray) -> tuple[list[bytes], list[bytes], list[bytes]]:
     """Levels, continuation bitmaps and rank directories of token ids."""
     levels, marks, ranks = [], [], []
@@ -159,7 +166,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, id_col: str = "doc_
     target = arrow_schema(spark, SEGMENTS)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = Encoder(tokenizer), TaskContext.get().partitionId()
+        encode_text, part = encoder(tokenizer).ids, TaskContext.get().partitionId()
         start, held, size, names = 0, [], 0, []
 
         def segment() -> pa.RecordBatch:
@@ -170,7 +177,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, id_col: str = "doc_
         end = np.array([end_id], np.uint32)
         for batch in batches:
             for name, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                held.append(np.concatenate([encoder.ids(text.as_py() or ""), end]))
+                held.append(np.concatenate([encode_text(text.as_py() or ""), end]))
                 names.append(name)
                 size += len(held[-1])
                 if size >= SEGMENT_TOKENS:
