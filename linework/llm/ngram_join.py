@@ -34,7 +34,7 @@ RANKED = 65_536
 #: A batch of documents reports an n-gram that so many of them share.
 SHARED = 5
 #: Turns in which rows are paired with one row of their column only, and how many such rows a large group offers.
-PIVOT_TURNS = 3
+PIVOT_TURNS = 2
 PIVOTS = 16
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
@@ -113,7 +113,7 @@ def groups(docs: DataFrame, n: int = 5, percent: int = 75, id_col: str = "doc_id
 
 
 def _links(rows: DataFrame, sets: DataFrame, frequent: np.ndarray, counts: np.ndarray, n: int, percent: int) -> DataFrame:
-    """``a, b``: names of different sets that are similar enough, as many as join their components."""
+    """``a, b``: links between names of different sets that join the same components as all similar pairs."""
     spark = rows.sparkSession
     order = spark.sparkContext.broadcast((frequent, counts))  # RANKED numbers at most
 
@@ -173,29 +173,34 @@ def _links(rows: DataFrame, sets: DataFrame, frequent: np.ndarray, counts: np.nd
         return (F.least(a, b) * 100 >= F.greatest(a, b) * percent) & (F.least(f"{x}reach", f"{y}reach") >= least_shared)
 
     column = Window.partitionBy("gram")
-    tried = links = None
+    tried = labels = None
     for turn in range(PIVOT_TURNS):
         # Pair every row of a column with one row of its largest group; after the first turn that row differs between columns.
-        left = columns.withColumns({"group": F.col("name"), "members": F.lit(1)}) if links is None else _between_groups(columns, links)
+        left = columns.withColumns({"group": F.col("name"), "members": F.lit(1)}) if labels is None else _between_groups(columns, labels)
         choice = F.pmod("gram", F.lit(PIVOTS if turn else 1))
         pivot = F.max(F.struct("members", F.xxhash64("name", choice, F.lit(turn)).alias("draw"), "name", "size", "reach", "group")).over(column)
         paired = left.select(pivot.alias("p"), "name", "size", "reach", "group").where((F.col("p.group") != F.col("group")) & may_match("p.", ""))
         pairs = paired.select(F.least("p.name", "name").alias("a"), F.greatest("p.name", "name").alias("b")).distinct()
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
         found = _similar(rows, sets, pairs, n, percent)
-        tried, links = (pairs, stored(found, "links")) if links is None else (tried.union(pairs), stored(links.union(found), "links"))
+        # Groups go on from those of the turn before, so new links settle in few rounds.
+        tried, labels = (pairs, components(found)) if labels is None else (tried.union(pairs), components(_as_links(labels).union(found)))
 
-    left = stored(_between_groups(columns, links), "columns")
+    left = stored(_between_groups(columns, labels), "columns")
     x, y = left.alias("x"), left.alias("y")
     apart = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.name") < F.col("y.name")) & (F.col("x.group") != F.col("y.group"))
     rest = x.join(y, apart & may_match("x.", "y.")).select(F.col("x.name").alias("a"), F.col("y.name").alias("b")).distinct()
     rest = stored(rest.join(tried, ["a", "b"], "left_anti"), "pairs")
-    return links.union(_similar(rows, sets, rest, n, percent))
+    return _as_links(labels).union(_similar(rows, sets, rest, n, percent))
 
 
-def _between_groups(columns: DataFrame, links: DataFrame) -> DataFrame:
+def _as_links(labels: DataFrame) -> DataFrame:
+    """Components as links ``a, b`` from the smallest node of each to its other nodes."""
+    return labels.select(F.col("component").alias("a"), F.col("node").alias("b")).where("a <> b")
+
+
+def _between_groups(columns: DataFrame, labels: DataFrame) -> DataFrame:
     """Columns that hold rows of more than one group, with each row's ``group`` and its number of ``members``."""
-    labels = components(links)
     members = labels.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
     labels = stored(labels.join(members, "component"), "labels")
     grouped = columns.join(labels, columns["name"] == labels["node"], "left").select(
