@@ -91,7 +91,8 @@ def _search_block(vectors: DataFrame, block: list, k: int, longest: float) -> Da
     bound = np.array([min(float(np.linalg.norm(np.array(r["vector"], float))) * longest * 1.001 + 2, LIMIT) for r in block])
     low = -np.ceil(bound).astype(np.int64)
     width = np.maximum(1, -2 * (low // BINS))
-    above = np.zeros(len(block), np.int64)  # scores over the bins looked at
+    end = low + BINS * width  # the bins may reach past it, but count only scores below
+    above = np.zeros(len(block), np.int64)  # scores from ``end`` on
     open_ = np.ones(len(block), bool)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -103,15 +104,15 @@ def _search_block(vectors: DataFrame, block: list, k: int, longest: float) -> Da
 
     histogram_schema = arrow_schema(spark, "query int, bins array<bigint>")
     while open_.any():
-        at, step, wanted = low.copy(), width.copy(), open_.copy()
+        at, step, stop, wanted = low.copy(), width.copy(), end.copy(), open_.copy()
 
-        def count(batches: Iterator[pa.RecordBatch], at=at, step=step, wanted=wanted) -> Iterator[pa.RecordBatch]:
+        def count(batches: Iterator[pa.RecordBatch], at=at, step=step, stop=stop, wanted=wanted) -> Iterator[pa.RecordBatch]:
             total = np.zeros((len(at), BINS), np.int64)
             for q, _, s, counts in scored(batches):
                 keep = wanted[q]
                 q, s, counts = q[keep], s[keep], counts[keep]
                 bins = (s - at[q][:, None]) // step[q][:, None]
-                counts &= (bins >= 0) & (bins < BINS)
+                counts &= (bins >= 0) & (bins < BINS) & (s < stop[q][:, None])
                 rows = np.broadcast_to(np.arange(len(q))[:, None], s.shape)
                 total[q] += np.bincount((rows * BINS + bins)[counts], minlength=len(q) * BINS).reshape(-1, BINS)
             seen = np.flatnonzero(total.any(axis=1))
@@ -134,6 +135,7 @@ def _search_block(vectors: DataFrame, block: list, k: int, longest: float) -> Da
                 open_[i] = False
             else:
                 above[i] = from_top[i, b] - seen[i, b]
+                end[i] = min(end[i], low[i] + width[i])
                 width[i] = -(-width[i] // BINS)
 
     result = arrow_schema(spark, "query_id bigint, vec_id bigint, score bigint")

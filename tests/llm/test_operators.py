@@ -121,6 +121,13 @@ def test_top_k_equals_sorting_all_scores(spark):
     assert vector_search.top_k(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_top_k_keeps_ties_below_a_few_higher_scores(spark):
+    scores = [10] * 50 + [12, 14, 16, 18, 20]
+    table = spark.createDataFrame([(i, [s]) for i, s in enumerate([1, *scores])], "vec_id bigint, vector array<bigint>")
+    found = vector_search.top_k(table, F.col("vec_id") == 0, k=10).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in found] == [(55, 20), (54, 18), (53, 16), (52, 14), (51, 12), *((i, 10) for i in range(1, 6))]
+
+
 def test_token_codes_round_trip():
     rng = np.random.default_rng(1)
     for ids in (np.zeros(0, np.uint32), rng.integers(0, 50_257, 3_000), rng.integers(0, 2**32, 1_500), np.arange(300)):
