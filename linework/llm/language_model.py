@@ -3,19 +3,23 @@
 Every word belongs to a unit: the most frequent words are units of their own, the others
 share one by their last letters. The vectors of the units before a word predict the next
 unit through one matrix per distance, and a softmax over all units normalises the
-prediction. Within its unit a word has its share of the unit's tokens, so the
-probabilities of all words of the vocabulary and of one unseen word add up to 1.
+prediction. Within the unit a binary tree leads to the word: each fork has a vector of its
+own that tells from the words before which side comes next. Words also have a vector of
+their own for what follows them. Their number grows with the vocabulary; words too rare to
+learn from share a leaf of their unit's tree by their counts. So the probabilities of all
+words of the vocabulary and of one unseen word add up to 1.
 
-The vectors are trained in numpy with noise-contrastive estimation. The objective needs
+The units' vectors are trained in numpy with noise-contrastive estimation. The objective needs
 the words only through the counts of unit pairs, which Spark gathers from all training
-texts, so training sees every text and takes the same time for any corpus.
+texts, so training sees every text and takes the same time for any corpus. The vectors of
+words and forks follow in one damped Newton step from sums over their places in all texts.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +30,38 @@ from linework.llm.common import arrow_schema, per_batch, record_batch, stored, t
 
 #: Ends every text; no word holds a space.
 END = b" "
-#: Words whose counts go to all tasks; the others meet their counts in a join.
-FREQUENT = 200_000
+#: Words seen so often have vectors and go to all tasks; the others meet their counts in a join.
+SEEN = 20
 UNITS, OWN_UNITS, DISTANCES, DIMENSIONS = 128, 48, 4, 24
 LETTERS = 3
 TOKENS_AT_ONCE = 16_384
+#: Made-up tokens without evidence that hold back the vectors of rare words and forks.
+PRIOR = 200
+#: Parts of the Newton step taken, as it overshoots where the words before tell much the same.
+FORK_STEP, CONTEXT_STEP = 0.5, 0.15
+
+
+@dataclass(frozen=True)
+class Tree:
+    """Ways from the units to their leaves: the frequent words, then one leaf per unit for its other words."""
+
+    starts: np.ndarray  #: where each leaf's way begins in ``steps``
+    steps: np.ndarray  #: twice the fork's number, plus one on its right side
+    forks: np.ndarray  #: fork x dimension
+    bias: np.ndarray
+
+    def log_probabilities(self, before: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """Natural logarithm of each leaf's probability within its unit after ``before``."""
+        out = np.empty(len(leaves))
+        for at in range(0, len(leaves), TOKENS_AT_ONCE):
+            now = leaves[at : at + TOKENS_AT_ONCE]
+            lengths = self.starts[now + 1] - self.starts[now]
+            token = np.repeat(np.arange(len(now)), lengths)
+            steps = self.steps[np.arange(len(token)) + np.repeat(self.starts[now] - np.cumsum(lengths) + lengths, lengths)]
+            energy = np.einsum("ij,ij->i", self.forks[steps >> 1], before[at + token]) + self.bias[steps >> 1]
+            away = np.clip(np.where(steps & 1, -energy, energy), -60, 60)
+            out[at : at + len(now)] = -np.bincount(token, np.log(1 + np.exp(away)), len(now))
+        return out
 
 
 @dataclass(frozen=True)
@@ -46,16 +77,33 @@ class Model:
     unit_counts: np.ndarray
     context: np.ndarray  #: distance x unit x dimension
     predicted: np.ndarray  #: unit x dimension
+    own_context: np.ndarray | None = None  #: leaf x dimension, added to its unit's context at distance 1
+    tree: Tree | None = None
+    leaf_counts: np.ndarray | None = None
 
-    def unit_log_probabilities(self, units: np.ndarray) -> np.ndarray:
-        """Natural logarithm of each unit's probability after the ones before it; texts start after an end."""
+    def before(self, units: np.ndarray) -> np.ndarray:
+        """What the units before each place tell of it; texts start after an end."""
         padded = np.concatenate([np.zeros(DISTANCES, units.dtype), units])
+        return sum(self.context[d][padded[DISTANCES - 1 - d :][: len(units)]] for d in range(DISTANCES))
+
+    def leaves(self, places: np.ndarray, units: np.ndarray) -> np.ndarray:
+        return np.where(places >= 0, places, len(self.counts) + units)
+
+    def log_probabilities(self, units: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """Natural logarithm of each leaf's probability after the words before it."""
+        before = self.before(units)
+        within = self.tree.log_probabilities(before, leaves)
+        before[1:] += self.own_context[leaves[:-1]]
+        return within + self.unit_log_probabilities(units, before)
+
+    def unit_log_probabilities(self, units: np.ndarray, before: np.ndarray | None = None) -> np.ndarray:
+        """Natural logarithm of each unit's probability after ``before``, by default what the units before it tell."""
+        before = self.before(units) if before is None else before
         bias = np.log(np.maximum(self.unit_counts, 0.5) / max(1, self.unit_counts.sum())).astype(np.float32)
         out = np.empty(len(units), np.float32)
         for at in range(0, len(units), TOKENS_AT_ONCE):
             now = units[at : at + TOKENS_AT_ONCE]
-            expected = sum(self.context[d][padded[at + DISTANCES - 1 - d :][: len(now)]] for d in range(DISTANCES))
-            energy = expected @ self.predicted.T + bias
+            energy = before[at : at + len(now)] @ self.predicted.T + bias
             energy -= energy.max(axis=1, keepdims=True)
             out[at : at + len(now)] = energy[np.arange(len(now)), now] - np.log(np.exp(energy).sum(axis=1))
         return out
@@ -88,6 +136,119 @@ def train_vectors(pairs: np.ndarray, context_weight: float = 0.7, noise: int = 8
     return (context_weight * vectors[0]).astype(np.float32), vectors[1].astype(np.float32)
 
 
+def axes(moments: np.ndarray, mean: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Variances along the main axes of a distribution, and the axes as columns."""
+    variance, turned = np.linalg.eigh(moments - np.outer(mean, mean))
+    return np.maximum(variance, 1e-6 * max(variance.max(), 1e-6)), turned
+
+
+def grow_tree(n: np.ndarray, units: np.ndarray, sums: np.ndarray, moments: np.ndarray) -> Tree:
+    """Split the leaves of each unit in halves of like context until each is alone.
+
+    ``sums`` adds up what came before each leaf's ``n`` tokens; ``moments`` are the mean
+    products of its components over all tokens.
+    """
+    variance, turned = axes(moments, sums.sum(axis=0) / max(1, n.sum()))
+    leaf = np.flatnonzero(n > 0)
+    leaf = leaf[np.argsort(units[leaf], kind="stable")]
+    group, sums = units[leaf], sums @ turned
+    ways, forks, biases, made = [], [np.zeros((0, len(variance)))], [np.zeros(0)], 0
+    while len(leaf):
+        first = np.flatnonzero(np.diff(group, prepend=-1))
+        sizes = np.diff(first, append=len(group))
+        many = np.repeat(sizes > 1, sizes)
+        leaf, sizes = leaf[many], sizes[sizes > 1]
+        if not len(leaf):
+            break
+        first, group = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
+        count, total = n[leaf].astype(float), sums[leaf]
+        all_n, all_sum = np.add.reduceat(count, first), np.add.reduceat(total, first)
+        spread = np.add.reduceat(total**2 / count[:, None], first) - all_sum**2 / all_n[:, None]
+        axis = np.argmax(spread / variance, axis=1)
+        order = np.lexsort((total[np.arange(len(leaf)), axis[group]] / count, group))
+        leaf, count, total = leaf[order], count[order], total[order]
+        middle = np.cumsum(count) - count / 2 - np.repeat(np.cumsum(all_n) - all_n, sizes)
+        right = middle >= all_n[group] / 2  # never the first of a group, always its last
+        share = np.add.reduceat(count * right, first) / all_n
+        slope = np.add.reduceat(total * right[:, None], first) - share[:, None] * all_sum
+        fork = FORK_STEP * slope / ((all_n * share * (1 - share) + PRIOR)[:, None] * variance)
+        forks.append(fork @ turned.T)
+        biases.append(np.log(share / (1 - share)) - (fork * all_sum).sum(axis=1) / all_n)
+        ways.append((leaf, 2 * (made + group) + right))
+        made += len(sizes)
+        group = 2 * group + right
+    leaves = np.concatenate([np.zeros(0, np.int64), *(w[0] for w in ways)])
+    steps = np.concatenate([np.zeros(0, np.int64), *(w[1] for w in ways)])
+    starts = np.concatenate([[0], np.cumsum(np.bincount(leaves, minlength=len(n)))])
+    return Tree(starts, steps[np.argsort(leaves, kind="stable")].astype(np.int32), np.concatenate(forks).astype(np.float32), np.concatenate(biases).astype(np.float32))
+
+
+def add_words(rows: DataFrame, model: Model) -> Model:
+    """``model`` with vectors for its words, from all texts in ``rows``."""
+    spark = rows.sparkSession
+    sent = spark.sparkContext.broadcast(model)
+    size = len(model.counts) + UNITS
+    target = arrow_schema(spark, "part int, leaves binary, sums binary")
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = sent.value
+        total = np.zeros((size + DIMENSIONS, 2 * DIMENSIONS), np.float32)  # the last rows hold the products
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        tokens = 0
+
+        def add() -> None:
+            leaves, near = (np.concatenate(x) for x in zip(*held, strict=True))
+            order = np.argsort(leaves, kind="stable")
+            first = np.flatnonzero(np.diff(leaves[order], prepend=-1))
+            total[leaves[order][first]] += np.add.reduceat(near[order], first)
+            total[size:, :DIMENSIONS] += near[:, :DIMENSIONS].T @ near[:, :DIMENSIONS]
+            held.clear()
+
+        for batch in batches:
+            for text in texts(batch):
+                places, units = _units_of([*text.lower().split(), END], m.frequent, m.units, m.endings)
+                after = np.concatenate([m.predicted[units[1:]], np.zeros((1, DIMENSIONS), np.float32)])
+                held.append((m.leaves(places, units), np.concatenate([m.before(units), after], axis=1)))
+                tokens += len(units)
+                if tokens > 4 * TOKENS_AT_ONCE:
+                    add()
+                    tokens = 0
+        if held:
+            add()
+        seen = np.flatnonzero(total.any(axis=1))
+        for part in np.unique(seen // 1024):
+            some = seen[seen // 1024 == part]
+            yield record_batch({"part": [part], "leaves": [some.tobytes()], "sums": [total[some].tobytes()]}, target)
+
+    def together(tables: pa.Table) -> pa.Table:
+        part = tables.column("part")[0].as_py()
+        total = np.zeros((1024, 2 * DIMENSIONS))
+        for leaves, sums in zip(tables.column("leaves"), tables.column("sums"), strict=True):
+            total[np.frombuffer(leaves.as_py(), np.int64) - 1024 * part] += np.frombuffer(sums.as_py(), np.float32).reshape(-1, 2 * DIMENSIONS)
+        return pa.table({"part": pa.array([part], pa.int32()), "sums": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+
+    # Every task sends sums for all its words, so there are no more tasks than cores.
+    sums = rows.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(gather, "part int, leaves binary, sums binary")
+    total = np.zeros((-(-(size + DIMENSIONS) // 1024), 1024, 2 * DIMENSIONS), np.float32)
+    for row in sums.groupBy("part").applyInArrow(together, "part int, sums binary").toLocalIterator():
+        total[row["part"]] = np.frombuffer(row["sums"], np.float32).reshape(1024, -1)
+    total = total.reshape(-1, 2 * DIMENSIONS)
+    before, after = total[:size, :DIMENSIONS].astype(float), total[:size, DIMENSIONS:].astype(float)
+
+    units = np.concatenate([model.units, np.arange(UNITS)])
+    rest = model.unit_counts - np.bincount(model.units, model.counts, UNITS)
+    n = np.concatenate([model.counts, np.maximum(rest, 0)])
+    tree = grow_tree(n, units, before, total[size : size + DIMENSIONS, :DIMENSIONS] / max(1, n.sum()))
+
+    share = model.unit_counts / max(1, model.unit_counts.sum())
+    variance, turned = axes((model.predicted.T * share) @ model.predicted, share @ model.predicted)
+    of_unit = np.zeros((UNITS, DIMENSIONS))
+    np.add.at(of_unit, units, after)
+    unlike = after - n[:, None] * (of_unit / np.maximum(model.unit_counts, 1)[:, None])[units]
+    own = CONTEXT_STEP * (unlike @ turned / ((n + PRIOR)[:, None] * variance)) @ turned.T
+    return replace(model, own_context=own.astype(np.float32), tree=tree, leaf_counts=n)
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word, n`` over all texts, ends included; words are the bytes between white space, A-Z in lower case."""
 
@@ -118,7 +279,7 @@ def learn(docs: DataFrame, text_col: str = "text") -> tuple[Model, DataFrame]:
     rows = docs.select(F.col(text_col).alias("text"))
     counts = stored(word_counts(rows), "word-counts")
     tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    top = counts.where((F.col("word") != END) & (F.col("n") >= SEEN)).toPandas().sort_values(["n", "word"], ascending=[False, True])
     words, n = [END, *map(bytes, top["word"])], np.array([0, *top["n"]], np.int64)
     n[0] = (counts.where(F.col("word") == END).agg(F.sum("n")).first()[0]) or 0
     ending = F.substring("word", -LETTERS, LETTERS)
@@ -126,7 +287,7 @@ def learn(docs: DataFrame, text_col: str = "text") -> tuple[Model, DataFrame]:
     endings = {bytes(r["e"]): OWN_UNITS + i for i, r in enumerate(common)}
     units = np.array([i if i < OWN_UNITS else endings.get(w[-LETTERS:], UNITS - 1) for i, w in enumerate(words)], np.int64)
     frequent = {w: i for i, w in enumerate(words)}
-    sent = spark.sparkContext.broadcast((frequent, units, endings))  # FREQUENT words at most
+    sent = spark.sparkContext.broadcast((frequent, units, endings))  # words seen often enough
     target = arrow_schema(spark, "pair bigint, n bigint")
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +306,7 @@ def learn(docs: DataFrame, text_col: str = "text") -> tuple[Model, DataFrame]:
     table[gathered["pair"].to_numpy(np.int64)] = gathered["n"]
     table = table.reshape(DISTANCES, UNITS, UNITS)
     context, predicted = train_vectors(table)
-    return Model(tokens, types, frequent, n, units, endings, table[0].sum(axis=0), context, predicted), counts
+    return add_words(rows, Model(tokens, types, frequent, n, units, endings, table[0].sum(axis=0), context, predicted)), counts
 
 
 def score(docs: DataFrame, model: Model, counts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -163,15 +324,14 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, id_col: str = "doc_i
     def make():
         m = sent.value
         known = np.log1p(-1 / (m.tokens + m.types + 1)) / np.log(10)
-        in_unit = known - np.log10(np.maximum(m.unit_counts, 1))
-        share = np.log10(np.maximum(m.counts, 1))
+        in_leaf = known - np.log10(np.maximum(m.leaf_counts[-UNITS:], 1))
         plus_one = np.log10(m.counts + 1.0)
 
         def run(batch: pa.RecordBatch) -> Iterator[dict[str, list]]:
             for number, text in enumerate(texts(batch)):
                 words = [*text.lower().split(), END]
                 places, units = _units_of(words, m.frequent, m.units, m.endings)
-                each = m.unit_log_probabilities(units) / np.log(10) + in_unit[units]
+                each = m.log_probabilities(units, m.leaves(places, units)) / np.log(10)
                 usual = (places >= 0) & (m.counts[places] > 0)
                 at = places[usual]
                 rare = np.flatnonzero(~usual)
@@ -183,7 +343,7 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, id_col: str = "doc_i
                     "word": [b" " + text_hash.to_bytes(8, "little", signed=True), *(words[i] for i in rare)],
                     "tokens": np.concatenate([[len(at)], np.ones(n - 1, np.int64)]),
                     "base": np.concatenate([[plus_one[at].sum()], np.zeros(n - 1)]),
-                    "score": np.concatenate([[each[usual].sum() + share[at].sum()], each[rare]]),
+                    "score": np.concatenate([[each[usual].sum() + len(at) * known], each[rare] + in_leaf[units[rare]]]),
                     "rare": np.arange(n) > 0,
                 }
 

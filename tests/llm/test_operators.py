@@ -234,6 +234,23 @@ def test_language_model_counts_and_beats_single_words(spark):
     assert sum(chances) == pytest.approx(1, abs=1e-4)
 
 
+def test_context_tells_words_of_one_unit_apart(spark):
+    rng = random.Random(4)
+    kinds = [("left", [f"a{i}end" for i in range(60)]), ("right", [f"b{i}end" for i in range(60)])]
+    texts = [" ".join(f"{first} {rng.choice(then)}" for _ in range(25)) for first, then in kinds * 150]
+    model, counts = language_model.learn(documents(spark, texts))
+    shared = [next(w for w in then if model.units[model.frequent[w.encode()]] >= language_model.OWN_UNITS) for _, then in kinds]
+    tried = [f"{first} {word}" for first in ("left", "right") for word in shared]
+    found = {r["doc_id"]: r["score"] for r in language_model.score(documents(spark, tried), model, counts).collect()}
+    assert found[0] + found[3] > found[1] + found[2] + math.log10(2)  # twice the odds
+    places = np.flatnonzero(model.leaf_counts)
+    units = np.concatenate([model.units, np.arange(language_model.UNITS)])[places]
+    chances = [math.exp(model.log_probabilities(np.array([1, u]), np.array([1, p]))[1]) for u, p in zip(units, places, strict=True)]
+    missing = set(range(language_model.UNITS)) - set(units.tolist())
+    chances += [math.exp(model.unit_log_probabilities(np.array([1, u]), model.before(np.array([1, u])) + [[0], [1]] * model.own_context[1])[1]) for u in missing]
+    assert sum(chances) == pytest.approx(1, abs=1e-4)
+
+
 def test_language_of_texts_and_hosts(spark):
     english, german = "the thing that was with this other one", "der ding das war mit diesem anderen nicht"
     profiles = language_id.learn(spark.createDataFrame([(english, "en"), (german, "de"), (None, "fr"), ("x", None)], "text string, lang string"))
