@@ -3,9 +3,10 @@
 The standard library's HTML parser reads the page as a stream of events. Every block
 element begins a new line. Lines of the article hold much text for each tag, lines of
 menus little, so the ratio of text to tags is smoothed over neighbouring lines with a
-Gaussian kernel, and lines above a threshold mark the content. The content region is the
-page part around these lines; inside it short paragraphs stay, while elements that are
-furniture by their name, class or role go.
+Gaussian kernel, and lines above a threshold mark the content. An article or main element
+around such lines is the content region; on other pages it is every page part that holds
+them. Inside it short paragraphs stay, while elements that are furniture by their name,
+class or role go.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ BLOCKS = frozenset(
 )
 #: Elements kept on the stack; the others are often left open.
 PARTS = frozenset("html body main article section div header figure table ul ol dl blockquote details".split()) | FURNITURE
+#: Elements that belong to the text of the part around them.
+WITHIN_TEXT = frozenset("header figure table ul ol dl blockquote details".split())
 ALWAYS_OPEN = frozenset(["html", "body", "main"])
 
 
@@ -58,6 +61,12 @@ class Lines(HTMLParser):
         else:
             last[2] = self.stack[-1][1]
 
+    def text_part(self, part: int) -> int:
+        """The page part whose text ``part`` belongs to."""
+        while self.names[part] in WITHIN_TEXT:
+            part = self.parents[part]
+        return part
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in PARTS:
             marks = {w for k, v in attrs if v and k in ("class", "id", "role") for w in re.split(r"[^a-z]+", v.lower())} if attrs else set()
@@ -112,8 +121,10 @@ def main_text(html: str, sigma: float = 1.5) -> str:
     lines = [(text, tags, part) for pieces, tags, part in parser.lines if (text := " ".join("".join(pieces).split()))]
     if not lines:
         return ""
-    ratio = smooth(np.array([len(text) / max(1, tags) for text, tags, _ in lines]), sigma)
-    content = np.flatnonzero(ratio >= min(ratio.std(), ratio.max()))
+    own_ratio = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
+    ratio = smooth(own_ratio, sigma)
+    least = min(ratio.std(), ratio.max())
+    content = np.flatnonzero(ratio >= least)
     held: dict[int, int] = {}  # characters of content by page part
     for i in content:
         part = lines[i][2]
@@ -127,13 +138,16 @@ def main_text(html: str, sigma: float = 1.5) -> str:
         top = max(articles, key=lambda p: (held[p], -p))
         region = {p for p in articles if parser.parents[p] == parser.parents[top]}
         first, last = 0, len(lines) - 1
-    else:  # the smallest part that holds nearly all content, from its first to its last content line
+        holders = set()
+    else:  # the smallest part around nearly all content, from its first to its last content line, and all parts that hold some
         region = {max((p for p in held if held[p] >= 0.9 * held[0]), default=0)}
         first, last = content[0], content[-1]
+        # A menu's last line is near the text, but not like it.
+        holders = {parser.text_part(lines[i][2]) for i in content if own_ratio[i] >= least}
     inside = [False] * len(parser.parents)
     for p in range(len(inside)):
         inside[p] = p in region or p > 0 and inside[parser.parents[p]]
-    return "\n\n".join(text for i, (text, _, part) in enumerate(lines) if inside[part] and first <= i <= last)
+    return "\n\n".join(text for i, (text, _, part) in enumerate(lines) if inside[part] and first <= i <= last or parser.text_part(part) in holders)
 
 
 def extract(pages: DataFrame, html_col: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

@@ -213,6 +213,14 @@ def test_main_text_leaves_out_furniture():
     assert [html_text.main_text(t) for t in ("", "<p></p>", "plain  text", "<p>cut <b")] == ["", "", "plain text", "cut"]
 
 
+def test_main_text_keeps_all_blocks_of_a_split_story():
+    story = [f"Paragraph {i} of the story, which goes on for a good while and says a lot." for i in range(30)]
+    ending = ["The story ends in a block of its own, with a last long paragraph.", "So it was.", "Then all slept.", "No one woke.", "The end.", "Bye."]
+    block = lambda texts: "<div>" + "".join(f"<p>{t}</p>" for t in texts) + "</div>"
+    menu = "<div>" + "".join(f"<span><a href=x>{t}</a></span><br><p>" for t in ("Home", "News", "Sport", "Shop", "Help")) + "</div>"
+    assert html_text.main_text(f"<body>{menu}{block(story)}{block(ending)}</body>") == "\n\n".join(story + ending)
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", None), (1, "u", None), (2, None, "<p>é</p>")], "page_id bigint, url string, html string")
     assert sorted(map(tuple, html_text.extract(pages).collect()), key=str) == [(1, "u", "", 0), (1, "u", "", 0), (2, None, "é", 1)]
