@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.llm import decontaminate, html_text, language_id, language_model, mixing, ngram_join, token_codes, toxicity, url_filter, vector_search
+from linework.llm import (
+    decontaminate, fill_in_middle, html_text, language_id, language_model, mixing, ngram_join, secret_scan, source_audit, token_codes, toxicity, url_filter, vector_search,
+)
 from linework.llm.common import read
 from linework.session import work_path
 
@@ -122,3 +124,30 @@ def languages(spark: SparkSession, tables: str, examples: int = 20_000) -> DataF
         pages.select(F.lit(None).cast("bigint").alias("doc_id"), "page_id", "text", "declared", url_filter.host(F.col("url")).alias("host"))
     )
     return language_id.identify(rows, profiles, ("doc_id", "page_id"))
+
+
+def source_differences(spark: SparkSession, tables: str) -> DataFrame:
+    """``lang, source, part, item, value, rank``: how the words of each source differ from the rest of its language."""
+    return source_audit.audit(read(spark, tables, "documents"))
+
+
+def secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Secrets in every document: ``doc_id, n_assign, n_access, n_hex, n_random, base_sha256, spans``.
+
+    ``spans`` lists each as ``kind:start:end``; the digest covers those found by pattern.
+    """
+    found = secret_scan.find_secrets(read(spark, tables, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id", *map(count, secret_scan.KINDS),
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "random")), 256).alias("base_sha256"), listed("spans").alias("spans"),
+    )
+
+
+def middle_filled(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text:
+    ``doc_id, n, form, prefix_chars, middle_chars, output_sha256, restored_sha256``."""
+    made = fill_in_middle.fill_in_middle(read(spark, tables, "documents"))
+    text = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(text, 256).alias("restored_sha256"))
