@@ -17,11 +17,7 @@ sources by terms, and gives one partial sum for each pair.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,55 +26,135 @@ from pyspark.sql import functions as F
 
 from linework.llm.common import arrow_schema, record_batch, stored
 
-#: Letters A to Z and everything beyond ASCII, in UTF-8.
-TERM = re.compile(rb"[A-Za-z\x80-\xff]+")
-#: Most counts that a task holds before it passes them on.
-HELD = 400_000
-ROWS = 20_000
+#: Bytes that belong to a chunk, and to a term: letters A to Z and everything beyond ASCII, in UTF-8.
+CHUNK = np.array([c != 0x20 and not 0x09 <= c <= 0x0D for c in range(256)])
+TERM = np.array([c > 0x7F or chr(c).isalpha() for c in range(256)])
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+#: Bytes of text whose chunks are counted together, and rows whose counts are merged at once.
+TEXT_BYTES = 1 << 24
+ROWS = 60_000
 #: Most cells of one block of the comparison (more only if a single term has more sources).
 CELLS = 1 << 18
-COUNTS = "lang string, source string, word binary, n bigint, docs array<bigint>"
+#: A word of a language: its counts by source, and some of the documents that hold it.
+COUNTS = "lang string, word binary, sources array<string>, counts array<bigint>, docs array<bigint>"
 SCALE = 1_000_000_000
 
 
-class Tally:
-    """Counts by language, source and word, each with up to ``enough`` ids of its documents."""
-
-    def __init__(self, enough: int, target: pa.Schema):
-        self.enough, self.target = enough, target
-        self.groups: dict[tuple[str, str], tuple[dict[bytes, int], dict[bytes, tuple]]] = {}
-        self.size = 0
-
-    def add(self, group: tuple[str, str], counts: Iterable[tuple[bytes, int]], docs: tuple) -> None:
-        numbers, holders = self.groups.setdefault(group, ({}, {}))
-        before, enough = len(numbers), self.enough
-        for word, n in counts:
-            known = holders.get(word)
-            if known is None:
-                numbers[word], holders[word] = n, docs
-                continue
-            numbers[word] += n
-            if len(known) < enough and known != docs:
-                holders[word] = joined(known, docs, enough)
-        self.size += len(numbers) - before
-
-    def batches(self, least: int = 0) -> Iterator[pa.RecordBatch]:
-        """Pass on everything held, if it is more than ``least`` counts."""
-        if self.size <= least:
-            return
-        while self.groups:
-            (lang, source), (numbers, holders) = self.groups.popitem()
-            words, counts, docs = list(numbers), list(numbers.values()), list(holders.values())
-            for i in range(0, len(words), ROWS):
-                part = slice(i, i + ROWS)
-                size = len(words[part])
-                yield record_batch({"lang": [lang] * size, "source": [source] * size, "word": words[part], "n": counts[part], "docs": docs[part]}, self.target)
-        self.size = 0
-
-
-def joined(some: tuple, more: tuple, enough: int) -> tuple:
-    """Different document ids of both, ``enough`` at most."""
-    return (*some, *(x for x in more if x not in some))[:enough]
+def pieces(texts: pa.BinaryArray, inside: np.ndarray) -> tuple[np.ndarray, pa.BinaryArray]:
+    """The longest runs of ``inside`` bytes in each text, and the text that each is from."""
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    raw = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
+    bounds = bounds - bounds[0]
+    kept = inside[raw]
+    first = kept.copy()
+    first[1:] &= ~kept[:-1]
+    starts = bounds[:-1][bounds[:-1] < bounds[1:]]
+    first[starts] = kept[starts]  # no run goes on from one text to the next
+    places = np.cumsum(kept, dtype=np.int32)
+    found = np.flatnonzero(first)
+    ends = np.append(places[found] - 1, places[-1] if len(places) else 0).astype(np.int32)
+    runs = pa.Array.from_buffers(pa.binary(), len(found), [None, pa.py_buffer(ends), pa.py_buffer(raw[kept])])
+    return np.searchsorted(bounds, found, "right") - 1, runs
+
+
+def coded(values: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """A number for each value, and the different values by number."""
+    codes = values.dictionary_encode()
+    return codes.indices.to_numpy(zero_copy_only=False).astype(np.int64), codes.dictionary
+
+
+def starts_of(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys begins."""
+    return np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+
+
+class Counts:
+    """Counts of numbered words by source, and the documents that hold them, merged by word.
+
+    ``key`` numbers a word and its language, ``holder`` is such a number for each entry of ``doc``.
+    """
+
+    def __init__(self, key: np.ndarray, source: np.ndarray, n: np.ndarray, holder: np.ndarray, doc: np.ndarray, enough: int):
+        order = np.lexsort((source, key))
+        key, source, n = key[order], source[order], n[order]
+        cells = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (source[1:] != source[:-1]))) if len(key) else starts_of(key)
+        self.source, self.n = source[cells], np.add.reduceat(n, cells) if len(cells) else n
+        rows = starts_of(key[cells])
+        self.key, self.cells = key[cells][rows], np.append(rows, len(cells))
+        order = np.lexsort((doc, holder))
+        holder, doc = holder[order], doc[order]
+        new = np.append(True, (holder[1:] != holder[:-1]) | (doc[1:] != doc[:-1]))[: len(doc)]
+        holder, doc = holder[new], doc[new]
+        rows = starts_of(holder)
+        place = np.arange(len(doc)) - np.repeat(rows, np.diff(np.append(rows, len(doc))))
+        self.doc, holder = doc[place < enough], holder[place < enough]
+        self.docs = np.append(starts_of(holder), len(holder))
+
+    def batch(self, words: pa.Array, langs: pa.Array, sources: pa.Array, target: pa.Schema) -> pa.RecordBatch:
+        listed = lambda bounds, values: pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+        return record_batch({
+            "lang": langs.take(pa.array(self.key % len(langs))), "word": words.take(pa.array(self.key // len(langs))),
+            "sources": listed(self.cells, sources.take(pa.array(self.source))), "counts": listed(self.cells, pa.array(self.n)),
+            "docs": listed(self.docs, pa.array(self.doc)),
+        }, target) if len(self.key) else pa.RecordBatch.from_pylist([], target)
+
+
+def count_chunks(docs: pa.RecordBatch, enough: int, target: pa.Schema) -> pa.RecordBatch:
+    """The chunks of some documents: counted in each document, then added up by language and source."""
+    owner, runs = pieces(docs["text"], CHUNK)
+    chunk, chunks = coded(runs)
+    held = np.sort(owner * max(len(chunks), 1) + chunk)
+    first = starts_of(held)
+    owner, chunk, n = held[first] // max(len(chunks), 1), held[first] % max(len(chunks), 1), np.diff(np.append(first, len(held)))
+    (lang, langs), (source, sources) = coded(docs["lang"]), coded(docs["source"])
+    key = chunk * len(langs) + lang[owner]
+    return Counts(key, source[owner], n, key, np.asarray(docs["doc"])[owner], enough).batch(chunks, langs, sources, target)
+
+
+def merge(rows: pa.Table, enough: int, split: bool) -> tuple[Counts, pa.Array, pa.Array, pa.Array, int]:
+    """Add up counts of equal words, after splitting each different chunk into its terms if ``split``.
+
+    Also returns the words, languages and sources by number, and the key of the last row.
+    """
+    rows = rows.combine_chunks().to_batches()[0]
+    (word, words), (lang, langs) = coded(rows["word"]), coded(rows["lang"])
+    source, sources = coded(rows["sources"].flatten())
+    sizes, holders = (np.asarray(rows[c].value_lengths()).astype(np.int64) for c in ("sources", "docs"))
+    n, doc, times = np.asarray(rows["counts"].flatten()), np.asarray(rows["docs"].flatten()), np.ones(len(word), np.int64)
+    if split:
+        owner, runs = pieces(words, TERM)
+        raw = LOWER[np.frombuffer(runs.buffers()[2], np.uint8)]
+        term, words = coded(pa.Array.from_buffers(pa.binary(), len(runs), [None, runs.buffers()[1], pa.py_buffer(raw)]))
+        # Row i holds a chunk of several terms: its counts are taken once for each of them.
+        many = np.bincount(owner, minlength=int(word.max()) + 1)
+        first = np.cumsum(many) - many
+        taken = np.repeat(np.arange(len(word)), many[word])
+        nth = np.arange(len(taken)) - np.repeat(np.cumsum(many[word]) - many[word], many[word])
+        word = term[first[word[taken]] + nth]
+        lang, times = lang[taken], np.ones(len(taken), np.int64)
+        cell, entry = spread(sizes, taken), spread(holders, taken)
+        source, n, doc, sizes, holders = source[cell], n[cell], doc[entry], sizes[taken], holders[taken]
+    key = word * len(langs) + lang
+    return Counts(np.repeat(key, sizes), source, n, np.repeat(key, holders), doc, enough), words, langs, sources, int(key[-1]) if len(key) else -1
+
+
+def spread(sizes: np.ndarray, taken: np.ndarray) -> np.ndarray:
+    """The places of all list entries of the ``taken`` rows, for lists of these ``sizes`` that lie end to end."""
+    many = sizes[taken]
+    return np.arange(many.sum()) + np.repeat((np.cumsum(sizes) - sizes)[taken] - (np.cumsum(many) - many), many)
+
+
+def gathered(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[list[pa.RecordBatch]]:
+    """Record batches in groups of at least ``least`` rows, the last one excepted."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= least:
+            yield held
+            held = []
+    if held:
+        yield held
 
 
 def term_counts(docs: DataFrame, enough: int = 10, id_col: str = "doc_id", text_col: str = "text",
@@ -95,60 +171,51 @@ def term_counts(docs: DataFrame, enough: int = 10, id_col: str = "doc_id", text_
     kept = "lang string, source string, word binary, n bigint, lang_n bigint, first boolean"
     kept_target = arrow_schema(spark, kept)
 
-    def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = Tally(enough, target)
+    def chunks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names = (batch.column(c).to_pylist() for c in ("lang", "source", "doc"))
-            for lang, source, doc, text in zip(*names, batch.column("text"), strict=True):
-                tally.add((lang, source), Counter(text.as_py().split()).items(), (doc,))
-                yield from tally.batches(HELD)
-        yield from tally.batches()
-
-    def split_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = Tally(enough, target)
-        last, terms = None, []
-        for lang, source, chunk, n, ids in rows_of(batches):
-            if chunk != last:  # rows come in order of their chunk
-                last, terms = chunk, list(Counter(TERM.findall(chunk.lower())).items())
-                yield from tally.batches(HELD)
-            if terms:
-                tally.add((lang, source), terms if n == 1 else [(term, n * k) for term, k in terms], tuple(ids))
-        yield from tally.batches()
+            _, offsets, _ = batch["text"].buffers()
+            bounds, start = np.frombuffer(offsets, np.int32)[batch["text"].offset :][: batch.num_rows + 1].astype(np.int64), 0
+            while start < batch.num_rows:
+                end = max(int(np.searchsorted(bounds, bounds[start] + TEXT_BYTES, "right")) - 1, start + 1)
+                yield count_chunks(batch.slice(start, end - start), enough, target)
+                start = end
+
+    def terms_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in gathered(batches, ROWS):
+            counts, *names, _ = merge(pa.Table.from_batches(held), enough, split=True)
+            yield counts.batch(*names, target)
 
     def keep_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out: list[tuple] = []
-        for (lang, term), rows in groupby(rows_of(batches), itemgetter(0, 2)):
-            by_source: dict[str, int] = {}
-            found: tuple = ()
-            for _, source, _, n, ids in rows:
-                by_source[source] = by_source.get(source, 0) + n
-                if len(found) < enough:
-                    found = joined(found, tuple(ids), enough)
-            if len(found) >= enough:
-                total = sum(by_source.values())
-                out += [(lang, source, term, n, total, i == 0) for i, (source, n) in enumerate(by_source.items())]
-            if len(out) >= ROWS:
-                yield record_batch(dict(zip(kept_target.names, zip(*out, strict=True), strict=True)), kept_target)
-                out = []
-        if out:
-            yield record_batch(dict(zip(kept_target.names, zip(*out, strict=True), strict=True)), kept_target)
+        unfinished: list[pa.RecordBatch] = []
+        for held in gathered(batches, ROWS):
+            counts, *names, last = merge(pa.Table.from_batches(unfinished + held), enough, split=False)
+            whole = counts.batch(*names, target)
+            place = int(np.searchsorted(counts.key, last))  # rows come in order, so only the last term may go on
+            unfinished = [whole.slice(place, 1)]
+            yield from map(flat, (whole.slice(0, place), whole.slice(place + 1)))
+        yield from map(flat, unfinished)
+
+    def flat(rows: pa.RecordBatch) -> pa.RecordBatch:
+        rows = rows.filter(pa.array(np.asarray(rows["docs"].value_lengths()) >= enough))
+        sizes, n = np.asarray(rows["sources"].value_lengths()), np.asarray(rows["counts"].flatten())
+        starts = np.cumsum(sizes) - sizes
+        each = np.repeat(np.arange(len(sizes)), sizes)
+        first = np.zeros(len(n), bool)
+        first[starts] = True
+        return record_batch({
+            "lang": rows["lang"].take(pa.array(each)), "source": rows["sources"].flatten(), "word": rows["word"].take(pa.array(each)),
+            "n": n, "lang_n": np.add.reduceat(n, starts)[each] if len(n) else n, "first": first,
+        }, kept_target)
 
     rows = docs.select(
         *groups_of(lang_col, source_col), F.coalesce(F.col(id_col).cast("bigint"), F.lit(-(2**63))).alias("doc"),
         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
     )
-    chunks = rows.mapInArrow(count_chunks, COUNTS).repartition("word").sortWithinPartitions("word")
-    terms = chunks.mapInArrow(split_chunks, COUNTS).repartition("lang", "word").sortWithinPartitions("lang", "word")
+    chunks = rows.mapInArrow(chunks_of, COUNTS).repartition("word").sortWithinPartitions("word")
+    terms = chunks.mapInArrow(terms_of, COUNTS).repartition("lang", "word").sortWithinPartitions("lang", "word")
     return terms.mapInArrow(keep_common, kept).withColumn("word", F.col("word").cast("string")).withColumnRenamed("word", "term")
 
 
-def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows of record batches as tuples, a slice at a time."""
-    for batch in batches:
-        for i in range(0, batch.num_rows, ROWS):
-            yield from zip(*(c.to_pylist() for c in batch.slice(i, ROWS).columns), strict=True)
-
-
 def groups_of(lang_col: str, source_col: str) -> list[Column]:
     return [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for c, name in ((lang_col, "lang"), (source_col, "source"))]
 
