@@ -31,7 +31,7 @@ CHUNK = np.array([c != 0x20 and not 0x09 <= c <= 0x0D for c in range(256)])
 TERM = np.array([c > 0x7F or chr(c).isalpha() for c in range(256)])
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 #: Bytes of text whose chunks are counted together, and rows whose counts are merged at once.
-TEXT_BYTES = 1 << 24
+TEXT_BYTES = 1 << 25
 ROWS = 60_000
 #: Most cells of one block of the comparison (more only if a single term has more sources).
 CELLS = 1 << 18
@@ -47,15 +47,17 @@ def pieces(texts: pa.BinaryArray, inside: np.ndarray) -> tuple[np.ndarray, pa.Bi
     raw = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
     bounds = bounds - bounds[0]
     kept = inside[raw]
-    first = kept.copy()
+    first, last = kept.copy(), kept.copy()
     first[1:] &= ~kept[:-1]
-    starts = bounds[:-1][bounds[:-1] < bounds[1:]]
-    first[starts] = kept[starts]  # no run goes on from one text to the next
-    places = np.cumsum(kept, dtype=np.int32)
+    last[:-1] &= ~kept[1:]
+    whole = bounds[:-1] < bounds[1:]  # no run goes on from one text to the next
+    first[bounds[:-1][whole]] = kept[bounds[:-1][whole]]
+    last[bounds[1:][whole] - 1] = kept[bounds[1:][whole] - 1]
     found = np.flatnonzero(first)
-    ends = np.append(places[found] - 1, places[-1] if len(places) else 0).astype(np.int32)
+    ends = np.zeros(len(found) + 1, np.int32)
+    np.cumsum(np.flatnonzero(last) - found + 1, out=ends[1:])
     runs = pa.Array.from_buffers(pa.binary(), len(found), [None, pa.py_buffer(ends), pa.py_buffer(raw[kept])])
-    return np.searchsorted(bounds, found, "right") - 1, runs
+    return (np.searchsorted(bounds, found, "right") - 1).astype(np.int32), runs
 
 
 def coded(values: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -104,7 +106,9 @@ def count_chunks(docs: pa.RecordBatch, enough: int, target: pa.Schema) -> pa.Rec
     """The chunks of some documents: counted in each document, then added up by language and source."""
     owner, runs = pieces(docs["text"], CHUNK)
     chunk, chunks = coded(runs)
-    held = np.sort(owner * max(len(chunks), 1) + chunk)
+    held = owner * np.int64(max(len(chunks), 1)) + chunk
+    del owner, runs, chunk
+    held.sort()
     first = starts_of(held)
     owner, chunk, n = held[first] // max(len(chunks), 1), held[first] % max(len(chunks), 1), np.diff(np.append(first, len(held)))
     (lang, langs), (source, sources) = coded(docs["lang"]), coded(docs["source"])
