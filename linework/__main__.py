@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linework.plans import inbox, incremental, landing, numbers, pairs, words
+from linework.plans import changes, comparisons, history, inbox, incremental, landing, numbers, pairs, words
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "word-count": words.word_counts,
@@ -32,7 +32,10 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "approx-distinct-words": words.approx_distinct_words,
     "approx-top-words": words.approx_top_words,
     "merge-word-counts": words.merged_word_counts,
+    "word-weights-by-file": words.word_weights_by_file,
+    "compare-word-counts": comparisons.compared_word_counts,
     "incremental-word-count": incremental.incremental_word_count,
+    "word-count-changes": changes.word_count_changes,
     "pairs": pairs.typed_pairs,
     "key-sort": pairs.key_sorted_pairs,
     "two-column-sort": pairs.two_column_sorted_pairs,
@@ -52,6 +55,10 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "approx-median-per-key": pairs.approx_medians,
     "drop-repeated-rows": pairs.distinct_pair_lines,
     "incremental-group-min": incremental.incremental_group_min,
+    "latest-value-per-key": history.latest_values,
+    "value-history-per-key": history.value_history,
+    "new-minimums-by-day": history.new_minimums_by_day,
+    "merge-upload-minimums": comparisons.upload_minimums,
     "longs": numbers.typed_longs,
     "ints": numbers.typed_ints,
     "global-max": numbers.largest_value,
@@ -69,6 +76,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "accept-inbox-numbers": inbox.accepted_number_rows,
     "repeated-loads": landing.repeated_pair_loads,
     "late-files": landing.late_pair_files,
+    "landing-report": landing.landing_report,
 }
 
 USAGE = "usage: python -m linework list | <query> <tables folder> <output folder> [--show N]"

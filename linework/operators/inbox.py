@@ -65,14 +65,12 @@ def check_lines(inbox: DataFrame) -> DataFrame:
 
 
 def malformed_lines(inbox: DataFrame) -> DataFrame:
-    """``(src, offset, kind, line)`` of every malformed place.
+    """``(src, offset, kind, line)`` of every malformed line; different ones at one place each give a row.
 
-    A place is malformed when any of its rows is, so the rows are checked first and
-    only malformed ones are shuffled to collapse repeated loads into their place.
+    Only malformed lines are shuffled, to drop the copies left by repeated loads.
     """
     bad = inbox.select("src", "offset", "line").where(~line_is_valid(line_kind("src"), F.col("line")))
-    places = bad.groupBy("src", "offset").agg(F.array_min(F.collect_set("line")).alias("line"))
-    return places.select("src", "offset", line_kind("src").alias("kind"), "line")
+    return bad.distinct().select("src", "offset", line_kind("src").alias("kind"), "line")
 
 
 def file_status(inbox: DataFrame) -> DataFrame:
@@ -89,18 +87,22 @@ def file_status(inbox: DataFrame) -> DataFrame:
     )
 
 
-def accepted_places(inbox: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
-    """Places of accepted files of the given kinds: ``src, offset, kind, line``.
+def accepted_rows(inbox: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """``(src, offset, line)`` of every row in an accepted file of the given kinds.
 
-    A file is accepted when none of its rows is malformed, so the files are found before
-    rows meet in their places, and joined back on ``src``; adaptive execution broadcasts that per-file table when its measured size
-    is small and splits a very large file's rows across tasks otherwise.
+    A file is accepted when none of its rows is malformed. The accepted files are joined
+    back on ``src``; adaptive execution broadcasts that per-file table when its measured
+    size is small and splits a very large file's rows across tasks otherwise.
     """
     rows = inbox.where(line_kind("src").isin(list(kinds))).select("src", "offset", "line")
     bad = ~line_is_valid(line_kind("src"), F.col("line"))
     good_files = rows.groupBy("src").agg(F.max(bad).alias("_lw_any_bad")).where(~F.col("_lw_any_bad"))
-    good_rows = rows.join(good_files.select("src"), "src", "left_semi")
-    return check_lines(good_rows).select("src", "offset", "kind", "line")
+    return rows.join(good_files.select("src"), "src", "left_semi")
+
+
+def accepted_places(inbox: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Places of accepted files of the given kinds: ``src, offset, kind, line``."""
+    return check_lines(accepted_rows(inbox, kinds)).select("src", "offset", "kind", "line")
 
 
 def accepted_pairs(inbox: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ places AS (
 bad_files AS (SELECT DISTINCT src FROM places WHERE bad)
 """
 
-MALFORMED_LINES_SQL = INBOX_PLACES_SQL + 'SELECT src, "offset", kind, line FROM places WHERE bad'
+MALFORMED_LINES_SQL = INBOX_PLACES_SQL + 'SELECT DISTINCT src, "offset", kind, line FROM checked WHERE bad'
 
 FILE_STATUS_SQL = INBOX_PLACES_SQL + """
 SELECT src, any_value(kind) AS kind, count(*) AS n_lines, count(*) FILTER (WHERE bad) AS n_bad,

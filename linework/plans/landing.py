@@ -1,15 +1,21 @@
-"""Landing quality of a line table: files loaded more than once and files that landed late.
+"""Landing quality of line tables: what landed each day, files loaded again and late files.
 
-Both group by source file with a partial aggregate before the shuffle, so a very large
+All group by source file with a partial aggregate before the shuffle, so a very large
 file is summarized in every task before its rows meet.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.sources.lines import read_line_table
+from linework.operators.parse import utc_date
+from linework.session import checkpoint_dir
+from linework.sources.lines import LINE_SCHEMA, read_line_table
+
+LINE_TABLES = ("pair_lines", "text_lines", "long_lines", "int_lines", "count_lines", "inbox_lines")
 
 # Seconds in a day: a file is late when it lands more than this after it was written.
 DAY_SECONDS = 86400
@@ -37,11 +43,42 @@ def late_files(lines: DataFrame, late_after_seconds: int = DAY_SECONDS) -> DataF
         F.min("written").alias("written"), F.min("landed").alias("landed")
     )
     delay = F.unix_seconds(F.col("landed")) - F.unix_seconds(F.col("written"))
-    return files.select("src", "written", "landed", delay.alias("delay_seconds")).where(
-        F.col("delay_seconds") > late_after_seconds
+    return files.where(is_late(late_after_seconds)).select("src", "written", "landed", delay.alias("delay_seconds"))
+
+
+def is_late(late_after_seconds: int = DAY_SECONDS) -> Column:
+    """Whether a row landed more than this after it was written, to the microsecond; NULL without a write time."""
+    return F.unix_micros("landed") - F.unix_micros("written") > late_after_seconds * 1_000_000
+
+
+def daily_loads(lines: DataFrame) -> DataFrame:
+    """``(day, table_name, n_files, n_rows, n_bytes, n_copies, n_late_files)`` for each table and UTC day with rows.
+
+    ``n_copies`` counts the rows that equal an earlier one in every column. To find them,
+    rows are compared by their texts, long ones by a digest, so long lines are never shuffled.
+    """
+    size = F.octet_length("line")
+    text = F.when(size < 64, F.col("line")).otherwise(F.sha2("line", 256))  # a digest has 64 characters
+    rows = lines.select("table_name", utc_date("landed").alias("day"), "src", "offset", "landed", "written", text.alias("text"), (size + 1).cast("bigint").alias("size"))
+    different = rows.groupBy("table_name", "day", "src", "offset", "landed", "written", "text").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
+    files = different.groupBy("table_name", "day", "src").agg(
+        F.sum("n").alias("n"), F.sum("size").alias("size"), F.sum(F.col("n") - 1).alias("copies"), F.max(is_late()).alias("late")
+    )
+    return files.groupBy("day", "table_name").agg(
+        F.count(F.lit(1)).alias("n_files"), F.sum("n").alias("n_rows"), F.sum("size").alias("n_bytes"),
+        F.sum("copies").alias("n_copies"), F.count_if("late").alias("n_late_files"),
     )
 
 
+def landing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What landed in each table on every day from the first landing to the last, days without rows included."""
+    lines = reduce(DataFrame.unionByName, [read_line_table(spark, tables_dir, name).select(F.lit(name).alias("table_name"), *LINE_SCHEMA.names) for name in LINE_TABLES])
+    checkpoint_dir(spark)
+    loads = daily_loads(lines).checkpoint()  # a few rows a day, needed twice
+    days = loads.select(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    return days.select("day", F.explode(F.array(*map(F.lit, LINE_TABLES))).alias("table_name")).join(loads, ["day", "table_name"], "left").na.fill(0)
+
+
 def repeated_pair_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files of the pair table loaded more than once."""
     return repeated_loads(read_line_table(spark, tables_dir, "pair_lines").select("src", "offset"))
@@ -66,5 +103,23 @@ WITH files AS (
   SELECT src, min(written) AS written, min(landed) AS landed FROM pair_lines
   WHERE written IS NOT NULL GROUP BY src)
 SELECT src, written, landed, epoch_us(landed) // 1000000 - epoch_us(written) // 1000000 AS delay_seconds
-FROM files WHERE epoch_us(landed) // 1000000 - epoch_us(written) // 1000000 > 86400
+FROM files WHERE epoch_us(landed) - epoch_us(written) > 86400000000
+"""
+
+LANDING_REPORT_SQL = """
+WITH lines AS (
+  SELECT 'pair_lines' AS table_name, * FROM pair_lines UNION ALL BY NAME SELECT 'text_lines' AS table_name, * FROM text_lines
+  UNION ALL BY NAME SELECT 'long_lines' AS table_name, * FROM long_lines UNION ALL BY NAME SELECT 'int_lines' AS table_name, * FROM int_lines
+  UNION ALL BY NAME SELECT 'count_lines' AS table_name, * FROM count_lines UNION ALL BY NAME SELECT 'inbox_lines' AS table_name, * FROM inbox_lines),
+dated AS (SELECT timezone('UTC', landed)::DATE AS day, * FROM lines),
+days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM dated),
+names AS (SELECT unnest(['pair_lines', 'text_lines', 'long_lines', 'int_lines', 'count_lines', 'inbox_lines']) AS table_name),
+loads AS (
+  SELECT day, table_name, count(DISTINCT src) AS n_files, count(*) AS n_rows, sum(strlen(line) + 1) AS n_bytes,
+         count(DISTINCT src) FILTER (WHERE landed > written + INTERVAL 24 HOURS) AS n_late_files
+  FROM dated GROUP BY ALL),
+different AS (SELECT day, table_name, count(*) AS n FROM (SELECT DISTINCT * FROM dated) GROUP BY ALL)
+SELECT day, table_name, coalesce(n_files, 0) AS n_files, coalesce(n_rows, 0) AS n_rows, CAST(coalesce(n_bytes, 0) AS BIGINT) AS n_bytes,
+       coalesce(n_rows - n, 0) AS n_copies, coalesce(n_late_files, 0) AS n_late_files
+FROM days CROSS JOIN names LEFT JOIN loads USING (day, table_name) LEFT JOIN different USING (day, table_name)
 """

@@ -9,6 +9,7 @@ lazy DataFrame. Tokens are split at single spaces as described in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linework.operators.aggregate import merge_counts, repeated_texts, vocabulary_size, word_count
 from linework.operators.approx import approx_distinct, approx_frequent_items
@@ -16,11 +17,14 @@ from linework.operators.dedup import drop_repeated_rows
 from linework.operators.order import by_frequency, rank_all, top_ranked
 from linework.operators.parse import parse_counts, with_day
 from linework.operators.tokenize import split_lines, tokenize
+from linework.session import work_path
 from linework.sources.lines import read_line_table, read_table
+from linework.sources.tables import write_table
 
 TEXT = "text_lines"
 COUNTS = "count_lines"
 
+
 def text_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_line_table(spark, tables_dir, TEXT)
 
@@ -98,6 +102,24 @@ def merged_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_counts(counts).orderBy("word")
 
 
+def word_weights_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(src, word, cnt, n_files, weight)``: how typical each word is of each file, copies of a file left out.
+
+    ``weight`` is the word's count in the file times the logarithm of all files over those
+    that hold the word, so a word found in every file weighs nothing. The counts per file
+    are written once; the number of files of each word is joined back to them, and adaptive
+    execution splits the join where a word is found in very many files.
+    """
+    lines = text_table(spark, tables_dir).select("src", "offset", "line").distinct()
+    path = work_path(spark, "word-counts-by-file")
+    write_table(word_count(lines.select("src", "line"), "line", keys=["src"]), path)
+    counts = spark.read.parquet(path)
+    holders = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    n_files = text_table(spark, tables_dir).select("src").distinct().select(F.count(F.lit(1))).scalar()
+    weight = F.col("cnt") * F.ln(n_files / F.col("n_files"))
+    return counts.join(holders, "word").select("src", "word", "cnt", "n_files", weight.alias("weight"))
+
+
 # Reference SQL (DuckDB, tables registered as views under their own names) stating
 # what the word queries return; the tests compare each query with it.
 
@@ -168,5 +190,16 @@ FROM f GROUP BY 1
 """
 
 READ_LINES_SQL = """
-SELECT line FROM (SELECT src, "offset", min(line) AS line FROM text_lines GROUP BY src, "offset")
+SELECT line FROM (SELECT DISTINCT src, "offset", line FROM text_lines)
+"""
+
+WORD_WEIGHTS_BY_FILE_SQL = """
+WITH toks AS (
+  SELECT src, CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                   ELSE string_split(rtrim(line, ' '), ' ') END AS ts
+  FROM (SELECT DISTINCT src, "offset", line FROM text_lines)),
+counts AS (SELECT src, word, count(*) AS cnt FROM (SELECT src, unnest(ts) AS word FROM toks) GROUP BY ALL),
+holders AS (SELECT word, count(*) AS n_files FROM counts GROUP BY word)
+SELECT src, word, cnt, n_files, cnt * ln(CAST((SELECT count(DISTINCT src) FROM text_lines) AS DOUBLE) / n_files) AS weight
+FROM counts JOIN holders USING (word)
 """

@@ -198,8 +198,13 @@ def _start_update(agg: DataFrame, output_path: str, checkpoint_path: str, trigge
     return _start(writer, agg.sparkSession, state_partitions)
 
 
-def _start_append(rows: DataFrame, output_path: str, checkpoint_path: str, trigger: dict | None,
-                  name: str | None, state_partitions: int | None = None) -> StreamingQuery:
+def start_append(rows: DataFrame, output_path: str, checkpoint_path: str, trigger: dict | None,
+                 name: str | None, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query that appends its rows to a Parquet table, each once.
+
+    The claim lies in a folder that readers of the table pass over.
+    """
+    claim_output(rows.sparkSession, f"{output_path.rstrip('/')}/_claim", checkpoint_path)
     writer = (
         rows.writeStream.outputMode("append")
         .format("parquet")
@@ -285,7 +290,7 @@ def start_distinct_pairs(lines: DataFrame, output_path: str, checkpoint_path: st
                          name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Append each ``(k, v)`` the first time it is seen; the seen pairs live in the state."""
     first_seen = parse_pairs(lines).dropDuplicates(["k", "v"])
-    return _start_append(first_seen, output_path, checkpoint_path, trigger, name, state_partitions)
+    return start_append(first_seen, output_path, checkpoint_path, trigger, name, state_partitions)
 
 
 def read_distinct_pairs(spark: SparkSession, output_path: str) -> DataFrame:
@@ -295,15 +300,15 @@ def read_distinct_pairs(spark: SparkSession, output_path: str) -> DataFrame:
 def start_inbox_validation(lines: DataFrame, output_path: str, checkpoint_path: str,
                            trigger: dict | None = None, name: str | None = None,
                            state_partitions: int | None = None) -> StreamingQuery:
-    """Append each malformed uploaded line to a quarantine table, once per place."""
+    """Append each malformed uploaded line to a quarantine table, once however often its file is loaded."""
     kind = line_kind("src")
     bad = (
         lines.select("src", "offset", "line", kind.alias("kind"))
         .where(~line_is_valid(F.col("kind"), F.col("line")))
-        .dropDuplicates(["src", "offset"])
+        .dropDuplicates(["src", "offset", "line"])
         .select("src", "offset", "kind", "line")
     )
-    return _start_append(bad, output_path, checkpoint_path, trigger, name, state_partitions)
+    return start_append(bad, output_path, checkpoint_path, trigger, name, state_partitions)
 
 
 def read_quarantine(spark: SparkSession, output_path: str) -> DataFrame:

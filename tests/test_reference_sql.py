@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from linework.plans import inbox, incremental, landing, numbers, pairs, words
+from linework.plans import changes, comparisons, history, inbox, incremental, landing, numbers, pairs, words
 from tests.reference import assert_same_rows
 
 CASES = [
@@ -57,6 +57,14 @@ CASES = [
     (incremental.incremental_group_min, pairs.GROUP_MIN_SQL),
     (landing.repeated_pair_loads, landing.REPEATED_PAIR_LOADS_SQL),
     (landing.late_pair_files, landing.LATE_PAIR_FILES_SQL),
+    (landing.landing_report, landing.LANDING_REPORT_SQL),
+    (history.latest_values, history.LATEST_VALUES_SQL),
+    (history.value_history, history.VALUE_HISTORY_SQL),
+    (history.new_minimums_by_day, history.NEW_MINIMUMS_SQL),
+    (comparisons.compared_word_counts, comparisons.COMPARED_WORD_COUNTS_SQL),
+    (comparisons.upload_minimums, comparisons.UPLOAD_MINIMUMS_SQL),
+    (words.word_weights_by_file, words.WORD_WEIGHTS_BY_FILE_SQL),
+    (changes.word_count_changes, changes.WORD_COUNT_CHANGES_SQL),
 ]
 
 
