@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,3 +74,35 @@ def sent_if_small(df: DataFrame, most: int = 200_000) -> DataFrame:
     from pyspark.sql import functions as F
 
     return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+
+
+def pieces(texts: pa.BinaryArray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.BinaryArray]:
+    """The longest runs of ``inside`` bytes in the texts: the text that each is from, its place in all texts put together, and the run."""
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    raw = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
+    bounds = bounds - bounds[0]
+    kept = inside[raw]
+    first, last = kept.copy(), kept.copy()
+    first[1:] &= ~kept[:-1]
+    last[:-1] &= ~kept[1:]
+    whole = bounds[:-1] < bounds[1:]  # no run goes on from one text to the next
+    first[bounds[:-1][whole]] = kept[bounds[:-1][whole]]
+    last[bounds[1:][whole] - 1] = kept[bounds[1:][whole] - 1]
+    found = np.flatnonzero(first)
+    ends = np.zeros(len(found) + 1, np.int32)
+    np.cumsum(np.flatnonzero(last) - found + 1, out=ends[1:])
+    runs = pa.Array.from_buffers(pa.binary(), len(found), [None, pa.py_buffer(ends), pa.py_buffer(raw[kept])])
+    return (np.searchsorted(bounds, found, "right") - 1).astype(np.int32), found, runs
+
+
+def coded(values: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """A number for each value, and the different values by number."""
+    codes = values.dictionary_encode()
+    return codes.indices.to_numpy(zero_copy_only=False).astype(np.int64), codes.dictionary
+
+
+def spread(sizes: np.ndarray, taken: np.ndarray) -> np.ndarray:
+    """The places of all list entries of the ``taken`` rows, for lists of these ``sizes`` that lie end to end."""
+    many = sizes[taken]
+    return np.arange(many.sum()) + np.repeat((np.cumsum(sizes) - sizes)[taken] - (np.cumsum(many) - many), many)

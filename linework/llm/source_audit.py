@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linework.llm.common import arrow_schema, record_batch, stored
+from linework.llm.common import arrow_schema, coded, pieces, record_batch, spread, stored
 
 #: Bytes that belong to a chunk, and to a term: letters A to Z and everything beyond ASCII, in UTF-8.
 CHUNK = np.array([c != 0x20 and not 0x09 <= c <= 0x0D for c in range(256)])
@@ -40,32 +40,6 @@ COUNTS = "lang string, word binary, sources array<string>, counts array<bigint>,
 SCALE = 1_000_000_000
 
 
-def pieces(texts: pa.BinaryArray, inside: np.ndarray) -> tuple[np.ndarray, pa.BinaryArray]:
-    """The longest runs of ``inside`` bytes in each text, and the text that each is from."""
-    _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
-    raw = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
-    bounds = bounds - bounds[0]
-    kept = inside[raw]
-    first, last = kept.copy(), kept.copy()
-    first[1:] &= ~kept[:-1]
-    last[:-1] &= ~kept[1:]
-    whole = bounds[:-1] < bounds[1:]  # no run goes on from one text to the next
-    first[bounds[:-1][whole]] = kept[bounds[:-1][whole]]
-    last[bounds[1:][whole] - 1] = kept[bounds[1:][whole] - 1]
-    found = np.flatnonzero(first)
-    ends = np.zeros(len(found) + 1, np.int32)
-    np.cumsum(np.flatnonzero(last) - found + 1, out=ends[1:])
-    runs = pa.Array.from_buffers(pa.binary(), len(found), [None, pa.py_buffer(ends), pa.py_buffer(raw[kept])])
-    return (np.searchsorted(bounds, found, "right") - 1).astype(np.int32), runs
-
-
-def coded(values: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """A number for each value, and the different values by number."""
-    codes = values.dictionary_encode()
-    return codes.indices.to_numpy(zero_copy_only=False).astype(np.int64), codes.dictionary
-
-
 def starts_of(keys: np.ndarray) -> np.ndarray:
     """Where each run of equal keys begins."""
     return np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
@@ -104,7 +78,7 @@ class Counts:
 
 def count_chunks(docs: pa.RecordBatch, enough: int, target: pa.Schema) -> pa.RecordBatch:
     """The chunks of some documents: counted in each document, then added up by language and source."""
-    owner, runs = pieces(docs["text"], CHUNK)
+    owner, _, runs = pieces(docs["text"], CHUNK)
     chunk, chunks = coded(runs)
     held = owner * np.int64(max(len(chunks), 1)) + chunk
     del owner, runs, chunk
@@ -127,7 +101,7 @@ def merge(rows: pa.Table, enough: int, split: bool) -> tuple[Counts, pa.Array, p
     sizes, holders = (np.asarray(rows[c].value_lengths()).astype(np.int64) for c in ("sources", "docs"))
     n, doc, times = np.asarray(rows["counts"].flatten()), np.asarray(rows["docs"].flatten()), np.ones(len(word), np.int64)
     if split:
-        owner, runs = pieces(words, TERM)
+        owner, _, runs = pieces(words, TERM)
         raw = LOWER[np.frombuffer(runs.buffers()[2], np.uint8)]
         term, words = coded(pa.Array.from_buffers(pa.binary(), len(runs), [None, runs.buffers()[1], pa.py_buffer(raw)]))
         # Row i holds a chunk of several terms: its counts are taken once for each of them.
@@ -143,12 +117,6 @@ def merge(rows: pa.Table, enough: int, split: bool) -> tuple[Counts, pa.Array, p
     return Counts(np.repeat(key, sizes), source, n, np.repeat(key, holders), doc, enough), words, langs, sources, int(key[-1]) if len(key) else -1
 
 
-def spread(sizes: np.ndarray, taken: np.ndarray) -> np.ndarray:
-    """The places of all list entries of the ``taken`` rows, for lists of these ``sizes`` that lie end to end."""
-    many = sizes[taken]
-    return np.arange(many.sum()) + np.repeat((np.cumsum(sizes) - sizes)[taken] - (np.cumsum(many) - many), many)
-
-
 def gathered(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[list[pa.RecordBatch]]:
     """Record batches in groups of at least ``least`` rows, the last one excepted."""
     held: list[pa.RecordBatch] = []

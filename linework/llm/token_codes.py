@@ -21,8 +21,9 @@ A second folder ``parts`` holds one row per part: the number of tokens before it
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
+from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
@@ -46,21 +47,27 @@ class Encoder:
 
     Such a tokenizer never merges across a line end or a single space between two visible
     characters, nor between letters and the signs after them. So the pieces between these
-    places are encoded once and remembered; ``remembered`` bounds their number. Texts with
-    other spacing are encoded whole.
+    places are encoded once and remembered, and all new pieces of a group of texts are
+    encoded in one call. ``remembered`` bounds the number of pieces: when half of them are
+    new, those that weren't used since the last time are forgotten. Texts with other
+    spacing are encoded whole.
     """
 
     #: Stands before a piece that has no space before it. Texts that hold it are encoded whole.
     BARE = "\x05"
-    SIGNS = re.compile(r"(\x05?[^\W\d_]+)([^\w\s]+)")
+    #: Letters with the signs after them, or any other piece without white space at an end.
+    PIECE = re.compile(r"(\x05?[^\W\d_]+)([^\w\s]+)|\x05?[^\s\x05](?:.*\S)?", re.DOTALL)
+    #: Characters of text whose new pieces are encoded together.
+    TOGETHER = 1 << 22
 
-    def __init__(self, path: str, remembered: int = 600_000):
+    def __init__(self, path: str, remembered: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.remembered = remembered
         self.line_end = self.whole("\n")
-        self.pieces: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {"\n": self.line_end.tobytes()}
+        self.older: dict[str, bytes] = {}
         self.opens = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
         for token, i in self.tokenizer.get_vocab().items():
             self.opens[i] = token.startswith("Ġ")  # the sign that stands for a leading space
@@ -68,44 +75,63 @@ class Encoder:
     def whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    def ids(self, text: str) -> np.ndarray:
-        """The ids that the tokenizer gives for ``text``."""
-        if self.BARE in text:
-            return self.whole(text)
-        words = (self.BARE + text.replace("\n", " \n " + self.BARE)).split(" ")
-        codes = list(map(self.pieces.get, words))
-        if None in codes:
-            if not self._learn({w for w, c in zip(words, codes, strict=True) if c is None}):
-                return self.whole(text)
+    def ids(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """The ids that the tokenizer gives for each text."""
+        held, size = [], 0
+        for text in texts:
+            held.append(text)
+            size += len(text)
+            if size >= self.TOGETHER:
+                yield from self._encode(held)
+                held, size = [], 0
+        yield from self._encode(held)
+
+    def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        cut = [[] if self.BARE in text else (self.BARE + text.replace("\n", " \n " + self.BARE)).split(" ") for text in texts]
+        self._learn(set().union(*cut))
+        for text, words in zip(texts, cut, strict=True):
             codes = list(map(self.pieces.get, words))
-            if None in codes:  # the memory was full and began anew
-                return self.whole(text)
-        return np.frombuffer(b"".join(codes), np.uint32)
-
-    def _learn(self, new: set[str]) -> bool:
-        """Remember the ids of new pieces; False if one of them has white space at an end."""
-        if any(x in ("", self.BARE) or x[-1].isspace() and x != "\n" or x.lstrip(self.BARE)[0].isspace() and x != "\n" for x in new):
-            return False
-        if len(self.pieces) > self.remembered:
-            self.pieces.clear()
-        self.pieces["\n"] = self.line_end.tobytes()
-        split = {x: (m[1], self.BARE + m[2]) for x in new if (m := self.SIGNS.fullmatch(x)) and m[1].lstrip(self.BARE).isalpha()}
-        single = {*(new - split.keys()), *(y for pair in split.values() for y in pair)}.difference(self.pieces)
-        if not self._remember([x for x in single if x[0] != self.BARE], " ", 0, lambda codes: self.opens[codes]):
-            return False
-        if not self._remember([x for x in single if x[0] == self.BARE], "\n", 1, lambda codes: codes == self.line_end[0]):
-            return False
-        self.pieces.update((x, self.pieces[a] + self.pieces[b]) for x, (a, b) in split.items())
-        return True
-
-    def _remember(self, names: list[str], before: str, skip: int, opens: Callable[[np.ndarray], np.ndarray]) -> bool:
-        """Encode pieces in one call, each after the sign ``before``, and cut the ids where ``opens`` holds."""
-        codes = self.whole("".join(before + x.lstrip(self.BARE) for x in names))
+            yield self.whole(text) if not words or None in codes else np.frombuffer(b"".join(codes), np.uint32)
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of all these pieces but those with white space at an end."""
+        if len(self.pieces) > self.remembered // 2:
+            self.older, self.pieces = self.pieces, {"\n": self.line_end.tobytes()}
+        new = words.difference(self.pieces)
+        if self.older:
+            known = new.intersection(self.older)
+            self.pieces.update(zip(known, map(self.older.get, known), strict=True))
+            new -= known
+        spaced, bare, split = set(), set(), []
+        for piece in new:
+            if not (match := self.PIECE.fullmatch(piece)):
+                continue
+            letters, signs = match.groups()
+            if letters and letters.lstrip(self.BARE).isalpha():
+                signs = self.BARE + signs
+                split.append((piece, letters, signs))
+                bare.add(signs)
+                piece = letters
+            (bare if piece[0] == self.BARE else spaced).add(piece)
+        self._remember(list(spaced.difference(self.pieces)), " ", 0, lambda codes: self.opens[codes])
+        self._remember(list(bare.difference(self.pieces)), "\n", 1, lambda codes: codes == self.line_end[0])
+        self.pieces.update((piece, self.pieces[a] + self.pieces[b]) for piece, a, b in split if a in self.pieces and b in self.pieces)
+
+    def _remember(self, names: list[str], before: str, skip: int, opens: Callable[[np.ndarray], np.ndarray]) -> None:
+        """Encode pieces in one call, each after the sign ``before``, and cut the ids where ``opens`` holds.
+
+        If the cuts don't fit, halves are tried, down to a single piece that can't be remembered.
+        """
+        if not names:
+            return
+        codes = self.whole("".join([before + x.lstrip(self.BARE) for x in names]))
         cuts = [*np.flatnonzero(opens(codes)).tolist(), len(codes)]
-        raw = codes.tobytes()
         if len(cuts) == len(names) + 1:
-            self.pieces.update((x, raw[4 * (a + skip) : 4 * b]) for x, a, b in zip(names, cuts, cuts[1:], strict=False))
-        return len(cuts) == len(names) + 1
+            raw = codes.tobytes()
+            self.pieces.update(zip(names, [raw[4 * (a + skip) : 4 * b] for a, b in pairwise(cuts)], strict=True))
+        elif len(names) > 1:
+            for half in (names[: len(names) // 2], names[len(names) // 2 :]):
+                self._remember(half, before, skip, opens)
 
 
 @cache
@@ -166,7 +192,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, id_col: str = "doc_
     target = arrow_schema(spark, SEGMENTS)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text, part = encoder(tokenizer).ids, TaskContext.get().partitionId()
+        encode_texts, part = encoder(tokenizer).ids, TaskContext.get().partitionId()
         start, held, size, names = 0, [], 0, []
 
         def segment() -> pa.RecordBatch:
@@ -176,8 +202,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, id_col: str = "doc_
 
         end = np.array([end_id], np.uint32)
         for batch in batches:
-            for name, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                held.append(np.concatenate([encode_text(text.as_py() or ""), end]))
+            for name, ids in zip(batch.column(0).to_pylist(), encode_texts(text.as_py() or "" for text in batch.column(1)), strict=True):
+                held.append(np.concatenate([ids, end]))
                 names.append(name)
                 size += len(held[-1])
                 if size >= SEGMENT_TOKENS:
