@@ -21,9 +21,9 @@ A second folder ``parts`` holds one row per part: the number of tokens before it
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from array import array
+from collections.abc import Iterator
 from functools import cache
-from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
@@ -42,96 +42,80 @@ SEGMENTS = (
 )
 
 
+#: How byte-level tokenizers write a byte: visible signs of Latin-1 stand for themselves, the others for signs after U+0100.
+SHOWN = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_SIGNS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in SHOWN)}
+#: Stands before a piece that has no space before it. Texts that hold it are encoded whole.
+BARE = "\x05"
+
+
+class Pieces(dict):
+    """Token ids of pieces of text as bytes, found by a byte-level BPE tokenizer when a piece is first looked up.
+
+    A piece that is empty or has white space in it raises a KeyError.
+    """
+
+    #: Letters, signs, or letters with signs after them: the parts that such a tokenizer merges within.
+    PARTS = re.compile(r"\x05?([^\W\d_]*)([^\w\s]*)")
+
+    def __init__(self, tokenizer, older: dict[str, bytes]):
+        super().__init__()
+        self.tokenizer, self.older = tokenizer, older
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece) or self._ids(piece)
+        self[piece] = ids
+        return ids
+
+    def _ids(self, piece: str) -> bytes:
+        bare = piece[:1] == BARE
+        text = piece[1:] if bare else piece
+        if len(text.split()) != 1 or text[0].isspace() or text[-1].isspace():
+            raise KeyError(piece)
+        parts = self.PARTS.fullmatch(piece)
+        if not parts or parts[1] and not parts[1].isalpha():
+            return np.array(self.tokenizer.encode(text if bare else " " + text, add_special_tokens=False).ids, np.uint32).tobytes()
+        if parts[1] and parts[2]:
+            return self[BARE * bare + parts[1]] + self[BARE + parts[2]]
+        signs = text if text.isascii() and text.isprintable() else text.encode().decode("latin-1").translate(BYTE_SIGNS)
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(signs if bare else "Ġ" + signs)]).tobytes()
+
+
 class Encoder:
     """Texts to token ids with a byte-level BPE tokenizer file of the ``tokenizers`` library.
 
     Such a tokenizer never merges across a line end or a single space between two visible
-    characters, nor between letters and the signs after them. So the pieces between these
-    places are encoded once and remembered, and all new pieces of a group of texts are
-    encoded in one call. ``remembered`` bounds the number of pieces: when half of them are
-    new, those that weren't used since the last time are forgotten. Texts with other
-    spacing are encoded whole.
+    characters. So the pieces between these places are encoded once and remembered.
+    ``remembered`` bounds their number: when half of them are new, those that weren't used
+    since the last time are forgotten. Texts with other spacing are encoded whole.
     """
 
-    #: Stands before a piece that has no space before it. Texts that hold it are encoded whole.
-    BARE = "\x05"
-    #: Letters with the signs after them, or any other piece without white space at an end.
-    PIECE = re.compile(r"(\x05?[^\W\d_]+)([^\w\s]+)|\x05?[^\s\x05](?:.*\S)?", re.DOTALL)
-    #: Characters of text whose new pieces are encoded together.
-    TOGETHER = 1 << 22
-
     def __init__(self, path: str, remembered: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.remembered = remembered
-        self.line_end = self.whole("\n")
-        self.pieces: dict[str, bytes] = {"\n": self.line_end.tobytes()}
-        self.older: dict[str, bytes] = {}
-        self.opens = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
-        for token, i in self.tokenizer.get_vocab().items():
-            self.opens[i] = token.startswith("Ġ")  # the sign that stands for a leading space
+        self.pieces = self._renewed({})
+
+    def _renewed(self, older: dict[str, bytes]) -> Pieces:
+        pieces = Pieces(self.tokenizer, older)
+        pieces["\n"] = self.whole("\n").tobytes()
+        return pieces
 
     def whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    def ids(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
-        """The ids that the tokenizer gives for each text."""
-        held, size = [], 0
-        for text in texts:
-            held.append(text)
-            size += len(text)
-            if size >= self.TOGETHER:
-                yield from self._encode(held)
-                held, size = [], 0
-        yield from self._encode(held)
-
-    def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        cut = [[] if self.BARE in text else (self.BARE + text.replace("\n", " \n " + self.BARE)).split(" ") for text in texts]
-        self._learn(set().union(*cut))
-        for text, words in zip(texts, cut, strict=True):
-            codes = list(map(self.pieces.get, words))
-            yield self.whole(text) if not words or None in codes else np.frombuffer(b"".join(codes), np.uint32)
-
-    def _learn(self, words: set[str]) -> None:
-        """Remember the ids of all these pieces but those with white space at an end."""
+    def ids(self, text: str) -> np.ndarray:
+        """The ids that the tokenizer gives for ``text``."""
+        if BARE in text:
+            return self.whole(text)
         if len(self.pieces) > self.remembered // 2:
-            self.older, self.pieces = self.pieces, {"\n": self.line_end.tobytes()}
-        new = words.difference(self.pieces)
-        if self.older:
-            known = new.intersection(self.older)
-            self.pieces.update(zip(known, map(self.older.get, known), strict=True))
-            new -= known
-        spaced, bare, split = set(), set(), []
-        for piece in new:
-            if not (match := self.PIECE.fullmatch(piece)):
-                continue
-            letters, signs = match.groups()
-            if letters and letters.lstrip(self.BARE).isalpha():
-                signs = self.BARE + signs
-                split.append((piece, letters, signs))
-                bare.add(signs)
-                piece = letters
-            (bare if piece[0] == self.BARE else spaced).add(piece)
-        self._remember(list(spaced.difference(self.pieces)), " ", 0, lambda codes: self.opens[codes])
-        self._remember(list(bare.difference(self.pieces)), "\n", 1, lambda codes: codes == self.line_end[0])
-        self.pieces.update((piece, self.pieces[a] + self.pieces[b]) for piece, a, b in split if a in self.pieces and b in self.pieces)
-
-    def _remember(self, names: list[str], before: str, skip: int, opens: Callable[[np.ndarray], np.ndarray]) -> None:
-        """Encode pieces in one call, each after the sign ``before``, and cut the ids where ``opens`` holds.
-
-        If the cuts don't fit, halves are tried, down to a single piece that can't be remembered.
-        """
-        if not names:
-            return
-        codes = self.whole("".join([before + x.lstrip(self.BARE) for x in names]))
-        cuts = [*np.flatnonzero(opens(codes)).tolist(), len(codes)]
-        if len(cuts) == len(names) + 1:
-            raw = codes.tobytes()
-            self.pieces.update(zip(names, [raw[4 * (a + skip) : 4 * b] for a, b in pairwise(cuts)], strict=True))
-        elif len(names) > 1:
-            for half in (names[: len(names) // 2], names[len(names) // 2 :]):
-                self._remember(half, before, skip, opens)
+            self.pieces.older = {}  # let go of the oldest before the next ones are remembered
+            self.pieces = self._renewed(self.pieces)
+        try:
+            return np.frombuffer(b"".join(map(self.pieces.__getitem__, (BARE + text.replace("\n", " \n " + BARE)).split(" "))), np.uint32)
+        except KeyError:
+            return self.whole(text)
 
 
 @cache
@@ -192,7 +176,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, id_col: str = "doc_
     target = arrow_schema(spark, SEGMENTS)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_texts, part = encoder(tokenizer).ids, TaskContext.get().partitionId()
+        encode_text, part = encoder(tokenizer).ids, TaskContext.get().partitionId()
         start, held, size, names = 0, [], 0, []
 
         def segment() -> pa.RecordBatch:
@@ -202,8 +186,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, id_col: str = "doc_
 
         end = np.array([end_id], np.uint32)
         for batch in batches:
-            for name, ids in zip(batch.column(0).to_pylist(), encode_texts(text.as_py() or "" for text in batch.column(1)), strict=True):
-                held.append(np.concatenate([ids, end]))
+            for name, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                held.append(np.concatenate([encode_text(text.as_py() or ""), end]))
                 names.append(name)
                 size += len(held[-1])
                 if size >= SEGMENT_TOKENS:
