@@ -4,10 +4,15 @@ Every word belongs to a unit: the most frequent words are units of their own, th
 share one by their last letters. The vectors of the units before a word predict the next
 unit through one matrix per distance, and a softmax over all units normalises the
 prediction. Within the unit a binary tree leads to the word: each fork has a vector of its
-own that tells from the words before which side comes next. Words also have a vector of
-their own for what follows them. Their number grows with the vocabulary; words too rare to
-learn from share a leaf of their unit's tree by their counts. So the probabilities of all
-words of the vocabulary and of one unseen word add up to 1.
+own that tells from the words before which side comes next. The most frequent words also
+have a vector of their own for what follows them.
+
+Only ``WORDS`` words have vectors, so the model that goes to all tasks has a bound. All other
+words, however many the corpus holds, share a leaf of their unit's tree. What tells them
+apart is counted: how often each occurs, and how often in each of 16 kinds of context, which
+are the sides of four planes through what the words before predict. These counts stay in a
+table and meet the texts in a join. The probabilities of all words of the vocabulary and of
+one unseen word add up to 1.
 
 The units' vectors are trained in numpy with noise-contrastive estimation. The objective needs
 the words only through the counts of unit pairs, which Spark gathers from all training
@@ -20,6 +25,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +36,15 @@ from linework.llm.common import arrow_schema, per_batch, record_batch, stored, t
 
 #: Ends every text; no word holds a space.
 END = b" "
-#: Words seen so often have vectors and go to all tasks; the others meet their counts in a join.
-SEEN = 20
+#: Most words that have vectors; the others meet their counts in a join.
+WORDS = 65_536
+#: Kinds of context by which the other words are counted, and the weight of their overall share against that in one kind.
+PLANES, KINDS, OVERALL = 4, 16, 6.0
 UNITS, OWN_UNITS, DISTANCES, DIMENSIONS = 128, 48, 4, 24
 LETTERS = 3
 TOKENS_AT_ONCE = 16_384
+#: Different words and kinds that a task counts before it passes them on.
+OTHERS_HELD = 300_000
 #: Made-up tokens without evidence that hold back the vectors of rare words and forks.
 PRIOR = 200
 #: Parts of the Newton step taken, as it overshoots where the words before tell much the same.
@@ -80,6 +90,12 @@ class Model:
     own_context: np.ndarray | None = None  #: leaf x dimension, added to its unit's context at distance 1
     tree: Tree | None = None
     leaf_counts: np.ndarray | None = None
+    planes: np.ndarray | None = None  #: dimension x plane; the last row holds their distances from zero
+    rest: np.ndarray | None = None  #: unit x kind: tokens of the words without vectors
+
+    def kinds(self, before: np.ndarray) -> np.ndarray:
+        """The kind of context of each place."""
+        return (before @ self.planes[:-1] > self.planes[-1]) @ (1 << np.arange(PLANES))
 
     def before(self, units: np.ndarray) -> np.ndarray:
         """What the units before each place tell of it; texts start after an end."""
@@ -183,42 +199,57 @@ def grow_tree(n: np.ndarray, units: np.ndarray, sums: np.ndarray, moments: np.nd
     return Tree(starts, steps[np.argsort(leaves, kind="stable")].astype(np.int32), np.concatenate(forks).astype(np.float32), np.concatenate(biases).astype(np.float32))
 
 
-def add_words(rows: DataFrame, model: Model) -> Model:
-    """``model`` with vectors for its words, from all texts in ``rows``."""
+def planes_of(context: np.ndarray, unit_counts: np.ndarray) -> np.ndarray:
+    """Planes across the widest axes of what the last word predicts, through the mean of all contexts."""
+    share = unit_counts / max(1, unit_counts.sum())
+    mean = share @ context[0]
+    _, turned = axes((context[0].T * share) @ context[0], mean)
+    widest = turned[:, -PLANES:]
+    return np.vstack([widest, (share @ context.sum(axis=0)) @ widest]).astype(np.float32)
+
+
+def add_words(rows: DataFrame, model: Model) -> tuple[Model, DataFrame]:
+    """``model`` with vectors for its words, and ``word, n, kinds`` for all others, from all texts in ``rows``."""
     spark = rows.sparkSession
-    sent = spark.sparkContext.broadcast(model)
+    sent = spark.sparkContext.broadcast(model)  # at most WORDS words
     size = len(model.counts) + UNITS
-    target = arrow_schema(spark, "part int, leaves binary, sums binary")
+    schema = "part int, leaves binary, sums binary, word binary, unit int, kind int, n bigint"
+    target = arrow_schema(spark, schema)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = sent.value
         total = np.zeros((size + DIMENSIONS, 2 * DIMENSIONS), np.float32)  # the last rows hold the products
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-        tokens = 0
-
-        def add() -> None:
-            leaves, near = (np.concatenate(x) for x in zip(*held, strict=True))
+        others: Counter = Counter()
+        marks = [bytes([kind]) for kind in range(KINDS)]
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            names = [key[:-1] for key in others]
+            none = [None] * len(names)
+            yield record_batch({
+                "part": none, "leaves": none, "sums": none, "word": names, "unit": [m.endings.get(w[-LETTERS:], UNITS - 1) for w in names],
+                "kind": [key[-1] for key in others], "n": list(others.values()),
+            }, target)
+            others.clear()
+
+        for words, owner in laid_out(batches):
+            places, units = _units_of(words, m.frequent, m.units, m.endings)
+            before, real = m.before(units), owner >= 0
+            after = np.concatenate([m.predicted[units[1:]], np.zeros((1, DIMENSIONS), np.float32)])
+            after[units == 0] = 0  # nothing follows an end
+            leaves, near = m.leaves(places, units)[real], np.concatenate([before, after], axis=1)[real]
             order = np.argsort(leaves, kind="stable")
             first = np.flatnonzero(np.diff(leaves[order], prepend=-1))
             total[leaves[order][first]] += np.add.reduceat(near[order], first)
             total[size:, :DIMENSIONS] += near[:, :DIMENSIONS].T @ near[:, :DIMENSIONS]
-            held.clear()
-
-        for batch in batches:
-            for text in texts(batch):
-                places, units = _units_of([*text.lower().split(), END], m.frequent, m.units, m.endings)
-                after = np.concatenate([m.predicted[units[1:]], np.zeros((1, DIMENSIONS), np.float32)])
-                held.append((m.leaves(places, units), np.concatenate([m.before(units), after], axis=1)))
-                tokens += len(units)
-                if tokens > 4 * TOKENS_AT_ONCE:
-                    add()
-                    tokens = 0
-        if held:
-            add()
+            rare = np.flatnonzero(places < 0)
+            others.update(words[i] + marks[kind] for i, kind in zip(rare.tolist(), m.kinds(before[rare]).tolist(), strict=True))
+            if len(others) > OTHERS_HELD:
+                yield from counted()
+        yield from counted()
         seen = np.flatnonzero(total.any(axis=1))
         for part in np.unique(seen // 1024):
             some = seen[seen // 1024 == part]
-            yield record_batch({"part": [part], "leaves": [some.tobytes()], "sums": [total[some].tobytes()]}, target)
+            yield record_batch({"part": [part], "leaves": [some.tobytes()], "sums": [total[some].tobytes()], **dict.fromkeys(("word", "unit", "kind", "n"), [None])}, target)
 
     def together(tables: pa.Table) -> pa.Table:
         part = tables.column("part")[0].as_py()
@@ -227,17 +258,22 @@ def add_words(rows: DataFrame, model: Model) -> Model:
             total[np.frombuffer(leaves.as_py(), np.int64) - 1024 * part] += np.frombuffer(sums.as_py(), np.float32).reshape(-1, 2 * DIMENSIONS)
         return pa.table({"part": pa.array([part], pa.int32()), "sums": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
 
-    # Every task sends sums for all its words, so there are no more tasks than cores.
-    sums = rows.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(gather, "part int, leaves binary, sums binary")
+    gathered = stored(rows.mapInArrow(gather, schema), "word-contexts")
     total = np.zeros((-(-(size + DIMENSIONS) // 1024), 1024, 2 * DIMENSIONS), np.float32)
+    sums = gathered.where("part IS NOT NULL").select("part", "leaves", "sums")
     for row in sums.groupBy("part").applyInArrow(together, "part int, sums binary").toLocalIterator():
         total[row["part"]] = np.frombuffer(row["sums"], np.float32).reshape(1024, -1)
     total = total.reshape(-1, 2 * DIMENSIONS)
     before, after = total[:size, :DIMENSIONS].astype(float), total[:size, DIMENSIONS:].astype(float)
 
+    in_kind = [F.sum(F.when(F.col("kind") == kind, F.col("n")).otherwise(0)) for kind in range(KINDS)]
+    others = stored(gathered.where("word IS NOT NULL").groupBy("word", "unit").agg(F.sum("n").alias("n"), F.array(*in_kind).alias("kinds")), "other-words")
+    rest = np.zeros((UNITS, KINDS))
+    for row in others.groupBy("unit").agg(*[F.sum(F.col("kinds")[kind]) for kind in range(KINDS)]).collect():
+        rest[row[0]] = row[1:]
+
     units = np.concatenate([model.units, np.arange(UNITS)])
-    rest = model.unit_counts - np.bincount(model.units, model.counts, UNITS)
-    n = np.concatenate([model.counts, np.maximum(rest, 0)])
+    n = np.concatenate([model.counts, rest.sum(axis=1)])
     tree = grow_tree(n, units, before, total[size : size + DIMENSIONS, :DIMENSIONS] / max(1, n.sum()))
 
     share = model.unit_counts / max(1, model.unit_counts.sum())
@@ -246,7 +282,7 @@ def add_words(rows: DataFrame, model: Model) -> Model:
     np.add.at(of_unit, units, after)
     unlike = after - n[:, None] * (of_unit / np.maximum(model.unit_counts, 1)[:, None])[units]
     own = CONTEXT_STEP * (unlike @ turned / ((n + PRIOR)[:, None] * variance)) @ turned.T
-    return replace(model, own_context=own.astype(np.float32), tree=tree, leaf_counts=n)
+    return replace(model, own_context=own.astype(np.float32), tree=tree, leaf_counts=n, rest=rest), others.drop("unit")
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -264,9 +300,30 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return per_batch(docs.select("text"), make, "word binary, n bigint").where("n > 0").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def laid_out(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """The words of some texts in a row, and the number of each word's text in its batch.
+
+    Ends between the texts, numbered -1, keep each from seeing the words of another. No
+    group of texts goes over a batch; the last group of a batch may be empty.
+    """
+    for batch in batches:
+        words, numbers, sizes = [], [], []
+        for number, text in enumerate(texts(batch)):
+            own = text.lower().split()
+            words += own
+            words += [END] * DISTANCES
+            numbers += (number, -1)
+            sizes += (len(own) + 1, DISTANCES - 1)
+            if len(words) > 4 * TOKENS_AT_ONCE:
+                yield words, np.repeat(numbers, sizes)
+                words, numbers, sizes = [], [], []
+        if words:
+            yield words, np.repeat(numbers, sizes)
+
+
 def _units_of(words: list[bytes], frequent: dict[bytes, int], units: np.ndarray, endings: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
     """Each word's place among the frequent ones, or -1, and its unit."""
-    places = np.fromiter((frequent.get(w, -1) for w in words), np.int64, len(words))
+    places = np.fromiter(map(frequent.get, words, repeat(-1)), np.int64, len(words))
     found = units[places]
     rare = np.flatnonzero(places < 0)
     found[rare] = [endings.get(words[i][-LETTERS:], UNITS - 1) for i in rare.tolist()]
@@ -274,30 +331,30 @@ def _units_of(words: list[bytes], frequent: dict[bytes, int], units: np.ndarray,
 
 
 def learn(docs: DataFrame, text_col: str = "text") -> tuple[Model, DataFrame]:
-    """A model of all texts in ``docs`` and the table of their word counts. Null texts are empty."""
+    """A model of all texts in ``docs`` and the counts of the words without vectors. Null texts are empty."""
     spark = docs.sparkSession
     rows = docs.select(F.col(text_col).alias("text"))
     counts = stored(word_counts(rows), "word-counts")
     tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.where((F.col("word") != END) & (F.col("n") >= SEEN)).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    words, n = [END, *map(bytes, top["word"])], np.array([0, *top["n"]], np.int64)
+    top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(WORDS).collect()
+    words, n = [END, *(bytes(r["word"]) for r in top)], np.array([0, *(r["n"] for r in top)], np.int64)
     n[0] = (counts.where(F.col("word") == END).agg(F.sum("n")).first()[0]) or 0
     ending = F.substring("word", -LETTERS, LETTERS)
     common = counts.where(F.col("word") != END).groupBy(ending.alias("e")).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "e").limit(UNITS - OWN_UNITS - 1).collect()
     endings = {bytes(r["e"]): OWN_UNITS + i for i, r in enumerate(common)}
     units = np.array([i if i < OWN_UNITS else endings.get(w[-LETTERS:], UNITS - 1) for i, w in enumerate(words)], np.int64)
     frequent = {w: i for i, w in enumerate(words)}
-    sent = spark.sparkContext.broadcast((frequent, units, endings))  # words seen often enough
+    sent = spark.sparkContext.broadcast((frequent, units, endings))  # at most WORDS words
     target = arrow_schema(spark, "pair bigint, n bigint")
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(DISTANCES * UNITS * UNITS, np.int64)
-        for batch in batches:
-            for text in texts(batch):
-                _, found = _units_of([*text.lower().split(), END], *sent.value)
-                padded = np.concatenate([np.zeros(DISTANCES, np.int64), found])
-                codes = [(d * UNITS + padded[DISTANCES - 1 - d :][: len(found)]) * UNITS + found for d in range(DISTANCES)]
-                np.add.at(total, np.concatenate(codes), 1)
+        for words, owner in laid_out(batches):
+            _, found = _units_of(words, *sent.value)
+            padded = np.concatenate([np.zeros(DISTANCES, np.int64), found])
+            for d in range(DISTANCES):
+                codes = (d * UNITS + padded[DISTANCES - 1 - d :][: len(found)]) * UNITS + found
+                total += np.bincount(codes[owner >= 0], minlength=len(total))
         seen = np.flatnonzero(total)
         yield record_batch({"pair": seen, "n": total[seen]}, target)
 
@@ -306,7 +363,8 @@ def learn(docs: DataFrame, text_col: str = "text") -> tuple[Model, DataFrame]:
     table[gathered["pair"].to_numpy(np.int64)] = gathered["n"]
     table = table.reshape(DISTANCES, UNITS, UNITS)
     context, predicted = train_vectors(table)
-    return add_words(rows, Model(tokens, types, frequent, n, units, endings, table[0].sum(axis=0), context, predicted)), counts
+    unit_counts = table[0].sum(axis=0)
+    return add_words(rows, Model(tokens, types, frequent, n, units, endings, unit_counts, context, predicted, planes=planes_of(context, unit_counts)))
 
 
 def score(docs: DataFrame, model: Model, counts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -317,47 +375,55 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, id_col: str = "doc_i
     both id and text give one row. Other columns are ignored.
     """
     spark = docs.sparkSession
-    sent = spark.sparkContext.broadcast(model)
+    sent = spark.sparkContext.broadcast(model)  # at most WORDS words
     unseen = -np.log10(model.tokens + model.types + 1)
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
 
     def make():
         m = sent.value
         known = np.log1p(-1 / (m.tokens + m.types + 1)) / np.log(10)
-        in_leaf = known - np.log10(np.maximum(m.leaf_counts[-UNITS:], 1))
         plus_one = np.log10(m.counts + 1.0)
+        # What one token of a word adds to its share of the words without vectors: by its kind of context, and overall.
+        kind_weight = np.where(m.rest > 0, 1 / (np.maximum(m.rest, 1) * (1 + OVERALL)), 0)
+        weight = np.where(m.rest > 0, OVERALL / (1 + OVERALL), 1) / np.maximum(m.rest.sum(axis=1, keepdims=True), 1)
 
         def run(batch: pa.RecordBatch) -> Iterator[dict[str, list]]:
-            for number, text in enumerate(texts(batch)):
-                words = [*text.lower().split(), END]
+            ids, hashes = np.asarray(batch.column("id").fill_null(0)), np.asarray(batch.column("text_hash"))
+            for words, owner in laid_out(iter([batch])):
                 places, units = _units_of(words, m.frequent, m.units, m.endings)
-                each = m.log_probabilities(units, m.leaves(places, units)) / np.log(10)
-                usual = (places >= 0) & (m.counts[places] > 0)
-                at = places[usual]
-                rare = np.flatnonzero(~usual)
-                name, text_hash = batch.column("id")[number].as_py(), batch.column("text_hash")[number].as_py()
-                n = len(rare) + 1
+                each = m.log_probabilities(units, m.leaves(places, units)) / np.log(10) + known
+                usual = (places >= 0) & (m.counts[places] > 0) & (owner >= 0)
+                rare = np.flatnonzero(~usual & (owner >= 0))
+                first = int(owner[0])
+                numbers = np.arange(first, int(owner.max()) + 1)
+                of_text = lambda values: np.bincount(owner[usual] - first, values, len(numbers))
+                text, kinds = np.concatenate([numbers, owner[rare]]), m.kinds(m.before(units)[rare])
+                none = np.zeros(len(numbers))
                 yield {
-                    "id": [name] * n, "text_hash": [text_hash] * n,
-                    # The text's own row has a word that no text holds, so it meets no count.
-                    "word": [b" " + text_hash.to_bytes(8, "little", signed=True), *(words[i] for i in rare)],
-                    "tokens": np.concatenate([[len(at)], np.ones(n - 1, np.int64)]),
-                    "base": np.concatenate([[plus_one[at].sum()], np.zeros(n - 1)]),
-                    "score": np.concatenate([[each[usual].sum() + len(at) * known], each[rare] + in_leaf[units[rare]]]),
-                    "rare": np.arange(n) > 0,
+                    "id": pa.array(ids[text], mask=np.asarray(batch.column("id").is_null())[text]), "text_hash": hashes[text],
+                    # A text's own row has a word that no text holds, so it meets no count.
+                    "word": [*(b" " + x.tobytes() for x in hashes[numbers]), *(words[i] for i in rare.tolist())],
+                    "tokens": np.concatenate([of_text(None), np.ones(len(rare))]).astype(np.int64),
+                    "base": np.concatenate([of_text(plus_one[places[usual]]), np.zeros(len(rare))]),
+                    "score": np.concatenate([of_text(each[usual]), each[rare]]),
+                    "kind": np.concatenate([none, kinds]).astype(np.int32),
+                    "kind_weight": np.concatenate([none, kind_weight[units[rare], kinds]]),
+                    "weight": np.concatenate([none, weight[units[rare], kinds]]),
+                    "rare": np.arange(len(text)) >= len(numbers),
                 }
 
         return run
 
-    found = per_batch(rows, make, "id bigint, text_hash bigint, word binary, tokens bigint, base double, score double, rare boolean")
+    found = per_batch(rows, make, "id bigint, text_hash bigint, word binary, tokens bigint, base double, score double, kind int, kind_weight double, weight double, rare boolean")
     joined = found.join(counts, "word", "left")
     seen = ~F.col("rare") | F.col("n").isNotNull()
+    in_leaf = F.get("kinds", "kind") * F.col("kind_weight") + F.col("n") * F.col("weight")
     sums = joined.groupBy("id", "text_hash").agg(
         F.sum((~F.col("rare")).cast("int")).alias("rows"),
         F.sum("tokens").alias("n_tokens"),
         F.sum(F.when(seen, F.col("tokens")).otherwise(0)).alias("n_known"),
         (F.sum(F.col("base") + F.log10(F.coalesce("n", F.lit(0)) + 1.0)) + F.sum("tokens") * F.lit(float(unseen))).alias("base_score"),
-        F.sum(F.when(seen, F.col("score") + F.log10(F.coalesce("n", F.lit(1)).cast("double"))).otherwise(F.lit(float(unseen)))).alias("score"),
+        F.sum(F.when(~F.col("rare"), F.col("score")).when(seen, F.col("score") + F.log10(in_leaf)).otherwise(F.lit(float(unseen)))).alias("score"),
     )
     whole = lambda c: (F.col(c) / F.col("rows")).cast("bigint").alias(c)
     return sums.select(F.col("id").alias(id_col), whole("n_tokens"), whole("n_known"), *((F.col(c) / F.col("rows")).alias(c) for c in ("base_score", "score")))
