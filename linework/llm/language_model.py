@@ -39,7 +39,7 @@ END = b" "
 #: Most words that have vectors; the others meet their counts in a join.
 WORDS = 65_536
 #: Kinds of context by which the other words are counted, and the weight of their overall share against that in one kind.
-PLANES, KINDS, OVERALL = 4, 16, 6.0
+PLANES, KINDS, OVERALL = 4, 16, 2.0
 UNITS, OWN_UNITS, DISTANCES, DIMENSIONS = 128, 48, 4, 24
 LETTERS = 3
 TOKENS_AT_ONCE = 16_384
