@@ -29,7 +29,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from linework.llm.common import arrow_schema, per_batch, record_batch, stored, texts
@@ -105,9 +105,9 @@ class Model:
     def leaves(self, places: np.ndarray, units: np.ndarray) -> np.ndarray:
         return np.where(places >= 0, places, len(self.counts) + units)
 
-    def log_probabilities(self, units: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-        """Natural logarithm of each leaf's probability after the words before it."""
-        before = self.before(units)
+    def log_probabilities(self, units: np.ndarray, leaves: np.ndarray, before: np.ndarray | None = None) -> np.ndarray:
+        """Natural logarithm of each leaf's probability after the words before it; uses up ``before`` if it is given."""
+        before = self.before(units) if before is None else before
         within = self.tree.log_probabilities(before, leaves)
         before[1:] += self.own_context[leaves[:-1]]
         return within + self.unit_log_probabilities(units, before)
@@ -119,9 +119,12 @@ class Model:
         out = np.empty(len(units), np.float32)
         for at in range(0, len(units), TOKENS_AT_ONCE):
             now = units[at : at + TOKENS_AT_ONCE]
-            energy = before[at : at + len(now)] @ self.predicted.T + bias
-            energy -= energy.max(axis=1, keepdims=True)
-            out[at : at + len(now)] = energy[np.arange(len(now)), now] - np.log(np.exp(energy).sum(axis=1))
+            energy = before[at : at + len(now)] @ self.predicted.T
+            energy += bias
+            if np.abs(energy).max() > 60:  # beyond what single precision can raise to a power and add up
+                energy -= energy.max(axis=1, keepdims=True)
+            real = energy[np.arange(len(now)), now]
+            out[at : at + len(now)] = real - np.log(np.exp(energy, out=energy) @ np.ones(UNITS, np.float32))
         return out
 
 
@@ -330,13 +333,28 @@ def _units_of(words: list[bytes], frequent: dict[bytes, int], units: np.ndarray,
     return places, found
 
 
+def most_frequent(counts: DataFrame, most: int) -> list[Row]:
+    """The words with the highest counts, ``most`` at most, by falling count; words too close in count to part stay out together.
+
+    The driver sees a histogram of the counts, with 16 bins for each doubling, and then only the chosen words.
+    """
+    bins = counts.groupBy(F.floor(16 * F.log2("n")).alias("bin")).agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("bin")).collect()
+    held, least = 0, None
+    for row in bins:
+        held += row["words"]
+        if held > most:
+            break
+        least = row["bin"]
+    return [] if least is None else sorted(counts.where(F.floor(16 * F.log2("n")) >= least).collect(), key=lambda r: (-r["n"], r["word"]))
+
+
 def learn(docs: DataFrame, text_col: str = "text") -> tuple[Model, DataFrame]:
     """A model of all texts in ``docs`` and the counts of the words without vectors. Null texts are empty."""
     spark = docs.sparkSession
     rows = docs.select(F.col(text_col).alias("text"))
     counts = stored(word_counts(rows), "word-counts")
     tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(WORDS).collect()
+    top = most_frequent(counts.where(F.col("word") != END), WORDS)
     words, n = [END, *(bytes(r["word"]) for r in top)], np.array([0, *(r["n"] for r in top)], np.int64)
     n[0] = (counts.where(F.col("word") == END).agg(F.sum("n")).first()[0]) or 0
     ending = F.substring("word", -LETTERS, LETTERS)
@@ -391,13 +409,15 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, id_col: str = "doc_i
             ids, hashes = np.asarray(batch.column("id").fill_null(0)), np.asarray(batch.column("text_hash"))
             for words, owner in laid_out(iter([batch])):
                 places, units = _units_of(words, m.frequent, m.units, m.endings)
-                each = m.log_probabilities(units, m.leaves(places, units)) / np.log(10) + known
+                before = m.before(units)
                 usual = (places >= 0) & (m.counts[places] > 0) & (owner >= 0)
                 rare = np.flatnonzero(~usual & (owner >= 0))
+                in_kind = m.kinds(before[rare])
+                each = m.log_probabilities(units, m.leaves(places, units), before) / np.log(10) + known
                 first = int(owner[0])
                 numbers = np.arange(first, int(owner.max()) + 1)
                 of_text = lambda values: np.bincount(owner[usual] - first, values, len(numbers))
-                text, kinds = np.concatenate([numbers, owner[rare]]), m.kinds(m.before(units)[rare])
+                text, kinds = np.concatenate([numbers, owner[rare]]), in_kind
                 none = np.zeros(len(numbers))
                 yield {
                     "id": pa.array(ids[text], mask=np.asarray(batch.column("id").is_null())[text]), "text_hash": hashes[text],
