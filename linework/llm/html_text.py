@@ -3,15 +3,17 @@
 The standard library's HTML parser reads the page as a stream of events. Every block
 element begins a new line. Lines of the article hold much text for each tag, lines of
 menus little, so the ratio of text to tags is smoothed over neighbouring lines with a
-Gaussian kernel, and lines above a threshold mark the content. An article or main element
-around such lines is the content region; on other pages it is every page part that holds
-them. Inside it short paragraphs stay, while elements that are furniture by their name,
-class or role go.
+Gaussian kernel, and lines above a threshold mark the content. Every page part that holds
+content lines belongs to the content region. Article and main elements support their
+lines: these count as richer in text, so that text beside an article must be far denser to
+be content too. Inside the region short paragraphs stay, while elements that are furniture
+by their name, class or role go. The time is proportional to the page's length.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -42,6 +44,9 @@ PARTS = frozenset("html body main article section div header figure table ul ol
 #: Elements that belong to the text of the part around them.
 WITHIN_TEXT = frozenset("header figure table ul ol dl blockquote details".split())
 ALWAYS_OPEN = frozenset(["html", "body", "main"])
+STORIES = frozenset(["article", "main"])
+#: How much richer in text a line counts inside an article or main element.
+SUPPORT = 3.0
 
 
 class Lines(HTMLParser):
@@ -50,8 +55,10 @@ class Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.stack: list[tuple[str, int, bool]] = [("", 0, False)]  # name, part number, furniture
+        self.open = Counter([""])  # names on the stack
         self.parents = [0]
         self.names = [""]
+        self.in_story = [False]
         self.lines: list[list] = [[[], 0, 0]]
 
     def break_line(self) -> None:
@@ -61,22 +68,33 @@ class Lines(HTMLParser):
         else:
             last[2] = self.stack[-1][1]
 
-    def text_part(self, part: int) -> int:
-        """The page part whose text ``part`` belongs to."""
-        while self.names[part] in WITHIN_TEXT:
-            part = self.parents[part]
-        return part
+    def text_parts(self) -> list[int]:
+        """For every page part the one whose text it belongs to."""
+        found: list[int] = []
+        for part, (name, parent) in enumerate(zip(self.names, self.parents, strict=True)):
+            found.append(found[parent] if name in WITHIN_TEXT else part)
+        return found
+
+    def close_part(self) -> str:
+        """Leave the innermost open part."""
+        name = self.stack.pop()[0]
+        self.open[name] -= 1
+        return name
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in PARTS:
             marks = {w for k, v in attrs if v and k in ("class", "id", "role") for w in re.split(r"[^a-z]+", v.lower())} if attrs else set()
-            in_article = any(name in ("article", "main") for name, _, _ in self.stack)
-            gone = self.stack[-1][2] or tag in FURNITURE or tag == "header" and not in_article
+            in_story = self.in_story[self.stack[-1][1]]
+            gone = self.stack[-1][2] or tag in FURNITURE or tag == "header" and not in_story
             gone = gone or tag not in ALWAYS_OPEN and bool(marks & (COMMENT_MARKS if tag == "article" else MARKS))
             if tag == "body":  # an unclosed head ends here
-                gone, self.stack = False, [x for x in self.stack if x[0] in ("", "html")]
+                gone = in_story = False
+                while self.stack[-1][0] not in ("", "html"):
+                    self.close_part()
             self.parents.append(self.stack[-1][1])
             self.names.append(tag)
+            self.in_story.append(in_story or tag in STORIES)
+            self.open[tag] += 1
             self.stack.append((tag, len(self.parents) - 1, gone))
         if tag in BLOCKS:
             self.break_line()
@@ -90,11 +108,9 @@ class Lines(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in PARTS:
-            for i in range(len(self.stack) - 1, 0, -1):
-                if self.stack[i][0] == tag:
-                    del self.stack[i:]
-                    break
+        if tag in PARTS and self.open[tag]:
+            while self.close_part() != tag:
+                pass
         if tag in BLOCKS:
             self.break_line()
 
@@ -121,33 +137,30 @@ def main_text(html: str, sigma: float = 1.5) -> str:
     lines = [(text, tags, part) for pieces, tags, part in parser.lines if (text := " ".join("".join(pieces).split()))]
     if not lines:
         return ""
-    own_ratio = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
+    own_ratio = np.array([len(text) / max(1, tags) * (SUPPORT if parser.in_story[part] else 1) for text, tags, part in lines])
     ratio = smooth(own_ratio, sigma)
     least = min(ratio.std(), ratio.max())
     content = np.flatnonzero(ratio >= least)
-    held: dict[int, int] = {}  # characters of content by page part
+    parents, text_part = parser.parents, parser.text_parts()
+    held = [0] * len(parents)  # characters of content by page part
     for i in content:
-        part = lines[i][2]
-        while True:
-            held[part] = held.get(part, 0) + len(lines[i][0])
-            if not part:
-                break
-            part = parser.parents[part]
-    articles = [p for p in held if parser.names[p] in ("article", "main")]
-    if articles:  # all articles beside each other, as on a page that splits its story
-        top = max(articles, key=lambda p: (held[p], -p))
-        region = {p for p in articles if parser.parents[p] == parser.parents[top]}
+        held[lines[i][2]] += len(lines[i][0])
+    for part in range(len(parents) - 1, 0, -1):
+        held[parents[part]] += held[part]
+    stories = [p for p, name in enumerate(parser.names) if name in STORIES and held[p]]
+    if stories:  # all articles beside each other, as on a page that splits its story
+        top = max(stories, key=lambda p: (held[p], -p))
+        region = {p for p in stories if parents[p] == parents[top]}
         first, last = 0, len(lines) - 1
-        holders = set()
-    else:  # the smallest part around nearly all content, from its first to its last content line, and all parts that hold some
-        region = {max((p for p in held if held[p] >= 0.9 * held[0]), default=0)}
+    else:  # the smallest part around nearly all content, from its first to its last content line
+        region = {max(p for p, n in enumerate(held) if n >= 0.9 * held[0])}
         first, last = content[0], content[-1]
-        # A menu's last line is near the text, but not like it.
-        holders = {parser.text_part(lines[i][2]) for i in content if own_ratio[i] >= least}
-    inside = [False] * len(parser.parents)
+    # Other parts need a content line of their own: a menu's last line is near the text, but not like it.
+    holders = {text_part[lines[i][2]] for i in content if own_ratio[i] >= least}
+    inside = [False] * len(parents)
     for p in range(len(inside)):
-        inside[p] = p in region or p > 0 and inside[parser.parents[p]]
-    return "\n\n".join(text for i, (text, _, part) in enumerate(lines) if inside[part] and first <= i <= last or parser.text_part(part) in holders)
+        inside[p] = p in region or p > 0 and inside[parents[p]]
+    return "\n\n".join(text for i, (text, _, part) in enumerate(lines) if inside[part] and first <= i <= last or text_part[part] in holders)
 
 
 def extract(pages: DataFrame, html_col: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

@@ -149,7 +149,7 @@ def copies(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: float =
     # Spark sends the few targets to all tasks if they are small, else it deals both sides and splits large sources.
     rows = sized.join(targets.withColumnRenamed("source", "target_source"), F.col("source").eqNullSafe(F.col("target_source"))).select(
         "doc_id", "text_hash", "size", "n_rows", "source_size", "target",
-        F.floor(ratio).alias("whole"),
+        F.when(F.col("size") > 0, F.floor(ratio)).otherwise(0).alias("whole"),
         F.when(F.col("size") > 0, F.round(ratio - F.floor(ratio), 12)).otherwise(0.0).alias("part"),
         (F.pmod(hashed, F.lit(1 << 53)) / float(1 << 53)).alias("draw"),
         F.xxhash64("source").alias("source_hash"),

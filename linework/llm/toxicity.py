@@ -2,8 +2,8 @@
 
 Texts are folded first: lower case, look-alike letters of other scripts and digits or
 signs that stand for letters become Latin letters, hidden characters go. An Aho-Corasick
-automaton then finds the lexicon's word beginnings and the exception phrases in one pass
-over the whole text. A finding inside an exception phrase doesn't count. The weights
+automaton then finds the lexicon's words, word beginnings and exception phrases in one pass
+over the whole text, in time proportional to its length. A finding inside an exception phrase doesn't count. The weights
 found are summed, less what a harmless text of that length gathers by chance.
 """
 
@@ -32,6 +32,8 @@ HIDDEN = "­​‌‍⁠﻿"
 SIGNS = "\t\n\v\f\r\"#%&'()*+,-./:;<=>?[\\]^_`{|}~"
 FOLD = str.maketrans({**LOOK_ALIKES, **dict.fromkeys(HIDDEN), **dict.fromkeys(SIGNS, " ")})
 FULL_WIDTH = re.compile("[！-～]")
+#: Exclamation marks stand for letters only where a word goes on; elsewhere they are punctuation.
+CLOSING_MARKS = re.compile(r"(?<!!)!++(?![^\W_]|[@$])")
 BEGINNINGS = (4, 5, 6)
 
 
@@ -39,12 +41,14 @@ def fold(text: str) -> str:
     """``text`` with one spelling for letters that look alike, and signs as spaces."""
     if not text.isascii():
         text = FULL_WIDTH.sub(lambda m: chr(ord(m[0]) - 0xFEE0), text)
+    if "!" in text:
+        text = CLOSING_MARKS.sub(" ", text)
     return " " + text.lower().translate(FOLD) + " "
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Word beginnings with weights, and how to turn their sum into a score."""
+    """Word beginnings with weights, and how to turn their sum into a score. A term that ends in a space is a whole word."""
 
     weights: dict[str, float] = field(default_factory=lambda: dict.fromkeys(INSULTS, 4.0))
     exceptions: tuple[str, ...] = EXCEPTIONS
@@ -73,23 +77,29 @@ class Lexicon:
                     found[start] = max(weight, found.get(start, 0.0))
                 else:
                     spared.append((start, end))
-            total = sum(w for s, w in found.items() if not any(a <= s < b for a, b in spared))
+            spared.sort()
+            total, reach, passed = 0.0, 0, 0  # exception phrases that begin before a finding, and the furthest end among them
+            for start in sorted(found):
+                while passed < len(spared) and spared[passed][0] <= start:
+                    reach, passed = max(reach, spared[passed][1]), passed + 1
+                if start >= reach:
+                    total += found[start]
             return 1 / (1 + math.exp(min(50.0, self.threshold - total + self.per_word * folded.count(" "))))
 
         return score
 
 
-def beginnings(text: str) -> set[str]:
-    """The first 4, 5 and 6 letters of every word of a folded text."""
+def terms_of(text: str) -> set[str]:
+    """Every word of a folded text, closed by a space, and its first 4, 5 and 6 letters."""
     words = set(text.split())
-    return {w[:n] for w in words for n in BEGINNINGS if len(w) >= n}
+    return {w[:n] for w in words for n in BEGINNINGS if len(w) >= n} | {w + " " for w in words}
 
 
 def learn(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", min_evidence: float = 25.0,
           max_terms: int = 5_000) -> Lexicon:
     """A lexicon from texts labelled 1 (toxic) or 0; other labels and null texts take no part.
 
-    A word beginning joins the lexicon if a likelihood-ratio test links it to toxic texts
+    A word or word beginning joins the lexicon if a likelihood-ratio test links it to toxic texts
     with at least ``min_evidence``, the ``max_terms`` strongest at most. Its weight is the
     logarithm of its odds. The threshold is the one with the fewest errors on ``labelled``.
     Texts of a single label leave the built-in lexicon as it is.
@@ -103,7 +113,7 @@ def learn(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
         def count(batch: pa.RecordBatch) -> Iterator[dict[str, list]]:
             seen = Counter(), Counter()
             for raw, toxic in zip(texts(batch), batch.column("toxic").to_pylist(), strict=True):
-                seen[toxic].update(beginnings(fold(raw.decode())))
+                seen[toxic].update(terms_of(fold(raw.decode())))
             terms = list(seen[0] | seen[1])
             yield {"term": terms, "clean": [seen[0][t] for t in terms], "toxic": [seen[1][t] for t in terms]}
 
