@@ -1,16 +1,18 @@
 """Documents with nearly the same word n-grams: an exact Jaccard self-join.
 
 Documents are rows and hashed n-grams columns of a sparse matrix, whose product with its
-own transpose counts the n-grams that two documents share. The columns are dealt to
-tasks in blocks, and sizes keep the product small:
+own transpose counts the n-grams that two documents share. The product is worked out in
+blocks of columns: each block gives a pair's overlap there, the overlaps are added up, and
+pairs below the overlap that their sizes call for are discarded. Most entries of the
+product are never needed, as sizes rule them out beforehand:
 
 * Two sets can only be similar enough if they share one of their first n-grams in a
-  common order. Only those enter the product. The order puts n-grams that many documents
-  share last, so frequent passages rarely count as first.
+  common order. Only pairs that do enter the product. The order puts n-grams that many
+  documents share last, so frequent passages rarely count as first.
 * Sizes too far apart, or too few first n-grams for what two sets of such sizes must
   share there, rule a pair out before it is formed.
 * Equal sets are one row. In each column all rows are first paired with a single one;
-  those pairs are compared and joined to groups. After a few such turns only rows of
+  those pairs are counted and joined to groups. After a few such turns only rows of
   different groups are left to pair. A group of a million near copies thus costs some
   million pairs, not their square.
 
@@ -36,6 +38,9 @@ SHARED = 5
 #: Turns in which rows are paired with one row of their column only, and how many such rows a large group offers.
 PIVOT_TURNS = 2
 PIVOTS = 16
+#: Sets up to this size are one block; the columns of larger ones are cut into ``BLOCKS`` ranges of hashes.
+BLOCK_SIZE = 16_384
+BLOCKS = 64
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
 
@@ -67,7 +72,24 @@ def set_name(grams: np.ndarray) -> int:
     return int(mixed(grams.view(np.uint64) ^ ODD[0]).sum(dtype=np.uint64).view(np.int64)) if len(grams) else 0
 
 
-def groups(docs: DataFrame, n: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def blocks(grams: np.ndarray, percent: int, most: int = BLOCK_SIZE) -> Iterator[tuple[int, np.ndarray]]:
+    """A set's n-grams by block of columns; the block -1 is the whole set, if it has at most ``most``.
+
+    A set that can be similar to both smaller and larger sets than that comes in both forms.
+    """
+    if len(grams) <= most:
+        yield -1, grams
+    if 100 * len(grams) >= percent * most:
+        edges = np.arange(1 - BLOCKS // 2, BLOCKS // 2) * (2**64 // BLOCKS)
+        yield from enumerate(np.split(grams, np.searchsorted(grams, edges)))
+
+
+def least_overlap(size_a: Column, size_b: Column, percent: int) -> Column:
+    """How many n-grams two sets of these sizes share at least if they are similar enough."""
+    return F.ceil(percent * (size_a + size_b) / (100 + percent) - 1e-6)
+
+
+def groups(docs: DataFrame, n: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text", block_size: int = BLOCK_SIZE) -> DataFrame:
     """Every row's place among near duplicates: ``doc_id, row_key, n_shingles, component_id, stays``.
 
     Two documents are linked when they share at least ``percent`` of their joint n-grams;
@@ -75,7 +97,7 @@ def groups(docs: DataFrame, n: int = 5, percent: int = 75, id_col: str = "doc_id
     null texts among them, are linked with nothing. ``stays`` marks one document of each
     component, the one with the smallest id. ``row_key`` is the hash of id and text, so
     repeated rows share it. Null ids count as larger than all others. Other columns are
-    ignored.
+    ignored. The overlaps of sets above ``block_size`` are counted in parts.
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("row_key"))
 
@@ -96,7 +118,7 @@ def groups(docs: DataFrame, n: int = 5, percent: int = 75, id_col: str = "doc_id
     frequent = frequent.sort_values("gram")
     sets = seen.where("gram is null").select("doc_id", "row_key", F.col("size").alias("n_shingles"), "name")
 
-    links = _links(rows, sets, frequent["gram"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64), n, percent)
+    links = _links(rows, sets, frequent["gram"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64), n, percent, block_size)
     labels = components(links)
     # A document without words is its own component, named by its row.
     own = F.when(F.col("n_shingles") == 0, F.col("row_key")).otherwise(F.col("name"))
@@ -112,7 +134,7 @@ def groups(docs: DataFrame, n: int = 5, percent: int = 75, id_col: str = "doc_id
     )
 
 
-def _links(rows: DataFrame, sets: DataFrame, frequent: np.ndarray, counts: np.ndarray, n: int, percent: int) -> DataFrame:
+def _links(rows: DataFrame, sets: DataFrame, frequent: np.ndarray, counts: np.ndarray, n: int, percent: int, block_size: int) -> DataFrame:
     """``a, b``: links between names of different sets that join the same components as all similar pairs."""
     spark = rows.sparkSession
     order = spark.sparkContext.broadcast((frequent, counts))  # RANKED numbers at most
@@ -169,9 +191,11 @@ def _links(rows: DataFrame, sets: DataFrame, frequent: np.ndarray, counts: np.nd
     def may_match(x: str, y: str) -> Column:
         """Whether a column can be the rarest one that two similar sets share."""
         a, b = F.col(f"{x}size"), F.col(f"{y}size")
-        least_shared = F.ceil(percent * (a + b) / (100 + percent) - 1e-6) - F.ceil(percent * F.greatest(a, b) / 100 - 1e-6) + 1
+        least_shared = least_overlap(a, b, percent) - F.ceil(percent * F.greatest(a, b) / 100 - 1e-6) + 1
         return (F.least(a, b) * 100 >= F.greatest(a, b) * percent) & (F.least(f"{x}reach", f"{y}reach") >= least_shared)
 
+    # Equal sets are one row before any join.
+    one_each = stored(sets.where("n_shingles > 0").groupBy("name").agg(F.min("row_key").alias("row_key")), "names")
     column = Window.partitionBy("gram")
     tried = labels = None
     for turn in range(PIVOT_TURNS):
@@ -182,7 +206,7 @@ def _links(rows: DataFrame, sets: DataFrame, frequent: np.ndarray, counts: np.nd
         paired = left.select(pivot.alias("p"), "name", "size", "reach", "group").where((F.col("p.group") != F.col("group")) & may_match("p.", ""))
         pairs = paired.select(F.least("p.name", "name").alias("a"), F.greatest("p.name", "name").alias("b")).distinct()
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-        found = _similar(rows, sets, pairs, n, percent)
+        found = _similar(rows, one_each, pairs, n, percent, block_size)
         # Groups go on from those of the turn before, so new links settle in few rounds.
         tried, labels = (pairs, components(found)) if labels is None else (tried.union(pairs), components(_as_links(labels).union(found)))
 
@@ -191,7 +215,7 @@ def _links(rows: DataFrame, sets: DataFrame, frequent: np.ndarray, counts: np.nd
     apart = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.name") < F.col("y.name")) & (F.col("x.group") != F.col("y.group"))
     rest = x.join(y, apart & may_match("x.", "y.")).select(F.col("x.name").alias("a"), F.col("y.name").alias("b")).distinct()
     rest = stored(rest.join(tried, ["a", "b"], "left_anti"), "pairs")
-    return _as_links(labels).union(_similar(rows, sets, rest, n, percent))
+    return _as_links(labels).union(_similar(rows, one_each, rest, n, percent, block_size))
 
 
 def _as_links(labels: DataFrame) -> DataFrame:
@@ -210,36 +234,38 @@ def _between_groups(columns: DataFrame, labels: DataFrame) -> DataFrame:
     return grouped.join(ends.where("low <> high").select("gram"), "gram", "left_semi")
 
 
-def _similar(rows: DataFrame, sets: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` of set names whose whole sets are similar enough."""
+def _similar(rows: DataFrame, one_each: DataFrame, pairs: DataFrame, n: int, percent: int, block_size: int) -> DataFrame:
+    """The pairs ``a, b`` of set names whose overlaps, added up over all blocks of columns, are large enough."""
     wanted = pairs.select(F.col("a").alias("name")).union(pairs.select("b")).distinct()
-    one = sets.join(wanted, "name").groupBy("name").agg(F.min("row_key").alias("row_key")).select("row_key")
-    found = rows.select("row_key", "text").join(sent_if_small(one), "row_key").select("text")
+    found = rows.select("row_key", "text").join(sent_if_small(one_each.join(wanted, "name").select("row_key")), "row_key").select("text")
 
-    def whole():
+    def cut():
         def run(batch: pa.RecordBatch) -> Iterator[dict[str, list]]:
-            grams = [shingles(t, n) for t in texts(batch)]
-            yield {"name": [set_name(g) for g in grams], "grams": [g.tobytes() for g in grams]}
+            for text in texts(batch):
+                grams = shingles(text, n)
+                parts = [(block, part.tobytes()) for block, part in blocks(grams, percent, block_size) if len(part)]
+                yield {"name": [set_name(grams)] * len(parts), "size": [len(grams)] * len(parts), "block": [b for b, _ in parts], "grams": [g for _, g in parts]}
 
         return run
 
-    held = stored(per_batch(found, whole, "name bigint, grams binary").dropDuplicates(["name"]), "sets")
-    both = pairs.join(held.select(F.col("name").alias("b"), F.col("grams").alias("grams_b")), "b").join(held.select(F.col("name").alias("a"), F.col("grams").alias("grams_a")), "a")
+    held = stored(per_batch(found, cut, "name bigint, size bigint, block int, grams binary").dropDuplicates(["name", "block"]), "sets")
+    side = lambda x: held.select(F.col("name").alias(x), F.col("size").alias(f"size_{x}"), F.col("block").alias(f"block_{x}"), F.col("grams").alias(f"grams_{x}"))
+    in_blocks = F.greatest("size_a", "size_b") > block_size
+    both = pairs.join(side("b"), "b").join(side("a"), "a").where((F.col("block_a") == F.col("block_b")) & ((F.col("block_a") >= 0) == in_blocks))
 
-    def compare():
+    def multiply():
         def run(batch: pa.RecordBatch) -> Iterator[dict[str, list]]:
-            keep = []
+            shared = []
             for x, y in zip(batch.column("grams_a"), batch.column("grams_b"), strict=True):
-                x, y = np.frombuffer(x.as_py(), np.int64), np.frombuffer(y.as_py(), np.int64)
-                joint = np.sort(np.concatenate([x, y]), kind="stable")
-                common = int((joint[1:] == joint[:-1]).sum())
-                keep.append(common * 100 >= percent * (len(x) + len(y) - common))
-            some = batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-            yield {"a": some.column("a"), "b": some.column("b")}
+                joint = np.sort(np.concatenate([np.frombuffer(x.as_py(), np.int64), np.frombuffer(y.as_py(), np.int64)]), kind="stable")
+                shared.append(int((joint[1:] == joint[:-1]).sum()))
+            yield {"a": batch.column("a"), "b": batch.column("b"), "least": batch.column("least"), "shared": shared}
 
         return run
 
-    return per_batch(both.select("a", "b", "grams_a", "grams_b"), compare, "a bigint, b bigint")
+    least = least_overlap(F.col("size_a"), F.col("size_b"), percent).alias("least")
+    overlaps = per_batch(both.select("a", "b", least, "grams_a", "grams_b"), multiply, "a bigint, b bigint, least bigint, shared bigint")
+    return overlaps.groupBy("a", "b", "least").agg(F.sum("shared").alias("shared")).where("shared >= least").select("a", "b")
 
 
 def keep_one(docs: DataFrame, **options) -> DataFrame:

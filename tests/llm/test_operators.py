@@ -77,6 +77,27 @@ def test_ngram_join_equals_all_pairs(spark):
     assert ngram_join.groups(docs.limit(0)).count() == 0
 
 
+def test_ngram_join_adds_up_blocks_of_large_sets(spark):
+    rng = random.Random(9)
+    words = [f"w{i}" for i in range(3_000)]
+    texts = []
+    for size in (20, 38, 44, 46, 50, 300, 5_000):
+        text = rng.choices(words, k=size)
+        texts += [" ".join(t) for t in (text, text[: -(size // 9)], text[: -(size // 5)], text[: size // 2])]
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in ngram_join.groups(documents(spark, texts), block_size=40).collect()}  # some pairs lie on both sides of it
+    assert found == near_duplicates(texts)
+
+
+@pytest.mark.parametrize("size", [0, 12_287, 12_288, 16_384, 16_385, 50_000])
+def test_blocks_hold_each_ngram_once(size):
+    grams = np.unique(np.random.default_rng(size).integers(-(2**63), 2**63 - 1, size))
+    cut = dict(ngram_join.blocks(grams, 75))
+    whole = cut.pop(-1, None)
+    assert (whole is not None) == (size <= 16_384) and bool(cut) == (size >= 12_288)
+    assert whole is None or whole.tolist() == grams.tolist()
+    assert not cut or np.concatenate([cut[i] for i in range(ngram_join.BLOCKS)]).tolist() == grams.tolist()
+
+
 def test_decontamination_equals_sliding_windows(spark):
     rng = random.Random(5)
     items = [" ".join(rng.choices("abcdefgh", k=k)) for k in (4, 12, 25, 30)] + ["", None, "Straße, É 1"]
@@ -185,6 +206,68 @@ def test_url_rules_and_verdicts(spark):
     assert url_filter.judge(pages.where("page_id = 5"), rules).first()["verdict"] == "allow"  # no examples
 
 
+def test_url_places_and_rules_equal_string_steps(spark):
+    rng = random.Random(11)
+    rules = [("allow", "org", "/"), ("block", "b.org", "/es/"), ("block", "b.org", "/en/1"), ("allow", "com", "/fr/"), ("block", "com", "/de/")]
+    hosts, paths = ["a.org", "B.org", "x.b.org", "xb.org", "b.com", "org", "a.net"], ["", "/", "/es/", "/es/2", "/en/", "/en/12", "/fr/a", "/de/a/b", "/DE/"]
+    urls = [rng.choice(["http://", "https://", "://", "x"]) + rng.choice(hosts) + rng.choice(paths) + rng.choice(["", "?a=/es/", "#://org/", "?"]) for _ in range(300)]
+    found = {r["page_id"]: r for r in url_filter.judge(spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string"), rules).collect()}
+    assert len(found) == len(urls)
+    for i, url in enumerate(urls):
+        rest = url.partition("://")[2]
+        host = re.split("[/?#]", rest)[0]
+        path = re.split("[?#]", rest[len(host) :])[0]
+        host = host.lower()
+        fits = [(len(d + p), d + p, v) for v, d, p in rules if (host == d or host.endswith("." + d)) and path.startswith(p)]
+        assert (found[i]["host"], found[i]["path"], found[i]["rule"]) == (host, path, max(fits)[1] if fits else None)
+        assert not fits or found[i]["verdict"] == max(fits)[2]
+
+
+def test_mix_meets_targets_shared_by_hand(spark):
+    rng = random.Random(12)
+    sizes = {"a": 500, "b": 40, None: 200, "ä": 90}
+    rows = [(i, " ".join(["w"] * rng.randrange(0, 30)) or None, s, 7) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
+    found = mixing.copies(spark.createDataFrame(rows, "doc_id bigint, text string, source string, size int")).collect()
+    assert len(found) == len(rows)
+    words = {s: sum(len((t or "").split()) for _, t, x, _ in rows if x == s) for s in sizes}
+    weights, target = {"a": 1, "b": 2, "ä": 3, None: 1}, {}
+    while True:  # fill the sources by weight, those that are full leave
+        free = [s for s in sizes if s not in target]
+        share = (sum(words.values()) - sum(target.values())) / sum(weights[s] for s in free)
+        full = [s for s in free if share * weights[s] > 3 * words[s]]
+        target |= {s: 3 * words[s] for s in full}
+        if not full:
+            target |= {s: share * weights[s] for s in free}
+            break
+    for source in sizes:
+        mine = [r for r in found if rows[r["doc_id"]][2] == source]
+        assert {r["source_size"] for r in mine} == {words[source]}
+        assert all(r["target"] == pytest.approx(target[source]) and r["copies"] <= 3 for r in mine)
+        assert all(r["size"] == len((rows[r["doc_id"]][1] or "").split()) for r in mine)
+        assert abs(sum(r["size"] * r["copies"] for r in mine) - target[source]) <= 30  # the longest document
+
+
+def test_toxicity_takes_time_in_proportion_to_the_text():
+    judge = toxicity.Lexicon().scorer()
+    assert judge("trash can " * 100_000) < 0.5  # 1 MB of exception phrases
+    assert judge("trash can " * 100_000 + "idiot") >= 0.5
+    assert judge("trash can trash " * 5) >= 0.5
+
+
+def test_exclamation_marks_end_words_or_stand_for_letters():
+    assert toxicity.fold("bad! a$$ $o !!! x@y b!g").split() == ["bad", "ass", "so", "xay", "big"]
+
+
+def test_toxicity_learns_short_and_long_words_whole(spark):
+    rng = random.Random(7)
+    filler = [f"interval{i}" for i in range(40)]  # share their beginning with the long toxic word
+    rows = [(" ".join(rng.choices(filler, k=20)) + f" {('zib', 'intervalzorb')[i // 4 % 2]}!" * (i % 4 == 0), int(i % 4 == 0)) for i in range(400)]
+    lexicon = toxicity.learn(spark.createDataFrame(rows, "text string, toxic int"))
+    assert {"zib ", "intervalzorb "} <= set(lexicon.weights)
+    judge = lexicon.scorer()
+    assert all((judge(t) >= 0.5) == bool(label) for t, label in rows)
+
+
 def test_toxicity_folds_spellings_and_spares_phrases(spark):
     judge = toxicity.Lexicon().scorer()
     toxic = ["You idiot", "you 1d10t!", "ｉｄｉｏｔ", "іdіоt", "id​iot", "such a MORON."]  # made-up insults
@@ -221,6 +304,21 @@ def test_main_text_keeps_all_blocks_of_a_split_story():
     assert html_text.main_text(f"<body>{menu}{block(story)}{block(ending)}</body>") == "\n\n".join(story + ending)
 
 
+def test_text_ratio_decides_what_belongs_to_the_story(monkeypatch):
+    menu = "<div>" + "".join(f"<p><a href=/{i}>Part {i}</a></p>" for i in range(12)) + "</div>"
+    story = ["A long paragraph of the story. " * 9, "Short.", "And another long one. " * 12]
+    page = f"<body>{menu}<article>{''.join(f'<p>{t}</p>' for t in story)}</article></body>"
+    expected = "\n\n".join(t.strip() for t in story)
+    assert html_text.main_text(page) == expected
+    monkeypatch.setattr(html_text, "smooth", lambda values, sigma: np.ones(len(values)))
+    assert html_text.main_text(page) != expected
+
+
+@pytest.mark.parametrize("piece", ["<section>text ", "<div><p>word</section>", "<html><body>x", "<article>a</div>"])
+def test_pages_of_open_elements_take_time_in_proportion(piece):
+    assert html_text.main_text(piece * 50_000)  # minutes or hours if each element looked at all others
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", None), (1, "u", None), (2, None, "<p>é</p>")], "page_id bigint, url string, html string")
     assert sorted(map(tuple, html_text.extract(pages).collect()), key=str) == [(1, "u", "", 0), (1, "u", "", 0), (2, None, "é", 1)]
@@ -266,3 +364,12 @@ def test_language_of_texts_and_hosts(spark):
     found = language_id.identify(spark.createDataFrame(rows, "id bigint, text string, declared string, host string"), profiles, ["id"])
     langs = {r["id"]: r["lang"] for r in found.collect()}
     assert langs == {**{i: ("en", "de")[i % 2] for i in range(20)}, 20: "de", 21: "en"}
+
+
+def test_languages_of_odd_rows(spark):
+    profiles = language_id.learn(spark.createDataFrame([("the thing that was", "en"), ("der ding das war", "de")] * 5, "text string, lang string"))
+    rows = [(1, "the thing", None, None, "clash")] * 2 + [(2, "das war " * 50_000, None, None, "clash"), (None, None, None, None, None)]
+    table = spark.createDataFrame(rows, "id bigint, text string, declared string, host string, lang string")
+    found = language_id.identify(table, profiles, ["id"])
+    assert sorted((r["id"] or 0, r["lang"]) for r in found.where("id is not null").collect()) == [(1, "en"), (1, "en"), (2, "de")]
+    assert found.count() == 4 and language_id.identify(table.limit(0), profiles, ["id"]).count() == 0
