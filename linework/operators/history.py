@@ -11,17 +11,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linework.operators.spread import ROWS_PER_TASK, tasks_for
 
-def best_row(df: DataFrame, keys: str | Sequence[str], order: Sequence[str], keep: Sequence[str]) -> DataFrame:
+
+def best_row(df: DataFrame, keys: str | Sequence[str], order: Sequence[str], keep: Sequence[str],
+             rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """``(keys..., keep...)`` of each key's row that is largest by the columns ``order``.
 
     The columns are compared in turn: numbers and times by size, texts by their UTF-8
     bytes, NULL before everything else. ``keep`` names columns of ``order``, so rows that
-    tie in all of them give the same result. One aggregation with a partial step finds
-    the row; nothing is ranked.
+    tie in all of them give the same result. Nothing is ranked.
+
+    To compare rows that hold texts, Spark sorts them by key first. So many rows are dealt to
+    tasks of about ``rows_per_task``, a key's rows to several of them, before their best meet.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    best = df.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_lw_best"))
+    rows = df.select(*keys, F.struct(*order).alias("_lw_best"))
+    tasks = tasks_for(df, rows_per_task)
+    if tasks > 1:
+        part = F.pmod(F.hash("_lw_best"), F.lit(tasks)).alias("_lw_part")
+        parts = rows.select("*", part).repartition(tasks, *keys, "_lw_part").groupBy(*keys, "_lw_part")
+        rows = parts.agg(F.max("_lw_best").alias("_lw_best")).repartition(tasks, *keys)
+    best = rows.groupBy(*keys).agg(F.max("_lw_best").alias("_lw_best"))
     return best.select(*keys, *[F.col(f"_lw_best.{c}").alias(c) for c in keep])
 
 
