@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.operators.parse import utc_date
+from linework.operators.spread import ROWS_PER_TASK, tasks_for
 from linework.session import checkpoint_dir
 from linework.sources.lines import LINE_SCHEMA, read_line_table
 
@@ -21,12 +22,16 @@ LINE_TABLES = ("pair_lines", "text_lines", "long_lines", "int_lines", "count_lin
 DAY_SECONDS = 86400
 
 
-def repeated_loads(lines: DataFrame) -> DataFrame:
+def repeated_loads(lines: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """``(src, n_rows, n_places, n_copies)`` of every file whose rows were loaded more than once.
 
     ``n_places`` counts distinct offsets; ``n_copies`` is the largest number of rows at one
-    place, which is how many times the file was loaded.
+    place, which is how many times the file was loaded. Each task counts about
+    ``rows_per_task`` rows.
     """
+    tasks = tasks_for(lines, rows_per_task)
+    if tasks > 1:
+        lines = lines.repartition(tasks, "src", "offset")
     per_place = lines.groupBy("src", "offset").agg(F.count(F.lit(1)).alias("_lw_rows"))
     per_file = per_place.groupBy("src").agg(
         F.sum("_lw_rows").cast("bigint").alias("n_rows"),

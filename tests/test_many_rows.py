@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from linework.operators.history import best_row
+from linework.plans.landing import repeated_loads
 
 
 def most_input_partitions(df):
@@ -23,3 +24,10 @@ def test_best_row_of_a_hot_key_is_found_over_many_tasks(spark):
     found = sorted(map(str, many.collect()))
     assert found == sorted(map(str, few.collect())) and len(found) == 1001
     assert many.where("k IS NULL").first()["src"] == "2099"
+
+
+def test_repeated_loads_are_counted_over_many_tasks(spark):
+    once = spark.range(2000).select((F.col("id") % 2).cast("string").alias("src"), F.col("id").alias("offset"))
+    counted = repeated_loads(once.union(once.where("src = '1'")), rows_per_task=100)
+    assert [", 30" in line for line in most_input_partitions(counted)] == [True]
+    assert [tuple(r) for r in counted.collect()] == [("1", 2000, 1000, 2)]
