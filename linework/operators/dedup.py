@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from linework.operators.spread import ROWS_PER_TASK, tasks_for
 
-def drop_repeated_rows(df: DataFrame) -> DataFrame:
+
+def drop_repeated_rows(df: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """One row per distinct row, all columns unchanged; NULL equals NULL.
 
-    Rows that share a place but differ in any column are all kept.
+    Rows that share a place but differ in any column are all kept. Each task compares about
+    ``rows_per_task`` rows.
     """
-    return df.distinct()
+    tasks = tasks_for(df, rows_per_task)
+    return (df.repartition(tasks, *df.columns) if tasks > 1 else df).distinct()

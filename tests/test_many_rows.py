@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from linework.operators.dedup import drop_repeated_rows
 from linework.operators.history import best_row
 from linework.plans.landing import repeated_loads
 
@@ -31,3 +32,10 @@ def test_repeated_loads_are_counted_over_many_tasks(spark):
     counted = repeated_loads(once.union(once.where("src = '1'")), rows_per_task=100)
     assert [", 30" in line for line in most_input_partitions(counted)] == [True]
     assert [tuple(r) for r in counted.collect()] == [("1", 2000, 1000, 2)]
+
+
+def test_repeated_rows_are_dropped_over_many_tasks(spark):
+    rows = spark.range(1500).select(F.col("id").alias("offset"), F.when(F.col("id") % 2 == 0, "x").alias("written"))
+    cleaned = drop_repeated_rows(rows.union(rows), rows_per_task=100)
+    assert [", 30" in line for line in most_input_partitions(cleaned)] == [True]
+    assert sorted(map(str, cleaned.collect())) == sorted(map(str, rows.collect()))
