@@ -41,7 +41,8 @@ def start_hourly_word_count(lines: DataFrame, output_path: str, checkpoint_path:
     counts = rows.withWatermark("at", LATE_AFTER).groupBy(F.window("at", "1 hour"), "word").agg(F.count("word").alias("cnt"))
     # Marks have no word to count. A filter on the word itself would move below the watermark and take them from it.
     complete = counts.where("cnt > 0").select(F.col("window.start").alias("hour"), "word", "cnt")
-    return start_append(complete, output_path, checkpoint_path, trigger, name, state_partitions)
+    # Hours are forgotten once given, so the state stays small.
+    return start_append(complete, output_path, checkpoint_path, trigger, name, state_partitions, growing_state=False)
 
 
 def read_hourly_word_count(spark: SparkSession, output_path: str) -> DataFrame:

@@ -21,9 +21,10 @@ Output tables:
 * Append-only results (first-seen pairs, quarantined lines) use Spark's file sink,
   whose own log makes each row appear once.
 
-State of keyed aggregates grows with the number of keys; on a cluster, use the
-RocksDB state store provider (``spark.sql.streaming.stateStore.providerClass``). The
-``state_partitions`` argument of the ``start_*`` functions sets how many partitions the
+State of keyed aggregates grows with the number of keys, so it is kept in RocksDB, on the
+executors' disks, and each batch saves only what it changed. A session that names a state
+store of its own (``spark.sql.streaming.stateStore.providerClass``) keeps it, and so does a
+query whose checkpoint was begun with another one. The ``state_partitions`` argument of the ``start_*`` functions sets how many partitions the
 state is split into; it is fixed when a query first starts.
 """
 
@@ -162,26 +163,37 @@ def claim_output(spark: SparkSession, path: str, checkpoint: str) -> None:
 
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",  # would look up each key once more
+}
 
 
-def _start(writer, spark: SparkSession, state_partitions: int | None, path: str | None = None) -> StreamingQuery:
+def _start(writer, spark: SparkSession, state_partitions: int | None, path: str | None = None,
+           growing_state: bool = True) -> StreamingQuery:
     """Start a query; ``state_partitions`` sets how many partitions its state has.
 
     A streaming query fixes its number of state partitions when it first starts (later
-    restarts keep it), from the session's shuffle partitions at ``start()``. The setting
-    is changed only around ``start()`` and restored right after.
+    restarts keep it), from the session's shuffle partitions at ``start()``, and its state
+    store likewise. These settings are changed only around ``start()`` and restored right after.
+    Without ``growing_state`` the session's own store is used, which is in memory by default.
     """
-    def begin() -> StreamingQuery:
-        return writer.start(path) if path else writer.start()
-
-    if state_partitions is None:
-        return begin()
-    before = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions))
+    settings = dict(ROCKSDB) if growing_state and not spark.conf.get(STATE_STORE, None) else {}
+    if state_partitions is not None:
+        settings[SHUFFLE_PARTITIONS] = str(state_partitions)
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
-        return begin()
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        return writer.start(path) if path else writer.start()
     finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _start_update(agg: DataFrame, output_path: str, checkpoint_path: str, trigger: dict | None,
@@ -199,7 +211,7 @@ def _start_update(agg: DataFrame, output_path: str, checkpoint_path: str, trigge
 
 
 def start_append(rows: DataFrame, output_path: str, checkpoint_path: str, trigger: dict | None,
-                 name: str | None, state_partitions: int | None = None) -> StreamingQuery:
+                 name: str | None, state_partitions: int | None = None, growing_state: bool = True) -> StreamingQuery:
     """Start a query that appends its rows to a Parquet table, each once.
 
     The claim lies in a folder that readers of the table pass over.
@@ -213,7 +225,7 @@ def start_append(rows: DataFrame, output_path: str, checkpoint_path: str, trigge
     )
     if name:
         writer = writer.queryName(name)
-    return _start(writer, rows.sparkSession, state_partitions, output_path)
+    return _start(writer, rows.sparkSession, state_partitions, output_path, growing_state)
 
 
 def stream_tokens(lines: DataFrame) -> DataFrame:

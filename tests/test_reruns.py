@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 from collections import Counter
 
@@ -287,3 +288,18 @@ def test_streamed_pair_and_number_results_on_worked_rows(spark, scratch):
     assert result("merged", [["a\t2", "b c\t1"], ["a\t40"]], stream.start_merge_word_counts, stream.read_merge_word_counts) == [("a", 42), ("b c", 1)]
     # "3.5" is a made-up malformed number for the test.
     assert result("ints", [["4", "3.5"], ["5"]], stream.start_inbox_validation, stream.read_quarantine) == [("/landing/inbox/ints/0", 10, "ints", "3.5")]
+
+
+def state_store_of(checkpoint):
+    with open(f"{checkpoint}/offsets/0") as f:
+        return json.loads(f.read().splitlines()[1])["conf"][stream.STATE_STORE]
+
+
+def test_seen_pairs_are_kept_on_disk_and_the_session_stays_as_it_was(spark, scratch):
+    land(spark, [("/t/a", 0, "1\t2", dt.datetime(2026, 3, 2), None)] * 2, scratch, "in")
+    before = {name: spark.conf.get(name, None) for name in (*stream.ROCKSDB, stream.SHUFFLE_PARTITIONS)}
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    stream.start_distinct_pairs(read_line_stream(spark, f"{scratch}/in"), out, ckpt, trigger=RUN_ONCE, state_partitions=2).awaitTermination()
+    assert state_store_of(ckpt) == stream.ROCKSDB[stream.STATE_STORE]
+    assert before == {name: spark.conf.get(name, None) for name in before}
+    assert [tuple(r) for r in stream.read_distinct_pairs(spark, out).collect()] == [(1, 2)]
