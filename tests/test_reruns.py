@@ -303,3 +303,17 @@ def test_seen_pairs_are_kept_on_disk_and_the_session_stays_as_it_was(spark, scra
     assert state_store_of(ckpt) == stream.ROCKSDB[stream.STATE_STORE]
     assert before == {name: spark.conf.get(name, None) for name in before}
     assert [tuple(r) for r in stream.read_distinct_pairs(spark, out).collect()] == [(1, 2)]
+
+
+IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def test_sums_begun_with_state_in_memory_go_on(spark, scratch, monkeypatch):
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    run = lambda: stream.start_sum_by_key(read_line_stream(spark, f"{scratch}/in"), out, ckpt, trigger=RUN_ONCE, state_partitions=2).awaitTermination()
+    for number, store in enumerate((IN_MEMORY, stream.ROCKSDB[stream.STATE_STORE])):
+        land(spark, [("/t/a", number, f"1\t{number + 2}", dt.datetime(2026, 3, 2), None)], f"{scratch}/in", str(number))
+        monkeypatch.setitem(stream.ROCKSDB, stream.STATE_STORE, store)
+        run()
+    assert state_store_of(ckpt) == IN_MEMORY
+    assert [tuple(r) for r in stream.read_sum_by_key(spark, out).collect()] == [(1, 2, 5)]
