@@ -317,3 +317,16 @@ def test_sums_begun_with_state_in_memory_go_on(spark, scratch, monkeypatch):
         run()
     assert state_store_of(ckpt) == IN_MEMORY
     assert [tuple(r) for r in stream.read_sum_by_key(spark, out).collect()] == [(1, 2, 5)]
+
+
+def test_minimums_use_the_state_store_that_the_session_names(spark, scratch):
+    land(spark, [("/t/a", n, f"1\t{n}", dt.datetime(2026, 3, 2), None) for n in (4, 3)], scratch, "in")
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    spark.conf.set(stream.STATE_STORE, IN_MEMORY)
+    try:
+        stream.start_group_min(read_line_stream(spark, f"{scratch}/in"), out, ckpt, trigger=RUN_ONCE, state_partitions=2).awaitTermination()
+        assert spark.conf.get(stream.STATE_STORE) == IN_MEMORY
+    finally:
+        spark.conf.unset(stream.STATE_STORE)
+    assert state_store_of(ckpt) == IN_MEMORY
+    assert [tuple(r) for r in stream.read_group_min(spark, out).collect()] == [(1, 3)]
