@@ -14,4 +14,5 @@ def drop_repeated_rows(df: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Dat
     ``rows_per_task`` rows.
     """
     tasks = tasks_for(df, rows_per_task)
-    return (df.repartition(tasks, *df.columns) if tasks > 1 else df).distinct()
+    columns = [f"`{name.replace('`', '``')}`" for name in df.columns]
+    return (df.repartition(tasks, *columns) if tasks > 1 else df).distinct()

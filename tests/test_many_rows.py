@@ -35,7 +35,7 @@ def test_repeated_loads_are_counted_over_many_tasks(spark):
 
 
 def test_repeated_rows_are_dropped_over_many_tasks(spark):
-    rows = spark.range(1500).select(F.col("id").alias("offset"), F.when(F.col("id") % 2 == 0, "x").alias("written"))
+    rows = spark.range(1500).select(F.col("id").alias("offset"), F.when(F.col("id") % 2 == 0, "x").alias("written.at"))
     cleaned = drop_repeated_rows(rows.union(rows), rows_per_task=100)
     assert [", 30" in line for line in most_input_partitions(cleaned)] == [True]
     assert sorted(map(str, cleaned.collect())) == sorted(map(str, rows.collect()))
