@@ -15,8 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Signed decimal integer: optional sign, ASCII digits, anchored at both ends of the text.
-SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
 # Unsigned decimal count: optional plus sign, ASCII digits.
 COUNT_DIGITS = r"\A\+?[0-9]+\z"
 
@@ -27,16 +25,26 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _is_bare(t: Column) -> Column:
+    """Whether a text begins with a sign or digit and ends with a digit.
+
+    The cast to an integer takes only an optional sign and ASCII digits, but passes over white
+    space and control characters around them. This costs much less than a pattern.
+    """
+    last = F.substring(t, -1, 1)
+    return (t >= "+") & (t < ":") & (last >= "0") & (last < ":")
+
+
 def long_or_null(text: Column | str) -> Column:
     """The text as a BIGINT, or NULL when it is not a valid 64-bit number field."""
     t = _col(text)
-    return F.when(t.rlike(SIGNED_DIGITS), t.try_cast("bigint"))
+    return F.when(_is_bare(t), t.try_cast("bigint"))
 
 
 def int_or_null(text: Column | str) -> Column:
     """The text as an INT, or NULL when it is not a valid 32-bit number field."""
     t = _col(text)
-    return F.when(t.rlike(SIGNED_DIGITS), t.try_cast("int"))
+    return F.when(_is_bare(t), t.try_cast("int"))
 
 
 def count_or_null(text: Column | str) -> Column:
