@@ -7,9 +7,13 @@ restarts where it stopped: no row is lost or counted twice.
 
 Output tables:
 
-* Running aggregates run in ``update`` mode. After each micro-batch the changed rows
-  are written, with their ``batch_id``, to a new folder ``<output>/batch-<n>-<tag>``;
-  the current table is the latest row of each key (``read_change_log``). Only folders
+* Counts, sums, minimums and maximums per key need no state: each micro-batch adds the
+  aggregates of its own rows, as parts of the totals, to a log, and reading the table puts
+  the parts of each key together (``read_change_log``). So a batch costs the same however
+  many keys there were before.
+* Other running aggregates run in ``update`` mode: each micro-batch adds its changed rows,
+  and the current table is the latest row of each key. So do logs that were begun this way.
+* Each batch's rows go to a new folder ``<output>/batch-<n>-<tag>``. Only folders
   whose write committed are read, and a batch replayed after a restart finds its
   committed folder and is skipped, so the log stays exactly-once. Nothing is ever
   overwritten or deleted.
@@ -21,7 +25,7 @@ Output tables:
 * Append-only results (first-seen pairs, quarantined lines) use Spark's file sink,
   whose own log makes each row appear once.
 
-State of keyed aggregates grows with the number of keys, so it is kept in RocksDB, on the
+Where state grows with the number of keys, it is kept in RocksDB, on the
 executors' disks, and each batch saves only what it changed. A session that names a state
 store of its own (``spark.sql.streaming.stateStore.providerClass``) keeps it, and so does a
 query whose checkpoint was begun with another one. The ``state_partitions`` argument of the ``start_*`` functions sets how many partitions the
@@ -31,7 +35,7 @@ state is split into; it is fixed when a query first starts.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +50,7 @@ from linework.sources.tables import append_part, committed_parts, read_parts
 from linework.sources.text_sink import qualified
 
 BATCH = "batch_id"
+PART = "part_of_batch"  # instead of the batch's number where rows are parts of totals
 BATCH_PREFIX = "batch"
 SNAPSHOT_PREFIX = "snapshot"
 DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
@@ -61,8 +66,8 @@ def _committed_batches(spark: SparkSession, path: str, batch_id: int | None = No
     return found
 
 
-def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows, with their ``batch_id``, to a new folder, once.
+def write_batch(batch: DataFrame, path: str, batch_id: int, number: str = BATCH) -> None:
+    """Write one micro-batch's rows, with the batch's number in the column ``number``, to a new folder, once.
 
     A batch that already has a committed folder (written before a restart) runs again
     without being written. An unfinished earlier attempt is never read, so it needs no cleanup.
@@ -71,7 +76,7 @@ def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
         # Spark needs the batch to run, as that also commits its state.
         batch.write.format("noop").mode("overwrite").save()
         return
-    rows = batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+    rows = batch.withColumn(number, F.lit(batch_id).cast("bigint"))
     append_part(rows, path, BATCH_PREFIX, f"{batch_id:012d}-{uuid.uuid4().hex[:12]}")
 
 
@@ -85,6 +90,17 @@ class ChangeLogWriter:
         write_batch(batch, self.path, batch_id)
 
 
+class PartWriter:
+    """``foreachBatch`` function that appends the aggregates of each batch's own rows to a log."""
+
+    def __init__(self, path: str, aggregate: Callable[[DataFrame], DataFrame]):
+        self.path = path
+        self.aggregate = aggregate
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        write_batch(self.aggregate(batch), self.path, batch_id, PART)
+
+
 def _committed_snapshots(spark: SparkSession, path: str) -> dict[int, str]:
     found: dict[int, str] = {}
     for folder in committed_parts(spark, path, SNAPSHOT_PREFIX):
@@ -109,8 +125,21 @@ def read_log(spark: SparkSession, path: str, before: int | None = None) -> DataF
     return spark.read.parquet(*chosen) if chosen else None
 
 
-def _latest_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The latest row of each key, with the ``batch_id`` it came from."""
+def _batch_column(log: DataFrame) -> str:
+    return PART if PART in log.columns else BATCH
+
+
+def _totals(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The parts of each key put together, with the number of the last batch that had one."""
+    together = {"min_v": F.min, "max_v": F.max, PART: F.max}
+    values = [f for f in log.schema if f.name not in keys]
+    return log.groupBy(*keys).agg(*[together.get(f.name, F.sum)(f.name).cast(f.dataType).alias(f.name) for f in values])
+
+
+def _current_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The current row of each key, with the number of the last batch that changed it."""
+    if PART in log.columns:
+        return _totals(log, keys)
     values = [c for c in log.columns if c not in (*keys, BATCH)]
     if not keys:
         last = log.select(F.max(BATCH)).scalar()
@@ -120,14 +149,14 @@ def _latest_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def read_change_log(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The current table of a change log: the latest row of each key.
+    """The current table of a change log: the latest row of each key, or the total of its parts.
 
     With no keys the log holds one row per batch and the latest one is returned.
     """
     log = read_log(spark, path)
     if log is None:
         raise FileNotFoundError(f"no committed batch in {path}")
-    return _latest_rows(log, keys).drop(BATCH)
+    return _current_rows(log, keys).drop(_batch_column(log))
 
 
 def compact_change_log(spark: SparkSession, path: str, keys: Sequence[str]) -> str | None:
@@ -141,10 +170,11 @@ def compact_change_log(spark: SparkSession, path: str, keys: Sequence[str]) -> s
     log = read_log(spark, path)
     if log is None:
         return None
-    last = log.select(F.max(BATCH)).collect()[0][0]
+    number = _batch_column(log)
+    last = log.select(F.max(number)).collect()[0][0]
     if last in _committed_snapshots(spark, path):
         return None
-    current = _latest_rows(log.where(F.col(BATCH) <= last), keys)
+    current = _current_rows(log.where(F.col(number) <= last), keys)
     return append_part(current, path, SNAPSHOT_PREFIX, f"{last:012d}-{uuid.uuid4().hex[:12]}")
 
 
@@ -196,18 +226,32 @@ def _start(writer, spark: SparkSession, state_partitions: int | None, path: str
                 spark.conf.set(name, value)
 
 
-def _start_update(agg: DataFrame, output_path: str, checkpoint_path: str, trigger: dict | None,
-                  name: str | None, state_partitions: int | None = None) -> StreamingQuery:
-    claim_output(agg.sparkSession, output_path, checkpoint_path)
+def _start_log(rows: DataFrame, mode: str, batch_writer: Callable[[DataFrame, int], None], output_path: str, checkpoint_path: str,
+               trigger: dict | None, name: str | None, state_partitions: int | None = None) -> StreamingQuery:
+    claim_output(rows.sparkSession, output_path, checkpoint_path)
     writer = (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(ChangeLogWriter(output_path))
+        rows.writeStream.outputMode(mode)
+        .foreachBatch(batch_writer)
         .option("checkpointLocation", checkpoint_path)
         .trigger(**(trigger or DEFAULT_TRIGGER))
     )
     if name:
         writer = writer.queryName(name)
-    return _start(writer, agg.sparkSession, state_partitions)
+    return _start(writer, rows.sparkSession, state_partitions)
+
+
+def _start_update(agg: DataFrame, output_path: str, checkpoint_path: str, trigger: dict | None,
+                  name: str | None, state_partitions: int | None = None) -> StreamingQuery:
+    return _start_log(agg, "update", ChangeLogWriter(output_path), output_path, checkpoint_path, trigger, name, state_partitions)
+
+
+def _start_totals(rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame], output_path: str, checkpoint_path: str,
+                  trigger: dict | None, name: str | None, state_partitions: int | None = None) -> StreamingQuery:
+    """Keep totals per key as a log of parts; a log begun with the totals in the stream's state goes on with them."""
+    log = read_log(rows.sparkSession, output_path)
+    if log is not None and PART not in log.columns:
+        return _start_update(aggregate(rows), output_path, checkpoint_path, trigger, name, state_partitions)
+    return _start_log(rows, "append", PartWriter(output_path, aggregate), output_path, checkpoint_path, trigger, name, state_partitions)
 
 
 def start_append(rows: DataFrame, output_path: str, checkpoint_path: str, trigger: dict | None,
@@ -232,11 +276,14 @@ def stream_tokens(lines: DataFrame) -> DataFrame:
     return lines.select(F.explode(space_tokens("line")).alias("word"))
 
 
+def word_totals(tokens: DataFrame) -> DataFrame:
+    return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+
+
 def start_word_count(lines: DataFrame, output_path: str, checkpoint_path: str, trigger: dict | None = None,
                      name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Running ``(word, cnt)`` over every delivered row; read with ``read_word_count``."""
-    counts = stream_tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-    return _start_update(counts, output_path, checkpoint_path, trigger, name, state_partitions)
+    return _start_totals(stream_tokens(lines), word_totals, output_path, checkpoint_path, trigger, name, state_partitions)
 
 
 def read_word_count(spark: SparkSession, output_path: str) -> DataFrame:
@@ -268,8 +315,8 @@ def read_global_max(spark: SparkSession, output_path: str) -> DataFrame:
 def start_sum_by_key(lines: DataFrame, output_path: str, checkpoint_path: str, trigger: dict | None = None,
                      name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Running ``(k, n, sum_v)`` with exact DECIMAL(38,0) sums."""
-    sums = parse_pairs(lines).groupBy("k").agg(F.count(F.lit(1)).alias("n"), exact_sum("v").alias("sum_v"))
-    return _start_update(sums, output_path, checkpoint_path, trigger, name, state_partitions)
+    sums = lambda pairs: pairs.groupBy("k").agg(F.count(F.lit(1)).alias("n"), exact_sum("v").alias("sum_v"))
+    return _start_totals(parse_pairs(lines), sums, output_path, checkpoint_path, trigger, name, state_partitions)
 
 
 def read_sum_by_key(spark: SparkSession, output_path: str) -> DataFrame:
@@ -279,7 +326,8 @@ def read_sum_by_key(spark: SparkSession, output_path: str) -> DataFrame:
 def start_key_summary(lines: DataFrame, output_path: str, checkpoint_path: str, trigger: dict | None = None,
                       name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Running ``(k, n, min_v, max_v, sum_v)``; a malformed pair line stops the stream with an error."""
-    return _start_update(key_summary(parse_pairs(lines), "k", "v"), output_path, checkpoint_path, trigger, name, state_partitions)
+    summary = lambda pairs: key_summary(pairs, "k", "v")
+    return _start_totals(parse_pairs(lines), summary, output_path, checkpoint_path, trigger, name, state_partitions)
 
 
 def read_key_summary(spark: SparkSession, output_path: str) -> DataFrame:
@@ -290,8 +338,8 @@ def start_merge_word_counts(lines: DataFrame, output_path: str, checkpoint_path:
                             trigger: dict | None = None, name: str | None = None,
                             state_partitions: int | None = None) -> StreamingQuery:
     """Running totals ``(word, cnt)`` of partial ``word TAB count`` lines."""
-    totals = parse_counts(lines).groupBy("word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
-    return _start_update(totals, output_path, checkpoint_path, trigger, name, state_partitions)
+    totals = lambda counts: counts.groupBy("word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+    return _start_totals(parse_counts(lines), totals, output_path, checkpoint_path, trigger, name, state_partitions)
 
 
 def read_merge_word_counts(spark: SparkSession, output_path: str) -> DataFrame:
@@ -352,7 +400,7 @@ def start_top_words(lines: DataFrame, output_path: str, checkpoint_path: str, k:
                     trigger: dict | None = None, name: str | None = None,
                     state_partitions: int | None = None) -> StreamingQuery:
     """Running ``(rank, word, cnt)`` of the ``k`` most frequent words."""
-    counts = stream_tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = word_totals(stream_tokens(lines))
     claim_output(counts.sparkSession, output_path, checkpoint_path)
     writer = (
         counts.writeStream.outputMode("update")

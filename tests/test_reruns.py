@@ -330,3 +330,15 @@ def test_minimums_use_the_state_store_that_the_session_names(spark, scratch):
         spark.conf.unset(stream.STATE_STORE)
     assert state_store_of(ckpt) == IN_MEMORY
     assert [tuple(r) for r in stream.read_group_min(spark, out).collect()] == [(1, 3)]
+
+
+def test_totals_per_key_keep_no_state(spark, scratch):
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    for number, lines in enumerate((["1\t5", "2\t-1"], ["1\t3", f"2\t{2**63 - 1}", "2\t7"], ["3\t0", "1\t9"])):
+        land(spark, [("/t/a", 10 * number + n, line, dt.datetime(2026, 3, 2), None) for n, line in enumerate(lines)], f"{scratch}/in", str(number))
+        run(stream.start_key_summary(read_line_stream(spark, f"{scratch}/in"), out, ckpt, trigger=RUN_ONCE, state_partitions=2))
+        if number == 1:
+            assert stream.compact_change_log(spark, out, ["k"]) is not None
+            assert stream.compact_change_log(spark, out, ["k"]) is None
+    assert not os.path.exists(f"{ckpt}/state")
+    assert sorted(map(tuple, stream.read_key_summary(spark, out).collect())) == [(1, 3, 3, 9, 17), (2, 3, -1, 2**63 - 1, 2**63 + 5), (3, 1, 0, 0, 0)]
