@@ -293,8 +293,8 @@ def read_word_count(spark: SparkSession, output_path: str) -> DataFrame:
 def start_group_min(lines: DataFrame, output_path: str, checkpoint_path: str, trigger: dict | None = None,
                     name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Running ``(k, min_v)``; a malformed pair line stops the stream with an error."""
-    mins = parse_pairs(lines).groupBy("k").agg(F.min("v").alias("min_v"))
-    return _start_update(mins, output_path, checkpoint_path, trigger, name, state_partitions)
+    mins = lambda pairs: pairs.groupBy("k").agg(F.min("v").alias("min_v"))
+    return _start_totals(parse_pairs(lines), mins, output_path, checkpoint_path, trigger, name, state_partitions)
 
 
 def read_group_min(spark: SparkSession, output_path: str) -> DataFrame:

@@ -342,3 +342,13 @@ def test_totals_per_key_keep_no_state(spark, scratch):
             assert stream.compact_change_log(spark, out, ["k"]) is None
     assert not os.path.exists(f"{ckpt}/state")
     assert sorted(map(tuple, stream.read_key_summary(spark, out).collect())) == [(1, 3, 3, 9, 17), (2, 3, -1, 2**63 - 1, 2**63 + 5), (3, 1, 0, 0, 0)]
+
+
+def test_minimums_begun_with_totals_in_the_state_go_on(spark, scratch):
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    land(spark, [("/t/a", 0, "1\t4", dt.datetime(2026, 3, 2), None), ("/t/a", 4, "2\t4", dt.datetime(2026, 3, 2), None)], f"{scratch}/in", "0")
+    mins = parse_pairs(read_line_stream(spark, f"{scratch}/in")).groupBy("k").agg(F.min("v").alias("min_v"))
+    run(stream._start_update(mins, out, ckpt, RUN_ONCE, None, state_partitions=2))
+    land(spark, [("/t/b", 0, "1\t7", dt.datetime(2026, 3, 3), None), ("/t/b", 4, "2\t3", dt.datetime(2026, 3, 3), None)], f"{scratch}/in", "1")
+    run(stream.start_group_min(read_line_stream(spark, f"{scratch}/in"), out, ckpt, trigger=RUN_ONCE, state_partitions=2))
+    assert sorted(map(tuple, stream.read_group_min(spark, out).collect())) == [(1, 4), (2, 3)]
