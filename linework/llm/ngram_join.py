@@ -21,6 +21,7 @@ N-grams and whole sets are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,6 +42,8 @@ PIVOTS = 16
 #: Sets up to this size are one block; the columns of larger ones are cut into ``BLOCKS`` ranges of hashes.
 BLOCK_SIZE = 16_384
 BLOCKS = 64
+#: The sets that hold an n-gram are counted up to here; the count only orders n-grams.
+MOST_HOLDERS = 100_000
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
 
@@ -84,6 +87,47 @@ def blocks(grams: np.ndarray, percent: int, most: int = BLOCK_SIZE) -> Iterator[
         yield from enumerate(np.split(grams, np.searchsorted(grams, edges)))
 
 
+def packed(text: bytes, grams: np.ndarray) -> bytes:
+    """A set as its text's words or as its hashed n-grams, whichever is shorter."""
+    words = zlib.compress(b" ".join(text.lower().split()), 1)
+    return b"w" + words if len(words) < grams.nbytes else b"g" + grams.tobytes()
+
+
+def unpacked(form: bytes, n: int) -> np.ndarray:
+    """The hashed ``n``-grams of a packed set."""
+    return shingles(zlib.decompress(form[1:]), n) if form[:1] == b"w" else np.frombuffer(form[1:], np.int64)
+
+
+def shared_columns(batches: Iterator[np.ndarray], most: int = MOST_HOLDERS) -> Iterator[np.ndarray]:
+    """Columns of two or more different sets, from rows ``gram, name, size`` in order.
+
+    Each set is given once a column, with the number of the column's sets, ``most`` at most.
+    """
+    # The last column waits for its other sets, or only its last row does once ``most`` are ``given``.
+    held, given = np.zeros((0, 3), np.int64), False
+    for batch in batches:
+        now = np.concatenate([held, batch])
+        if not len(now):
+            continue
+        new = np.ones(len(now), bool)
+        new[1:] = (now[1:, :2] != now[:-1, :2]).any(axis=1)
+        now = now[new]
+        starts = np.flatnonzero(np.concatenate([[True], now[1:, 0] != now[:-1, 0]]))
+        sizes = np.diff(starts, append=len(now))
+        holders = np.minimum(sizes, most)
+        if given:
+            holders[0] = most
+        out = np.column_stack([now, np.repeat(holders, sizes)])
+        keep = out[:, 3] > 1
+        keep[0] &= not given
+        given = bool(holders[-1] == most)
+        last = len(now) if given else starts[-1]
+        yield out[:last][keep[:last]]
+        held = now[-1:] if given else now[last:]
+    if len(held) > 1:
+        yield np.column_stack([held, np.full(len(held), len(held))])
+
+
 def least_overlap(size_a: Column, size_b: Column, percent: int) -> Column:
     """How many n-grams two sets of these sizes share at least if they are similar enough."""
     return F.ceil(percent * (size_a + size_b) / (100 + percent) - 1e-6)
@@ -162,31 +206,18 @@ def _links(rows: DataFrame, sets: DataFrame, frequent: np.ndarray, counts: np.nd
         return run
 
     entries = "gram bigint, name bigint, size bigint"
-    target = arrow_schema(spark, entries)
+    counted = f"{entries}, held_by bigint"
+    target = arrow_schema(spark, counted)
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Columns of two or more different sets, from entries in order."""
-        held = np.zeros((0, 3), np.int64)
-        for batch in batches:
-            now = np.concatenate([held, np.column_stack([c.to_numpy() for c in batch.columns])])
-            new = np.ones(len(now), bool)
-            new[1:] = (now[1:, :2] != now[:-1, :2]).any(axis=1)
-            now = now[new]
-            same = np.zeros(len(now) + 1, bool)
-            same[1:-1] = now[1:, 0] == now[:-1, 0]
-            keep = same[1:] | same[:-1]
-            # The last entry waits for the next batch; if its column is already shared, a marker of the column does.
-            out, held = now[:-1][keep[:-1]], now[-1:]
-            yield record_batch(dict(zip(target.names, out.T, strict=True)), target)
-            if len(now) > 1 and same[-2]:
-                yield record_batch(dict(zip(target.names, held.T, strict=True)), target)
+        for rows in shared_columns(np.column_stack([c.to_numpy() for c in batch.columns]) for batch in batches):
+            yield record_batch(dict(zip(target.names, rows.T, strict=True)), target)
 
     dealt = per_batch(rows.select("text"), firsts, entries).repartition("gram").sortWithinPartitions("gram", "name")
     # ``reach`` counts a set's columns from its most frequent one. Sets that are similar enough share
     # ``least_shared`` columns here, so the rarest of these has at least that reach in both.
-    held_by = F.count(F.lit(1)).over(Window.partitionBy("gram"))
     reach = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("held_by"), "gram"))
-    columns = stored(dealt.mapInArrow(shared, entries).distinct().withColumn("held_by", held_by).withColumn("reach", reach).drop("held_by"), "columns")
+    columns = stored(dealt.mapInArrow(shared, counted).withColumn("reach", reach).drop("held_by"), "columns")
 
     def may_match(x: str, y: str) -> Column:
         """Whether a column can be the rarest one that two similar sets share."""
@@ -200,7 +231,7 @@ def _links(rows: DataFrame, sets: DataFrame, frequent: np.ndarray, counts: np.nd
     tried = labels = None
     for turn in range(PIVOT_TURNS):
         # Pair every row of a column with one row of its largest group; after the first turn that row differs between columns.
-        left = columns.withColumns({"group": F.col("name"), "members": F.lit(1)}) if labels is None else _between_groups(columns, labels)
+        left = columns.repartition("gram").withColumns({"group": F.col("name"), "members": F.lit(1)}) if labels is None else _between_groups(columns, labels)
         choice = F.pmod("gram", F.lit(PIVOTS if turn else 1))
         pivot = F.max(F.struct("members", F.xxhash64("name", choice, F.lit(turn)).alias("draw"), "name", "size", "reach", "group")).over(column)
         paired = left.select(pivot.alias("p"), "name", "size", "reach", "group").where((F.col("p.group") != F.col("group")) & may_match("p.", ""))
@@ -230,8 +261,9 @@ def _between_groups(columns: DataFrame, labels: DataFrame) -> DataFrame:
     grouped = columns.join(labels, columns["name"] == labels["node"], "left").select(
         "gram", "name", "size", "reach", F.coalesce("component", "name").alias("group"), F.coalesce("members", F.lit(1)).alias("members")
     )
-    ends = grouped.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    return grouped.join(ends.where("low <> high").select("gram"), "gram", "left_semi")
+    column = Window.partitionBy("gram")
+    ends = grouped.withColumns({"low": F.min("group").over(column), "high": F.max("group").over(column)})
+    return ends.where("low <> high").drop("low", "high")
 
 
 def _similar(rows: DataFrame, one_each: DataFrame, pairs: DataFrame, n: int, percent: int, block_size: int) -> DataFrame:
@@ -243,7 +275,7 @@ def _similar(rows: DataFrame, one_each: DataFrame, pairs: DataFrame, n: int, per
         def run(batch: pa.RecordBatch) -> Iterator[dict[str, list]]:
             for text in texts(batch):
                 grams = shingles(text, n)
-                parts = [(block, part.tobytes()) for block, part in blocks(grams, percent, block_size) if len(part)]
+                parts = [(block, packed(text, part) if block < 0 else b"g" + part.tobytes()) for block, part in blocks(grams, percent, block_size) if len(part)]
                 yield {"name": [set_name(grams)] * len(parts), "size": [len(grams)] * len(parts), "block": [b for b, _ in parts], "grams": [g for _, g in parts]}
 
         return run
@@ -255,9 +287,11 @@ def _similar(rows: DataFrame, one_each: DataFrame, pairs: DataFrame, n: int, per
 
     def multiply():
         def run(batch: pa.RecordBatch) -> Iterator[dict[str, list]]:
-            shared = []
+            shared, form = [], None
             for x, y in zip(batch.column("grams_a"), batch.column("grams_b"), strict=True):
-                joint = np.sort(np.concatenate([np.frombuffer(x.as_py(), np.int64), np.frombuffer(y.as_py(), np.int64)]), kind="stable")
+                if (now := x.as_py()) != form:  # the pairs of one set mostly follow each other
+                    form, grams = now, unpacked(now, n)
+                joint = np.sort(np.concatenate([grams, unpacked(y.as_py(), n)]), kind="stable")
                 shared.append(int((joint[1:] == joint[:-1]).sum()))
             yield {"a": batch.column("a"), "b": batch.column("b"), "least": batch.column("least"), "shared": shared}
 

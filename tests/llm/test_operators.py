@@ -88,6 +88,26 @@ def test_ngram_join_adds_up_blocks_of_large_sets(spark):
     assert found == near_duplicates(texts)
 
 
+@pytest.mark.parametrize("most", [3, 100])
+@pytest.mark.parametrize("rows", [1, 2, 5, 1000])
+def test_shared_columns_are_counted_across_batches(rows, most):
+    held = {1: [4], 2: [3, 5], 3: [9], 4: [1, 2, 3, 4, 5, 6, 7], 5: [2, 8, 9], 6: [7]}
+    entries = np.array([(gram, name, 10) for gram, names in held.items() for name in names for _ in range(1 + name % 3)])
+    found = np.concatenate([*ngram_join.shared_columns((entries[i : i + rows] for i in range(0, len(entries), rows)), most)])
+    assert found.tolist() == [[gram, name, 10, min(len(names), most)] for gram, names in held.items() if len(names) > 1 for name in names]
+
+
+def test_packed_sets_are_short_and_whole():
+    rng = random.Random(5)
+    text = " ".join(rng.choice(["One", "two", "three", "four", "five", "six"]) for _ in range(400)).encode()
+    for each in (text, b"again " * 5000):
+        grams = ngram_join.shingles(each, 5)
+        form = ngram_join.packed(each, grams)
+        assert ngram_join.unpacked(form, 5).tolist() == grams.tolist()
+        assert len(form) <= grams.nbytes + 1
+    assert len(ngram_join.packed(text, ngram_join.shingles(text, 5))) < len(text)
+
+
 @pytest.mark.parametrize("size", [0, 12_287, 12_288, 16_384, 16_385, 50_000])
 def test_blocks_hold_each_ngram_once(size):
     grams = np.unique(np.random.default_rng(size).integers(-(2**63), 2**63 - 1, size))
